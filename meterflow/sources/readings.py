@@ -55,11 +55,12 @@ COMPLETE_COLUMNS = ["activePower", "operation", "voltageR", "voltageS", "voltage
                     "powerFactorT", "reactivePowerLagging"]
 
 
-def conform_readings(df: DataFrame) -> DataFrame:
+def conform_readings(df: DataFrame, nan_as_null: bool = True) -> DataFrame:
     """Bind columns by name, cast the declared ones, keep unknown extras.
 
     Raises when a required column is absent.  Declared columns missing from
-    the input are added as nulls; NaN in double columns becomes null.
+    the input are added as nulls.  NaN in double columns becomes null unless
+    ``nan_as_null`` is off (for outputs that must reproduce stored rows).
     """
     present = set(df.columns)
     missing = [c for c in REQUIRED_COLUMNS if c not in present]
@@ -68,7 +69,7 @@ def conform_readings(df: DataFrame) -> DataFrame:
     cols: list[Column] = []
     for name, dtype in READING_FIELDS:
         c = F.col(name).cast(dtype) if name in present else F.lit(None).cast(dtype)
-        if isinstance(dtype, T.DoubleType):
+        if nan_as_null and isinstance(dtype, T.DoubleType):
             c = nan_to_null(c)
         cols.append(c.alias(name))
     extras = [F.col(c) for c in df.columns if c not in set(READING_COLUMNS)]
@@ -76,7 +77,7 @@ def conform_readings(df: DataFrame) -> DataFrame:
 
 
 def read_readings(spark: SparkSession, path: str, fmt: str = "parquet",
-                  options: dict[str, str] | None = None) -> DataFrame:
+                  options: dict[str, str] | None = None, nan_as_null: bool = True) -> DataFrame:
     """Read readings from Parquet or a headed CSV and conform them.
 
     CSV is read with every column as a string bound by its header name, so the
@@ -87,7 +88,7 @@ def read_readings(spark: SparkSession, path: str, fmt: str = "parquet",
         reader = reader.option("header", "true").option("inferSchema", "false")
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return conform_readings(reader.load(path))
+    return conform_readings(reader.load(path), nan_as_null)
 
 
 def with_dt(readings: DataFrame) -> DataFrame:

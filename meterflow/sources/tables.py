@@ -45,6 +45,11 @@ class Tables:
     def readings(self) -> DataFrame:
         return read_readings(self.spark, self.path("readings"))
 
+    @property
+    def raw_readings(self) -> DataFrame:
+        """Readings bound and typed by name, with NaN kept as stored."""
+        return read_readings(self.spark, self.path("readings"), nan_as_null=False)
+
     @property
     def equipment(self) -> DataFrame:
         return read_equipment(self.spark, self.path("equipment"))

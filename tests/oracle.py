@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -20,8 +21,14 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, pd.Timestamp):
+        return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (np.floating,)):
@@ -31,7 +38,7 @@ def _norm(v):
     if isinstance(v, (np.bool_,)):
         return bool(v)
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+        return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, (list, np.ndarray)):
         return tuple(_norm(x) for x in v)
     return v
