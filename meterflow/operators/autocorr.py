@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.functions import safe_divide
+from meterflow.session import ship_package
 
 Z95 = 1.96
 
@@ -104,4 +105,5 @@ def pacf(series: DataFrame, keys: Sequence[str], value: str = "hourly_pow",
         out["band"] = Z95 / math.sqrt(nobs)
         return out
 
+    ship_package(series.sparkSession)
     return joined.groupBy(*keys).applyInPandas(per_key, schema)
