@@ -18,7 +18,7 @@ from meterflow.plans.sqlparts import (
     with_ctes,
 )
 from meterflow.sources.readings import valid_readings
-from meterflow.sources.tables import Tables
+from meterflow.sources.tables import Tables, parsed_horizon
 
 SITE = ["site"]
 MODULE = ["module"]
@@ -213,6 +213,22 @@ SELECT site, CAST(s AS INTEGER) AS step, last_dt + s * INTERVAL 1 HOUR AS dt
 FROM last, range(1, 673) t(s)""")
 
 
+def read_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested forecast hours per site: rows, distinct parsed hours, unparseable rows, range."""
+    h = parsed_horizon(Tables(spark, data_dir).horizon)
+    return h.groupBy("site").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("dt").alias("n_hours"),
+        F.count_if(F.col("dt").isNull()).alias("n_bad"),
+        F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+
+
+READ_HORIZON_SQL = """
+WITH h AS (SELECT site, CASE WHEN regexp_full_match(datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                        THEN try_strptime(datetime, '%Y-%m-%d %H:%M:%S') END AS dt FROM horizon)
+SELECT site, count(*) AS n_rows, count(DISTINCT dt) AS n_hours, count(*) - count(dt) AS n_bad,
+  min(dt) AS first_dt, max(dt) AS last_dt FROM h GROUP BY site"""
+
+
 # ---------------------------------------------------------------- z-score
 
 def zscore_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,6 +241,10 @@ ZSCORE_BY_SERIES_SQL = with_ctes(MODULE_ZSCORE_CTE, """
 SELECT module, dt, hourly_pow, rolling_mean, rolling_std, z_score, zscore_anomaly FROM mzf""")
 
 
+STREAM_ZSCORE_ALERTS_SQL = with_ctes(MODULE_ZSCORE_CTE, """
+SELECT module, dt, hourly_pow, z_score FROM mzf WHERE zscore_anomaly""")
+
+
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-score anomaly hours per meter, most first."""
     return ranked_counts(module_zscore(Tables(spark, data_dir))).select(

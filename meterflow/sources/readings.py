@@ -119,20 +119,25 @@ def quarantined_readings(readings: DataFrame) -> DataFrame:
             .select(*keep, "reason"))
 
 
-def ingest(readings: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+def clean_readings(raw: DataFrame) -> DataFrame:
+    """Valid rows with NaN measurements as null and ``dt`` added."""
+    parsed = with_dt(raw).where(is_valid())
+    return parsed.select(*[nan_to_null(c).alias(c) if c in DOUBLE_COLUMNS else F.col(c)
+                           for c in parsed.columns])
+
+
+def ingest(raw: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Write the clean typed readings table and the quarantine table.
 
-    Both writes overwrite, so a rerun after a stop replaces the output instead
-    of adding to it.  Clean rows are clustered by meter and time inside each
-    file so later meter or time filters skip row groups.  Returns both tables
-    as read back from storage.
+    ``raw`` is bound by name with NaN kept (``read_readings(..., nan_as_null=False)``):
+    clean rows get NaN as null, quarantined rows keep every value as stored.
+    Both writes overwrite, so a rerun after a stop replaces the output
+    instead of adding to it.  Clean rows are clustered by meter and time
+    inside each file so later meter or time filters skip row groups.
+    Returns both tables as read back from storage.
     """
-    spark = readings.sparkSession
-    parsed = with_dt(readings)
-    clean = parsed.where(is_valid())
-    (clean.sortWithinPartitions("module", "dt")
+    spark = raw.sparkSession
+    (clean_readings(raw).sortWithinPartitions("module", "dt")
      .write.mode("overwrite").parquet(clean_path))
-    bad = (parsed.withColumn("reason", quarantine_reason())
-           .where(F.col("reason").isNotNull()).drop("dt"))
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    quarantined_readings(raw).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
