@@ -169,8 +169,7 @@ def export_ensemble(model: GBTRegressionModel, spark: SparkSession, path: str |
                      "nodeData.rightChild", "nodeData.split.featureIndex",
                      F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("thr"))
              .toPandas())
-    meta = spark.read.parquet(os.path.join(path, "treesMetadata")).select("treeID", "weights").toPandas()
-    weights = meta.sort_values("treeID")["weights"].to_numpy(dtype=float)
+    weights = np.asarray(model.treeWeights, dtype=float)
     feature, threshold, left, right, value = [], [], [], [], []
     for tid in range(len(weights)):
         t = nodes[nodes["treeID"] == tid].sort_values("id")

@@ -18,7 +18,14 @@ from meterflow.plans import forecasting, io
 from meterflow.plans.anomalies import FOREST_FEATURES, SERIES_MIN_ROWS
 from meterflow.session import work_dir
 from meterflow.sources import results, runlog
-from meterflow.sources.readings import ELECTRICAL_CHANNELS, READING_COLUMNS, is_valid, valid_readings, with_dt
+from meterflow.sources.readings import (
+    ELECTRICAL_CHANNELS,
+    READING_COLUMNS,
+    drawing_while_stopped,
+    is_valid,
+    valid_readings,
+    with_dt,
+)
 from meterflow.sources.tables import Tables, requested_hours
 
 TARGET = feat.TARGET
@@ -154,7 +161,7 @@ def eda_profile(spark: SparkSession, data_dir: str) -> DataFrame:
              "iqr_outliers", ["module"], ["n_rows", "n_outliers"]),
         long(profile.target_correlations(t.readings, ELECTRICAL_CHANNELS, "activePower"),
              "correlation", ["channel"], ["corr"]),
-        long(r.where((F.col("operation") == 0) & (F.col("activePower") > 0)).agg(
+        long(t.raw_readings.where(drawing_while_stopped()).agg(
             F.count(F.lit(1)).alias("n")), "idle", [], ["n"]),
     ]
     out = parts[0]

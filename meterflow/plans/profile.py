@@ -12,6 +12,7 @@ from meterflow.plans.series import site_hourly
 from meterflow.plans.sqlparts import READINGS_CTE, SITE_HOURLY_CTE, with_ctes
 from meterflow.sources.readings import (
     COMPLETE_COLUMNS,
+    drawing_while_stopped,
     ELECTRICAL_CHANNELS,
     READING_COLUMNS,
     is_valid,
@@ -71,9 +72,8 @@ COMPLETE_READINGS_SQL = ("SELECT * FROM readings WHERE " + _valid_sql_predicate(
 
 def idle_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings drawing power while reported stopped; pushed down to the scan."""
-    r = Tables(spark, data_dir).readings
-    return (r.where((F.col("operation") == 0) & (F.col("activePower") > 0))
-            .select("module", "localtime", "activePower", "operation"))
+    r = Tables(spark, data_dir).raw_readings
+    return r.where(drawing_while_stopped()).select("module", "localtime", "activePower", "operation")
 
 
 IDLE_CONSUMPTION_SQL = """

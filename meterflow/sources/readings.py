@@ -100,6 +100,16 @@ def is_valid(module: str = "module", dt: str = "dt") -> Column:
     return F.col(module).isNotNull() & F.col(dt).isNotNull()
 
 
+def drawing_while_stopped() -> Column:
+    """Reading draws power while reported stopped: ``operation = 0`` and power > 0.
+
+    Written on the stored columns so both comparisons reach the Parquet scan;
+    NaN power (which compares greater than any number) never matches.
+    """
+    p = F.col("activePower")
+    return (F.col("operation") == 0) & (p > 0) & ~F.isnan(p)
+
+
 def valid_readings(readings: DataFrame) -> DataFrame:
     """Conformed readings that can be placed in a series and in time, with ``dt``."""
     return with_dt(readings).where(is_valid())

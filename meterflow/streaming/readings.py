@@ -20,12 +20,19 @@ from pyspark.sql import functions as F
 
 from meterflow.functions import hour_start
 from meterflow.operators.zscore import rolling_zscore
-from meterflow.sources.readings import READING_SCHEMA, conform_readings, is_valid, with_dt
+from meterflow.sources.readings import (
+    READING_SCHEMA,
+    conform_readings,
+    drawing_while_stopped,
+    is_valid,
+    with_dt,
+)
 
 KEYS = ["module", "dt"]
 
 
-def readings_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def readings_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1,
+                    nan_as_null: bool = True) -> DataFrame:
     """Conformed readings as a stream from a landing folder (or a single Parquet file)."""
     source = path
     if os.path.isfile(path):
@@ -33,7 +40,7 @@ def readings_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
         source = path[:-1] + "[" + path[-1] + "]"
     raw = (spark.readStream.schema(READING_SCHEMA)
            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
-    return conform_readings(raw)
+    return conform_readings(raw, nan_as_null)
 
 
 def hourly_state(stream: DataFrame) -> DataFrame:
@@ -96,9 +103,8 @@ def current_alerts(spark: SparkSession, store: str) -> DataFrame:
 
 def run_idle_alerts(spark: SparkSession, source: str, sink: str) -> DataFrame:
     """Stream every reading drawing power while stopped into an exactly-once file sink."""
-    s = readings_stream(spark, source)
-    alerts = (s.where((F.col("operation") == 0) & (F.col("activePower") > 0))
-              .select("module", "localtime", "activePower", "operation"))
+    s = readings_stream(spark, source, nan_as_null=False)
+    alerts = s.where(drawing_while_stopped()).select("module", "localtime", "activePower", "operation")
     query = (alerts.writeStream.format("parquet").outputMode("append")
              .option("path", os.path.join(sink, "alerts"))
              .option("checkpointLocation", os.path.join(sink, "_checkpoint"))
