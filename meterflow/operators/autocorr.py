@@ -1,9 +1,12 @@
 """Autocorrelation and partial autocorrelation of hourly series.
 
-ACF: every lag is a ``lag`` over one key-partitioned window, the products
-are summed in one grouped aggregate, and the lags are unpivoted into rows:
-one shuffle, no row copies.  PACF runs the Durbin-Levinson recursion over
-each key's (at most 51) autocorrelations in a small grouped pandas step.
+Each series is one group of a grouped pandas map: a key's hourly series
+holds at most one row per hour of history, so the group is bounded by the
+time span while the keys spread over tasks.  Inside, the autocorrelations
+for every lag are one vectorised pass over the centred values, and the
+partial autocorrelations follow by the Durbin-Levinson recursion.  (In SQL
+terms each lag is a ``lag`` window and a grouped sum; with 200 lags that
+plan exceeds the code-generation field limit and runs interpreted.)
 """
 
 from __future__ import annotations
@@ -13,46 +16,30 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from meterflow.functions import safe_divide
 from meterflow.session import ship_package
 
 Z95 = 1.96
 
 
-def acf(series: DataFrame, keys: Sequence[str], value: str = "hourly_pow",
-        max_lag: int = 200) -> DataFrame:
-    """Autocorrelation for lags 0..min(max_lag, n-1) with the Bartlett 95% band.
+def acf_values(x: np.ndarray, max_lag: int) -> np.ndarray:
+    """r_k = sum_{t>k} (x_t - m)(x_{t-k} - m) / sum_t (x_t - m)^2 for k = 0..min(max_lag, n-1)."""
+    d = x - x.mean()
+    den = float(np.dot(d, d))
+    lags = min(max_lag, len(x) - 1)
+    if den == 0:
+        return np.full(lags + 1, np.nan)
+    return np.array([np.dot(d[k:], d[:len(d) - k]) / den for k in range(lags + 1)])
 
-    Rows are taken in time order with gaps ignored; the overall mean and the
-    lag-0 sum of squares are the common centre and denominator.
-    """
-    keys = list(keys)
-    whole = Window.partitionBy(*keys)
-    ordered = Window.partitionBy(*keys).orderBy("dt")
-    d = F.col(value) - F.avg(value).over(whole)
-    centred = series.select(*keys, "dt", d.alias("_d"))
-    prods = centred.select(*keys, F.count(F.lit(1)).over(whole).alias("_n"),
-                           *[(F.col("_d") * F.lag("_d", k).over(ordered)).alias(f"_p{k}")
-                             if k else (F.col("_d") * F.col("_d")).alias("_p0")
-                             for k in range(max_lag + 1)])
-    sums = prods.groupBy(*keys).agg(F.first("_n").alias("n"),
-                                    *[F.sum(f"_p{k}").alias(f"_s{k}") for k in range(max_lag + 1)])
-    lags = F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"_s{k}").alias("s"))
-                     for k in range(max_lag + 1)])
-    long = (sums.select(*keys, "n", "_s0", F.explode(lags).alias("_l"))
-            .select(*keys, "n", F.col("_l.lag").alias("lag"),
-                    F.when(F.col("_s0") != 0, safe_divide(F.col("_l.s"), F.col("_s0"))).alias("acf"))
-            .where(F.col("lag") <= F.col("n") - 1))
-    prior = Window.partitionBy(*keys).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
-    sq = F.coalesce(F.sum(F.when(F.col("lag") >= 1, F.col("acf") * F.col("acf"))).over(prior),
-                    F.lit(0.0))
-    band = (F.when(F.col("lag") == 0, F.lit(0.0))
-            .otherwise(F.lit(Z95) * F.sqrt((1 + 2 * sq) / F.col("n"))))
-    return long.select(*keys, F.col("lag").cast("int").alias("lag"), "acf", band.alias("band"))
+
+def bartlett_band(r: np.ndarray, n: int) -> np.ndarray:
+    """0 at lag 0, 1.96/sqrt(n) at lag 1, 1.96*sqrt((1 + 2*sum_{j<k} r_j^2)/n) from lag 2."""
+    sq = np.concatenate([[0.0, 0.0], np.cumsum(r[1:-1] ** 2)]) if len(r) > 1 else np.array([0.0])
+    band = Z95 * np.sqrt((1 + 2 * sq[:len(r)]) / n)
+    band[0] = 0.0
+    return band
 
 
 def durbin_levinson(r: np.ndarray) -> np.ndarray:
@@ -79,31 +66,55 @@ def durbin_levinson(r: np.ndarray) -> np.ndarray:
     return out
 
 
+def _per_series(series: DataFrame, keys: Sequence[str], value: str, out_cols: list[T.StructField],
+                fn) -> DataFrame:
+    keys = list(keys)
+    key_fields = [f for f in series.schema.fields if f.name in keys]
+    schema = T.StructType([*key_fields, T.StructField("lag", T.IntegerType()), *out_cols])
+
+    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf.sort_values("dt")[value].to_numpy(dtype=float)
+        cols = fn(x)
+        out = pd.DataFrame({k: [pdf[k].iloc[0]] * len(cols["lag"]) for k in keys})
+        for name, vals in cols.items():
+            out[name] = vals
+        return out
+
+    ship_package(series.sparkSession)
+    return series.select(*keys, "dt", value).groupBy(*keys).applyInPandas(per_key, schema)
+
+
+def acf(series: DataFrame, keys: Sequence[str], value: str = "hourly_pow",
+        max_lag: int = 200) -> DataFrame:
+    """Autocorrelation for lags 0..min(max_lag, n-1) with the Bartlett 95% band.
+
+    Rows are taken in time order with gaps ignored; the overall mean and the
+    lag-0 sum of squares are the common centre and denominator; a constant
+    series gives null.
+    """
+    def fn(x):
+        r = acf_values(x, max_lag)
+        return {"lag": np.arange(len(r), dtype="int32"), "acf": r, "band": bartlett_band(r, len(x))}
+
+    return _per_series(series, keys, value, [T.StructField("acf", T.DoubleType()),
+                                              T.StructField("band", T.DoubleType())], fn)
+
+
 def pacf(series: DataFrame, keys: Sequence[str], value: str = "hourly_pow",
          max_lag: int = 50) -> DataFrame:
     """Yule-Walker partial autocorrelation (Durbin-Levinson), lags 0..min(max_lag, n//2 - 1).
 
     Band is ``1.96/sqrt(n)``; every value is null for a constant series.
     """
-    keys = list(keys)
-    a = acf(series, keys, value, max_lag).drop("band")
-    n = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    joined = a.join(n, keys, "inner").where(F.col("lag") <= F.floor(F.col("n") / 2) - 1)
-    key_fields = [f for f in series.schema.fields if f.name in keys]
-    schema = T.StructType([*key_fields, T.StructField("lag", T.IntegerType()),
-                           T.StructField("pacf", T.DoubleType()),
-                           T.StructField("band", T.DoubleType())])
-
-    def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("lag")
-        r = pdf["acf"].to_numpy(dtype=float)
-        nobs = int(pdf["n"].iloc[0])
+    def fn(x):
+        n = len(x)
+        lags = min(max_lag, n // 2 - 1)
+        if lags < 0:
+            return {"lag": np.array([], dtype="int32"), "pacf": np.array([]), "band": np.array([])}
+        r = acf_values(x, lags)
         vals = np.full(len(r), np.nan) if np.isnan(r).any() else durbin_levinson(r)
-        out = pdf[keys].copy()
-        out["lag"] = pdf["lag"].astype("int32").to_numpy()
-        out["pacf"] = vals
-        out["band"] = Z95 / math.sqrt(nobs)
-        return out
+        return {"lag": np.arange(len(r), dtype="int32"), "pacf": vals,
+                "band": np.full(len(r), Z95 / math.sqrt(n))}
 
-    ship_package(series.sparkSession)
-    return joined.groupBy(*keys).applyInPandas(per_key, schema)
+    return _per_series(series, keys, value, [T.StructField("pacf", T.DoubleType()),
+                                              T.StructField("band", T.DoubleType())], fn)

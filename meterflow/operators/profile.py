@@ -7,12 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import calendar_columns, safe_divide
 from meterflow.operators.quantiles import GLOBAL_KEY, exact_quantiles
 from meterflow.operators.ranking import rank_by
+from meterflow.session import ship_package
 
 
 def dataset_overview(readings: DataFrame, valid_flag: Column, key: str = "module") -> DataFrame:
@@ -92,57 +95,77 @@ def weekday_hour_pivot(series: DataFrame, keys: Sequence[str], value: str = "hou
     return wide.select(*keys, "dow", *[F.col(str(h)).alias(f"h{h:02d}") for h in range(24)])
 
 
-def _pair_stats(a: str, b: str) -> list[Column]:
-    ca, cb = F.col(a), F.col(b)
-    return [F.regr_count(cb, ca), F.regr_sxx(cb, ca), F.regr_syy(cb, ca), F.regr_sxy(cb, ca)]
+def pairwise_moments(df: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Pairwise-complete count and centred co-moments of every ordered channel pair.
 
-
-def _corr(n: Column, sxx: Column, syy: Column, sxy: Column, same: bool) -> Column:
-    if same:
-        return F.when((n >= 2) & (sxx > 0), F.lit(1.0))
+    One pass: each task accumulates, over its Arrow batches, the sums needed
+    for every pair at once with four matrix products (rows missing either
+    value drop out through a presence mask), then Spark adds up the
+    per-task rows.  Values are shifted by the global channel means first, so
+    the sums lose no precision.  A single wide SQL aggregate of all pairs
+    would exceed the code-generation field limit and run interpreted.
+    Returns ``(col_a, col_b, n, sxx, syy, sxy)``.
+    """
+    channels = list(channels)
+    k = len(channels)
+    means = df.agg(*[F.avg(c) for c in channels]).first()
+    shift = np.array([0.0 if v is None else float(v) for v in means])
+    names = np.array(channels)
+
+    def partials(batches):
+        n = np.zeros((k, k))
+        sa = np.zeros((k, k))
+        saa = np.zeros((k, k))
+        sab = np.zeros((k, k))
+        for pdf in batches:
+            x = pdf[channels].to_numpy(dtype=float) - shift
+            m = (~np.isnan(x)).astype(float)
+            x0 = np.where(m > 0, x, 0.0)
+            n += m.T @ m
+            sa += x0.T @ m
+            saa += (x0 * x0).T @ m
+            sab += x0.T @ x0
+        i, j = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+        yield pd.DataFrame({"col_a": names[i.ravel()], "col_b": names[j.ravel()], "n": n.ravel(),
+                            "sa": sa.ravel(), "sb": sa.T.ravel(), "saa": saa.ravel(),
+                            "sbb": saa.T.ravel(), "sab": sab.ravel()})
+
+    ship_package(df.sparkSession)
+    schema = ("col_a string, col_b string, n double, sa double, sb double, saa double, "
+              "sbb double, sab double")
+    sums = (df.select(*channels).mapInPandas(partials, schema)
+            .groupBy("col_a", "col_b").agg(*[F.sum(c).alias(c) for c in
+                                             ("n", "sa", "sb", "saa", "sbb", "sab")]))
+    n = F.col("n")
+    centred = lambda sq, a, b: F.col(sq) - F.try_divide(F.col(a) * F.col(b), n)
+    return sums.select("col_a", "col_b", n.cast("long").alias("n"),
+                       centred("saa", "sa", "sa").alias("sxx"), centred("sbb", "sb", "sb").alias("syy"),
+                       centred("sab", "sa", "sb").alias("sxy"))
+
+
+def _corr(n: Column, sxx: Column, syy: Column, sxy: Column, same: Column) -> Column:
+    ok = (n >= 2) & (sxx > 0) & (syy > 0)
     r = safe_divide(sxy, F.sqrt(sxx * syy))
-    return F.when((n >= 2) & (sxx > 0) & (syy > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+    return F.when(ok & same, F.lit(1.0)).when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
 
 
 def correlation_matrix(df: DataFrame, channels: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered channel pair over pairwise-complete rows.
 
-    One aggregation pass computes count and centred co-moments for each
-    unordered pair; constant or too-short input gives null instead of an
-    error.  Returns ``(col_a, col_b, corr, n)``, diagonal included.
+    Constant or too-short input gives null instead of an error.  Returns
+    ``(col_a, col_b, corr, n)``, diagonal included.
     """
-    channels = list(channels)
-    pairs = [(a, b) for i, a in enumerate(channels) for b in channels[i:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        for j, c in enumerate(_pair_stats(a, b)):
-            aggs.append(c.alias(f"_{i}_{j}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        n, sxx, syy, sxy = (F.col(f"_{i}_{j}") for j in range(4))
-        corr = _corr(n, sxx, syy, sxy, a == b)
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                             corr.alias("corr"), n.cast("long").alias("n")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                 corr.alias("corr"), n.cast("long").alias("n")))
-    return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    m = pairwise_moments(df, channels)
+    same = F.col("col_a") == F.col("col_b")
+    return m.select("col_a", "col_b",
+                    _corr(F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy"), same).alias("corr"), "n")
 
 
 def target_correlations(df: DataFrame, channels: Sequence[str], target: str) -> DataFrame:
     """Channels ranked by signed correlation with ``target``, nulls last, ties by name."""
-    aggs = []
-    for i, c in enumerate(channels):
-        for j, s in enumerate(_pair_stats(c, target)):
-            aggs.append(s.alias(f"_{i}_{j}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, c in enumerate(channels):
-        n, sxx, syy, sxy = (F.col(f"_{i}_{j}") for j in range(4))
-        rows.append(F.struct(F.lit(c).alias("channel"),
-                             _corr(n, sxx, syy, sxy, c == target).alias("corr")))
-    long = wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    cm = correlation_matrix(df, list(dict.fromkeys([*channels, target])))
+    long = cm.where(F.col("col_b") == target).where(F.col("col_a").isin(list(channels))).select(
+        F.col("col_a").alias("channel"), "corr")
     # A fixed number of rows (one per channel), so a single ordered window is bounded.
     w = Window.orderBy(F.col("corr").desc_nulls_last(), F.col("channel"))
     return long.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -33,11 +33,13 @@ FEATURES = feat.FEATURES
 
 
 def forecast_run(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                 baseline: bool = False, trials: int = forecasting.N_TRIALS) -> DataFrame:
+                 baseline: bool = False, trials: int = forecasting.N_TRIALS,
+                 settings: fc.BoostSettings | None = None) -> DataFrame:
     """Readings to hourly series, features, a trained (``baseline``) or tuned forecaster,
     recursive site forecasts with energy, bill and carbon, and anomaly outputs.
 
-    Outputs, each in its own folder under ``output_dir``: the hourly meter
+    ``settings`` overrides the baseline forecaster's settings when ``baseline``
+    is on.  Outputs, each in its own folder under ``output_dir``: the hourly meter
     series, the forecast CSV folders, the site and meter anomaly tables, the
     run log and the saved model.  Returns the forecast file rows.
     """
@@ -53,7 +55,7 @@ def forecast_run(spark: SparkSession, data_dir: str, output_dir: str | None = No
     log = os.path.join(out, "runs")
     run_id = runlog.new_run_id()
     if baseline:
-        settings = forecasting.BASELINE
+        settings = settings or forecasting.BASELINE
         records = [{"run_id": run_id, "kind": "final", "params": settings.as_params(),
                     "features": FEATURES, "val_mae": None}]
     else:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import calendar_columns
-from meterflow.operators import autocorr, outliers, profile
+from meterflow.operators import autocorr, outliers, profile, rollup
 from meterflow.operators.quantiles import approx_quantiles
 from meterflow.plans.series import site_hourly
 from meterflow.plans.sqlparts import READINGS_CTE, SITE_HOURLY_CTE, with_ctes
@@ -242,6 +242,31 @@ SELECT site, CAST(date_trunc('month', dt) AS DATE) AS month, sum(hourly_pow) AS
 FROM sh GROUP BY 1, 2""")
 
 
+def meter_energy_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered meter's monthly energy and its share of the site's metered energy.
+
+    Energy is the sum of the meter's non-null hourly means (kWh); the site
+    total is the sum over its meters, so shares of a site-month add up to 1.
+    """
+    t = Tables(spark, data_dir)
+    hourly = rollup.registered(rollup.hourly_by_series(valid_readings(t.readings)), t.equipment)
+    m = hourly.groupBy("site", "module", F.trunc(F.to_date("dt"), "month").alias("month")).agg(
+        F.coalesce(F.sum("hourly_pow"), F.lit(0.0)).alias("energy_kwh"))
+    site_total = F.sum("energy_kwh").over(Window.partitionBy("site", "month"))
+    return m.select("site", "module", "month", "energy_kwh",
+                    F.try_divide(F.col("energy_kwh"), site_total).alias("share"))
+
+
+METER_ENERGY_SHARE_SQL = with_ctes(SITE_HOURLY_CTE, """
+, me AS (SELECT e.site, mh.module, CAST(date_trunc('month', mh.dt) AS DATE) AS month,
+           coalesce(sum(mh.hourly_pow), 0.0) AS energy_kwh
+         FROM mh JOIN equipment e ON e.module = mh.module GROUP BY 1, 2, 3)
+SELECT site, module, month, energy_kwh,
+  CASE WHEN sum(energy_kwh) OVER (PARTITION BY site, month) = 0 THEN NULL
+       ELSE energy_kwh / sum(energy_kwh) OVER (PARTITION BY site, month) END AS share
+FROM me""")
+
+
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     v = valid_readings(Tables(spark, data_dir).readings)
     return outliers.iqr_outliers(v, ["module"], "activePower")

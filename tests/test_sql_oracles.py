@@ -45,6 +45,7 @@ CASES = [
     (profile.target_correlations, profile.TARGET_CORRELATIONS_SQL),
     (profile.acf, profile.ACF_SQL),
     (profile.actual_energy_cost, profile.ACTUAL_ENERGY_COST_SQL),
+    (profile.meter_energy_share, profile.METER_ENERGY_SHARE_SQL),
     (profile.iqr_outliers, profile.IQR_OUTLIERS_SQL),
     (profile.iqr_outlier_counts, profile.IQR_OUTLIER_COUNTS_SQL),
     (forecasting.forecast_metrics, forecasting.FORECAST_METRICS_SQL),
