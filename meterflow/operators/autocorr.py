@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from meterflow.session import ship_package
+from meterflow.session import ship_package, spread_by_key
 
 Z95 = 1.96
 
@@ -81,7 +81,7 @@ def _per_series(series: DataFrame, keys: Sequence[str], value: str, out_cols: li
         return out
 
     ship_package(series.sparkSession)
-    return series.select(*keys, "dt", value).groupBy(*keys).applyInPandas(per_key, schema)
+    return spread_by_key(series.select(*keys, "dt", value), keys).groupBy(*keys).applyInPandas(per_key, schema)
 
 
 def acf(series: DataFrame, keys: Sequence[str], value: str = "hourly_pow",

@@ -105,3 +105,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(out)
     _SHIPPED.add(app)
+
+
+def spread_by_key(df, keys):
+    """Hash-partition by ``keys`` into a fixed number of partitions.
+
+    Used before compute-heavy grouped pandas maps: the input (one row per
+    series hour) is small in bytes, and adaptive execution would otherwise
+    coalesce it into very few partitions and run every group in one task.
+    A fixed-count repartition is kept as asked, and the grouping reuses it.
+    """
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                spark.sparkContext.defaultParallelism)
+    return df.repartition(parts, *keys)
