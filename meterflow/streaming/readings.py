@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import hour_start
+from meterflow.session import is_file
 from meterflow.operators.zscore import rolling_zscore
 from meterflow.sources.readings import (
     READING_SCHEMA,
@@ -35,7 +36,7 @@ def readings_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
                     nan_as_null: bool = True) -> DataFrame:
     """Conformed readings as a stream from a landing folder (or a single Parquet file)."""
     source = path
-    if os.path.isfile(path):
+    if is_file(spark, path):
         # A file source needs a folder or a pattern: match exactly this one file.
         source = path[:-1] + "[" + path[-1] + "]"
     raw = (spark.readStream.schema(READING_SCHEMA)

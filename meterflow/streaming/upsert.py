@@ -8,6 +8,7 @@ are added, others pass through unchanged.  Means are kept as sum and count
 so late readings merge exactly.
 
 A run writes a new table version, then commits a small progress record
+(a one-row JSON table written by Spark, so any shared filesystem works)
 naming that version and how far input was taken.  Readers and later runs
 only trust committed records, so a run stopped before its commit is simply
 redone, and repeating a committed run is a no-op: nothing is skipped and
@@ -17,11 +18,11 @@ nothing is counted twice.
 from __future__ import annotations
 
 import datetime
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from meterflow.functions import hour_start
 from meterflow.sources.readings import valid_readings
@@ -33,15 +34,19 @@ def _progress_dir(store: str) -> str:
     return os.path.join(store, "_progress")
 
 
-def last_commit(store: str) -> dict | None:
-    folder = _progress_dir(store)
-    if not os.path.isdir(folder):
+def last_commit(spark: SparkSession, store: str) -> dict | None:
+    """The newest committed progress record, or None before the first run."""
+    try:
+        recs = spark.read.schema("version long, until string").json(_progress_dir(store))
+        row = recs.orderBy(F.col("version").desc()).first()
+    except AnalysisException:
         return None
-    done = sorted(int(n[:-5]) for n in os.listdir(folder) if n.endswith(".json"))
-    if not done:
-        return None
-    with open(os.path.join(folder, f"{done[-1]}.json")) as fh:
-        return json.load(fh)
+    return None if row is None else {"version": int(row["version"]), "until": row["until"]}
+
+
+def _commit(spark: SparkSession, store: str, version: int, until: str) -> None:
+    rec = spark.createDataFrame([(version, until)], "version long, until string")
+    rec.coalesce(1).write.mode("overwrite").json(os.path.join(_progress_dir(store), f"commit={version}"))
 
 
 def _version_path(store: str, version: int) -> str:
@@ -54,7 +59,7 @@ def merge_increment(readings: DataFrame, store: str, until: datetime.datetime |
     Returns False when the committed progress already covers the request.
     """
     spark = readings.sparkSession
-    prev = last_commit(store)
+    prev = last_commit(spark, store)
     taken = None if prev is None else prev["until"]
     if taken == ALL or (until is not None and taken is not None
                         and datetime.datetime.fromisoformat(taken) >= until):
@@ -79,18 +84,13 @@ def merge_increment(readings: DataFrame, store: str, until: datetime.datetime |
             .otherwise(F.col("pow_sum") + F.col("s_new")).alias("pow_sum"),
             (F.coalesce(F.col("pow_n"), F.lit(0)) + F.coalesce(F.col("n_new"), F.lit(0))).alias("pow_n"))
     merged.write.mode("overwrite").parquet(_version_path(store, version))
-    os.makedirs(_progress_dir(store), exist_ok=True)
-    record = {"version": version, "until": ALL if until is None else until.isoformat()}
-    tmp = os.path.join(_progress_dir(store), f".{version}.json.tmp")
-    with open(tmp, "w") as fh:
-        json.dump(record, fh)
-    os.replace(tmp, os.path.join(_progress_dir(store), f"{version}.json"))
+    _commit(spark, store, version, ALL if until is None else until.isoformat())
     return True
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
     """The stored hourly series of the last committed version."""
-    prev = last_commit(store)
+    prev = last_commit(spark, store)
     if prev is None:
         raise FileNotFoundError(f"no committed hourly table under {store}")
     t = spark.read.parquet(_version_path(store, prev["version"]))

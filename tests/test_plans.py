@@ -50,3 +50,21 @@ def test_ingest_rerun_replaces_output(spark, sf001, tmp_path):
     a = io.ingest_readings(spark, sf001, str(tmp_path)).count()
     b = io.ingest_readings(spark, sf001, str(tmp_path)).count()
     assert a == b
+
+
+def test_csv_readings_bind_by_name(spark, tmp_path):
+    from meterflow.sources.readings import READING_COLUMNS, read_readings
+    # Made-up rows for the test, with the columns in a different order and one extra column.
+    path = tmp_path / "readings.csv"
+    path.write_text("extra,activePower,localtime,module,operation\n"
+                    "x,12.5,20260105000406,F0000-CMP01,1\n"
+                    "y,NaN,20260931000000,F0000-CMP02,0\n")
+    df = read_readings(spark, str(path), fmt="csv")
+    assert df.columns[:len(READING_COLUMNS)] == READING_COLUMNS and df.columns[-1] == "extra"
+    rows = sorted(df.collect(), key=lambda r: r["module"])
+    assert rows[0]["activePower"] == 12.5 and rows[0]["operation"] == 1 and rows[0]["extra"] == "x"
+    assert rows[1]["activePower"] is None and rows[1]["voltageR"] is None
+    bad = tmp_path / "bad.csv"
+    bad.write_text("module,localtime\nA,20260105000406\n")
+    with pytest.raises(ValueError):
+        read_readings(spark, str(bad), fmt="csv")
