@@ -148,17 +148,24 @@ def _fold_sets(folds: DataFrame, fold: int):
             fc.prepared(f.where(F.col("role") == "valid"), FEATURES, TARGET))
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-fold time-ordered CV MAE of the baseline settings (no early stopping)."""
-    folds = _fold_rows(spark, data_dir)
-    sets = [_fold_sets(folds, i) for i in range(3)]
+def cv_folds(spark: SparkSession, data_dir: str):
+    """Per-fold (fold, n_train, n_valid, mae) of the baseline settings (shared)."""
+    def make():
+        folds = _fold_rows(spark, data_dir)
+        sets = [_fold_sets(folds, i) for i in range(3)]
+
+        def task(i):
+            train, valid = sets[i]
+            model = fc.fit(train, TARGET, BASELINE)
+            return i, train.count(), valid.count(), model.evaluateEachIteration(valid, "absolute")[-1]
+
+        return fc.run_parallel([lambda i=i: task(i) for i in range(3)])
+    return _memo(spark, ("cv", data_dir), make)
 
-    def task(i):
-        train, valid = sets[i]
-        model = fc.fit(train, TARGET, BASELINE)
-        return i, train.count(), valid.count(), model.evaluateEachIteration(valid, "absolute")[-1]
 
-    rows = fc.run_parallel([lambda i=i: task(i) for i in range(3)])
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold time-ordered CV MAE of the baseline settings (no early stopping)."""
+    rows = cv_folds(spark, data_dir)
     cv = sum(r[3] for r in rows) / len(rows)
     return spark.createDataFrame([(int(i), int(a), int(b), float(m), float(cv)) for i, a, b, m in rows],
                                  "fold int, n_train bigint, n_valid bigint, mae double, cv_mae double")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,12 +96,15 @@ def read_results(spark: SparkSession, data_dir: str, path: str | None = None) ->
 
 
 def save_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the forecaster as a pipeline, store it with its run, reload it and rescore."""
+    """Store the fitted forecaster as a pipeline with its run, reload it and rescore.
+
+    The stored pipeline assembles the feature vector itself, so a later job
+    scores raw feature rows exactly as this one does.
+    """
     out = out_dir or work_dir(spark, "models")
-    rows = site_features(Tables(spark, data_dir)).select("site", "dt", TARGET, *FEATURES).persist()
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol=fc.FEATURES_COL),
-                            forecasting.BASELINE.regressor(TARGET)])
-    model = pipe.fit(rows)
+    rows = site_features(Tables(spark, data_dir)).select("site", "dt", TARGET, *FEATURES)
+    gbt, _ = forecasting.baseline_model(spark, data_dir)
+    model = PipelineModel(stages=[VectorAssembler(inputCols=FEATURES, outputCol=fc.FEATURES_COL), gbt])
     run_id = runlog.new_run_id()
     path = runlog.save_model(model, os.path.join(out, "models"), run_id)
     runlog.log_runs(spark, os.path.join(out, "runs"), [{
@@ -113,7 +116,7 @@ def save_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     diff = a.join(b, ["site", "dt"]).agg(F.count(F.lit(1)).alias("n_scored"),
                                          F.max(F.abs(F.col("p0") - F.col("p1"))).alias("max_abs_diff"))
     return diff.select(F.lit(run_id).alias("run_id"), F.lit(path).alias("model_path"),
-                       F.lit(model.stages[-1].getNumTrees).alias("n_trees"), "n_scored", "max_abs_diff")
+                       F.lit(gbt.getNumTrees).alias("n_trees"), "n_scored", "max_abs_diff")
 
 
 def run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -99,3 +99,25 @@ def test_trials_are_seeded_and_in_range():
         assert 200 <= s.n_estimators <= 1000 and 0.01 <= s.learning_rate <= 0.1
         assert 20 <= s.num_leaves <= 100 and 10 <= s.min_child_samples <= 100
         assert 0.6 <= s.subsample <= 1.0 and 0.6 <= s.colsample_bytree <= 1.0
+
+
+def test_saved_model_scores_identically_and_runs_are_logged(spark, small_fit, tmp_path):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import VectorAssembler
+
+    from meterflow.sources import runlog
+    ft, _, model = small_fit
+    pipe = PipelineModel(stages=[VectorAssembler(inputCols=FEATURES, outputCol=fc.FEATURES_COL), model])
+    run_id = runlog.new_run_id()
+    runlog.save_model(pipe, str(tmp_path / "models"), run_id)
+    loaded = runlog.load_model(str(tmp_path / "models"), run_id)
+    a = pipe.transform(ft).select("site", "dt", "prediction").toPandas().sort_values(["site", "dt"])
+    b = loaded.transform(ft).select("site", "dt", "prediction").toPandas().sort_values(["site", "dt"])
+    assert np.array_equal(a["prediction"].to_numpy(), b["prediction"].to_numpy())
+    log = str(tmp_path / "runs")
+    runlog.log_runs(spark, log, [{"run_id": "a", "kind": "trial", "params": {"x": "1"}, "features": FEATURES,
+                                  "val_mae": 3.0}])
+    runlog.log_runs(spark, log, [{"run_id": run_id, "kind": "final", "features": FEATURES, "val_mae": 2.0}])
+    runs = runlog.read_runs(spark, log).collect()
+    assert len(runs) == 2 and {r["best_val_mae"] for r in runs} == {2.0}
+    assert runlog.best_run(spark, log) == run_id
