@@ -161,9 +161,12 @@ class TreeEnsemble:
 
 
 def export_ensemble(model: GBTRegressionModel, spark: SparkSession, path: str | None = None) -> TreeEnsemble:
-    """Save the model and read its node table back as arrays (size bounded by trees x nodes)."""
+    """Save the model to a new folder and read its node table back as arrays.
+
+    The arrays are bounded by the number of trees times the nodes per tree.
+    """
     path = path or os.path.join(work_dir(spark, "model-export"), "gbt")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     nodes = (spark.read.parquet(os.path.join(path, "data"))
              .select("treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild",
                      "nodeData.rightChild", "nodeData.split.featureIndex",
@@ -194,7 +197,7 @@ def export_ensemble(model: GBTRegressionModel, spark: SparkSession, path: str |
 def split_gains(model: GBTRegressionModel, spark: SparkSession, features: Sequence[str]) -> DataFrame:
     """Total split gain per feature (node gain times the rows it split), as shares of the total."""
     path = os.path.join(work_dir(spark, "model-gain"), "gbt")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     nodes = spark.read.parquet(os.path.join(path, "data")).select("nodeData.*")
     names = F.array(*[F.lit(f) for f in features])
     gains = (nodes.where(F.col("leftChild") >= 0)

@@ -63,8 +63,7 @@ def write_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write the seasonal-profile forecast file of each site as a headed CSV folder."""
     out = os.path.join(out_dir or work_dir(spark, "forecast"), "forecast")
     rows = forecasting.forecast_rows(forecasting.profile_forecast(Tables(spark, data_dir)))
-    results.write_csv(rows, out, partition_by=["site"])
-    return results.read_forecast_files(spark, out)
+    return results.read_forecast_files(spark, results.write_csv(rows, out, partition_by=["site"]))
 
 
 WRITE_FORECAST_SQL = "WITH " + forecasting._PROFILE_CTE.strip() + """
@@ -89,9 +88,9 @@ def write_series_anomalies(spark: SparkSession, data_dir: str, out_dir: str | No
 def read_results(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the per-meter z-score result as headed CSV, then read it back typed."""
     if path is None:
-        path = os.path.join(work_dir(spark, "results"), "zscore_by_series")
+        base = os.path.join(work_dir(spark, "results"), "zscore_by_series")
         z = module_zscore(Tables(spark, data_dir)).select(*results.SERIES_ANOMALY_SCHEMA.names)
-        results.write_csv(z, path)
+        path = results.write_csv(z, base)
     return results.read_series_anomalies(spark, path)
 
 

@@ -18,6 +18,7 @@ from meterflow.plans import forecasting, io
 from meterflow.plans.anomalies import FOREST_FEATURES, SERIES_MIN_ROWS
 from meterflow.session import work_dir
 from meterflow.sources import results, runlog
+from meterflow.sources.versions import current_version
 from meterflow.sources.readings import (
     ELECTRICAL_CHANNELS,
     READING_COLUMNS,
@@ -73,7 +74,7 @@ def forecast_run(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     forecast = recursive_forecast(site, requested_hours(t.horizon), ensemble, ["site"])
     rows = forecasting.forecast_rows(forecast.select("site", "dt", TARGET))
-    results.write_csv(rows, os.path.join(out, "forecast"), partition_by=["site"])
+    forecast_path = results.write_csv(rows, os.path.join(out, "forecast"), partition_by=["site"])
 
     site_scored = isolation_forest(rolling_zscore(ft.select("site", "dt", *FOREST_FEATURES), ["site"]),
                                    ["site"], FOREST_FEATURES)
@@ -87,7 +88,7 @@ def forecast_run(spark: SparkSession, data_dir: str, output_dir: str | None = No
     results.write_table(module_scored.select("module", "dt", "hourly_pow", "rolling_mean", "rolling_std",
                                              "z_score", "zscore_anomaly", "iso_anomaly"),
                         os.path.join(out, "anomaly_per_equipment"), cluster_by=["module", "dt"])
-    return results.read_forecast_files(spark, os.path.join(out, "forecast"))
+    return results.read_forecast_files(spark, forecast_path)
 
 
 def anomaly_report_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,9 +104,9 @@ def anomaly_report_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     io.write_anomalies(spark, data_dir, out)
     io.write_series_anomalies(spark, data_dir, out)
 
-    fcst = results.read_forecast_files(spark, os.path.join(out, "forecast"))
-    site = spark.read.parquet(os.path.join(out, "anomaly_result"))
-    meters = spark.read.parquet(os.path.join(out, "anomaly_per_equipment"))
+    fcst = results.read_forecast_files(spark, current_version(spark, os.path.join(out, "forecast")))
+    site = results.read_current(spark, os.path.join(out, "anomaly_result"))
+    meters = results.read_current(spark, os.path.join(out, "anomaly_per_equipment"))
 
     totals = fcst.groupBy("site").agg(F.first("agg_pow").alias("energy_kwh"),
                                       F.first("may_bill").alias("bill"), F.first("may_carbon").alias("carbon"))

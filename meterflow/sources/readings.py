@@ -136,18 +136,20 @@ def clean_readings(raw: DataFrame) -> DataFrame:
                            for c in parsed.columns])
 
 
-def ingest(raw: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+def ingest(raw: DataFrame, clean_base: str, quarantine_base: str) -> tuple[DataFrame, DataFrame]:
     """Write the clean typed readings table and the quarantine table.
 
     ``raw`` is bound by name with NaN kept (``read_readings(..., nan_as_null=False)``):
     clean rows get NaN as null, quarantined rows keep every value as stored.
-    Both writes overwrite, so a rerun after a stop replaces the output
-    instead of adding to it.  Clean rows are clustered by meter and time
-    inside each file so later meter or time filters skip row groups.
-    Returns both tables as read back from storage.
+    Each table is written as a new committed version under its base folder,
+    so a rerun after a stop replaces what readers see instead of adding to
+    it, and nothing existing is deleted.  Clean rows are clustered by meter
+    and time inside each file so later meter or time filters skip row
+    groups.  Returns both tables as read back from storage.
     """
+    from meterflow.sources.versions import write_version
+
     spark = raw.sparkSession
-    (clean_readings(raw).sortWithinPartitions("module", "dt")
-     .write.mode("overwrite").parquet(clean_path))
-    quarantined_readings(raw).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+    clean = write_version(clean_readings(raw).sortWithinPartitions("module", "dt"), clean_base)
+    bad = write_version(quarantined_readings(raw), quarantine_base)
+    return spark.read.parquet(clean), spark.read.parquet(bad)

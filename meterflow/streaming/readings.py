@@ -5,10 +5,11 @@ meter and hour, the sum and count of non-null power in Spark's state store
 with no watermark, so a reading that arrives days late still updates its
 hour; the state holds one entry per meter-hour, the size of the hourly
 series itself.  Each micro-batch's changed hours are written by
-``foreachBatch`` into a folder named by the batch id with overwrite, so a
-batch replayed after a restart from the checkpoint replaces its own output
-and never doubles it.  The current table keeps, per meter and hour, the
-row of the latest batch.
+``foreachBatch`` into a new folder tagged with the batch id and an attempt
+id; a batch replayed after a restart from the checkpoint writes a second
+attempt, and readers keep only the newest attempt of each batch, so nothing
+is doubled and nothing is deleted.  The current table keeps, per meter and
+hour, the row of the latest batch.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions import hour_start
 from meterflow.session import is_file
+from meterflow.sources.versions import new_version_id
 from meterflow.operators.zscore import rolling_zscore
 from meterflow.sources.readings import (
     READING_SCHEMA,
@@ -51,8 +53,18 @@ def hourly_state(stream: DataFrame) -> DataFrame:
             .agg(F.sum("activePower").alias("pow_sum"), F.count("activePower").alias("pow_n")))
 
 
+def _newest_attempt(rows: DataFrame) -> DataFrame:
+    """Rows of the newest attempt of each batch.
+
+    The attempt table has one row per micro-batch, tiny next to the rows, so
+    it is broadcast into a semi-join instead of shuffling rows by batch.
+    """
+    newest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(F.broadcast(newest), ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def _latest(path: str, spark: SparkSession, keys: list[str]) -> DataFrame:
-    rows = spark.read.parquet(path)
+    rows = _newest_attempt(spark.read.parquet(os.path.join(path, "*")))
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
@@ -63,9 +75,9 @@ def current_hourly(spark: SparkSession, store: str) -> DataFrame:
     return latest.select("module", "dt", F.try_divide(F.col("pow_sum"), F.col("pow_n")).alias("hourly_pow"))
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-        os.path.join(folder, f"part_batch={batch_id}"))
+def _write_batch(df: DataFrame, folder: str, batch_id: int, attempt: str) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt))
+     .write.mode("errorifexists").parquet(os.path.join(folder, f"b{batch_id}-{attempt}")))
 
 
 def run_hourly_rollup(spark: SparkSession, source: str, store: str,
@@ -77,15 +89,17 @@ def run_hourly_rollup(spark: SparkSession, source: str, store: str,
     alerts that late readings have cleared and adds new ones.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, os.path.join(store, "hours"), batch_id)
+        attempt = new_version_id()
+        if zscore_alerts:
+            touched = batch.select("module").distinct()
+            _write_batch(touched, os.path.join(store, "touched"), batch_id, attempt)
+        _write_batch(batch, os.path.join(store, "hours"), batch_id, attempt)
         if not zscore_alerts:
             return
-        touched = batch.select("module").distinct()
-        _write_batch(touched, os.path.join(store, "touched"), batch_id)
         series = current_hourly(batch.sparkSession, store).join(touched, "module", "left_semi")
         alerts = (rolling_zscore(series, ["module"], window=window, threshold=threshold)
                   .where("zscore_anomaly").select("module", "dt", "hourly_pow", "z_score"))
-        _write_batch(alerts, os.path.join(store, "alerts"), batch_id)
+        _write_batch(alerts, os.path.join(store, "alerts"), batch_id, attempt)
 
     state = hourly_state(readings_stream(spark, source))
     query = (state.writeStream.outputMode("update").foreachBatch(upsert)
@@ -97,7 +111,7 @@ def run_hourly_rollup(spark: SparkSession, source: str, store: str,
 def current_alerts(spark: SparkSession, store: str) -> DataFrame:
     """Standing alerts: for each meter, those of the latest batch that touched it."""
     touched = _latest(os.path.join(store, "touched"), spark, ["module"]).select("module", "batch_id")
-    alerts = spark.read.parquet(os.path.join(store, "alerts"))
+    alerts = _newest_attempt(spark.read.parquet(os.path.join(store, "alerts", "*")))
     return (alerts.join(touched, ["module", "batch_id"], "inner")
             .select("module", "dt", "hourly_pow", "z_score"))
 

@@ -7,7 +7,7 @@ merges them into the stored table with a full outer join on
 are added, others pass through unchanged.  Means are kept as sum and count
 so late readings merge exactly.
 
-A run writes a new table version, then commits a small progress record
+A run writes a new table version into a new folder, then commits a small progress record
 (a one-row JSON table written by Spark, so any shared filesystem works)
 naming that version and how far input was taken.  Readers and later runs
 only trust committed records, so a run stopped before its commit is simply
@@ -26,10 +26,14 @@ from pyspark.sql.utils import AnalysisException
 
 from meterflow.functions import hour_start
 from meterflow.sources.readings import valid_readings
+from meterflow.sources.versions import new_version_id
 
 ALL = "all"
 
 
+PROGRESS_SCHEMA = "version long, until string, path string"
+
+
 def _progress_dir(store: str) -> str:
     return os.path.join(store, "_progress")
 
@@ -37,20 +41,21 @@ def _progress_dir(store: str) -> str:
 def last_commit(spark: SparkSession, store: str) -> dict | None:
     """The newest committed progress record, or None before the first run."""
     try:
-        recs = spark.read.schema("version long, until string").json(_progress_dir(store))
+        recs = spark.read.schema(PROGRESS_SCHEMA).json(_progress_dir(store))
         row = recs.orderBy(F.col("version").desc()).first()
     except AnalysisException:
         return None
-    return None if row is None else {"version": int(row["version"]), "until": row["until"]}
+    return None if row is None else row.asDict()
 
 
-def _commit(spark: SparkSession, store: str, version: int, until: str) -> None:
-    rec = spark.createDataFrame([(version, until)], "version long, until string")
-    rec.coalesce(1).write.mode("overwrite").json(os.path.join(_progress_dir(store), f"commit={version}"))
+def _commit(spark: SparkSession, store: str, version: int, until: str, path: str) -> None:
+    rec = spark.createDataFrame([(version, until, path)], PROGRESS_SCHEMA)
+    rec.coalesce(1).write.mode("append").json(_progress_dir(store))
 
 
 def _version_path(store: str, version: int) -> str:
-    return os.path.join(store, "versions", f"v={version}")
+    """A new folder for this attempt at ``version``; earlier attempts are left alone."""
+    return os.path.join(store, "versions", f"v{version}-{new_version_id()}")
 
 
 def merge_increment(readings: DataFrame, store: str, until: datetime.datetime | None) -> bool:
@@ -76,15 +81,16 @@ def merge_increment(readings: DataFrame, store: str, until: datetime.datetime |
         merged = inc.select("module", "dt", F.col("s_new").alias("pow_sum"),
                             F.col("n_new").alias("pow_n"))
     else:
-        old = spark.read.parquet(_version_path(store, prev["version"]))
+        old = spark.read.parquet(prev["path"])
         merged = old.join(inc, ["module", "dt"], "full").select(
             "module", "dt",
             F.when(F.col("s_new").isNull(), F.col("pow_sum"))
             .when(F.col("pow_sum").isNull(), F.col("s_new"))
             .otherwise(F.col("pow_sum") + F.col("s_new")).alias("pow_sum"),
             (F.coalesce(F.col("pow_n"), F.lit(0)) + F.coalesce(F.col("n_new"), F.lit(0))).alias("pow_n"))
-    merged.write.mode("overwrite").parquet(_version_path(store, version))
-    _commit(spark, store, version, ALL if until is None else until.isoformat())
+    path = _version_path(store, version)
+    merged.write.mode("errorifexists").parquet(path)
+    _commit(spark, store, version, ALL if until is None else until.isoformat(), path)
     return True
 
 
@@ -93,5 +99,5 @@ def current_table(spark: SparkSession, store: str) -> DataFrame:
     prev = last_commit(spark, store)
     if prev is None:
         raise FileNotFoundError(f"no committed hourly table under {store}")
-    t = spark.read.parquet(_version_path(store, prev["version"]))
+    t = spark.read.parquet(prev["path"])
     return t.select("module", "dt", F.try_divide(F.col("pow_sum"), F.col("pow_n")).alias("hourly_pow"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.forecaster import BoostSettings
 from meterflow.plans import pipeline
-from meterflow.sources import runlog
+from meterflow.sources import results, runlog
 
 
 def test_forecast_run_baseline(spark, sf001, tmp_path):
@@ -26,7 +26,7 @@ def test_forecast_run_baseline(spark, sf001, tmp_path):
         assert os.path.isdir(os.path.join(out, folder)), folder
     runs = runlog.read_runs(spark, os.path.join(out, "runs")).collect()
     assert len(runs) == 1 and runs[0]["kind"] == "final"
-    site = spark.read.parquet(os.path.join(out, "anomaly_result"))
+    site = results.read_current(spark, os.path.join(out, "anomaly_result"))
     assert site.where(F.col("iso_anomaly").isNull() | F.col("zscore_anomaly").isNull()).count() == 0
     again = pipeline.forecast_run(spark, sf001, output_dir=out, baseline=True,
                                   settings=BoostSettings(n_estimators=5)).toPandas()

@@ -68,3 +68,13 @@ def test_csv_readings_bind_by_name(spark, tmp_path):
     bad.write_text("module,localtime\nA,20260105000406\n")
     with pytest.raises(ValueError):
         read_readings(spark, str(bad), fmt="csv")
+
+
+def test_versioned_write_never_replaces_existing_data(spark, tmp_path):
+    from meterflow.sources.versions import current_version, write_version
+    base = str(tmp_path / "table")
+    first = write_version(spark.range(3), base)
+    second = write_version(spark.range(5), base)
+    assert first != second and current_version(spark, base) == second
+    assert spark.read.parquet(first).count() == 3 and spark.read.parquet(second).count() == 5
+    assert current_version(spark, str(tmp_path / "missing")) is None
