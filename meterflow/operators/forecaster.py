@@ -96,14 +96,14 @@ class EarlyStopped:
 
 
 def fit_early_stopping(train: DataFrame, valid: DataFrame, target: str, settings: BoostSettings,
-                       max_rounds: int, patience: int = 50, first: int = 128) -> EarlyStopped:
+                       max_rounds: int, patience: int = 50, first: int | None = None) -> EarlyStopped:
     """Fit up to ``max_rounds`` rounds, stopping ``patience`` rounds after the best.
 
     Fits are deterministic in their seed, so a longer fit extends a shorter
     one; the fit length doubles until the best round is followed by
     ``patience`` rounds or ``max_rounds`` is reached.
     """
-    rounds = min(max_rounds, max(first, 2 * patience))
+    rounds = min(max_rounds, first or 2 * patience)
     while True:
         model = fit(train, target, settings, rounds)
         curve = list(model.evaluateEachIteration(valid, "squared"))
@@ -209,15 +209,17 @@ def split_gains(model: GBTRegressionModel, spark: SparkSession, features: Sequen
 
 def predict_frame(df: DataFrame, ensemble: TreeEnsemble, features: Sequence[str],
                   out: str = "predicted", n_trees: int | None = None) -> DataFrame:
-    """Add ensemble predictions in Arrow batches; the ensemble ships with the task."""
+    """Add ensemble predictions in Arrow batches; the trees are broadcast to executors once."""
     from meterflow.session import ship_package
     ship_package(df.sparkSession)
     feats = list(features)
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.DoubleType())])
+    shared = df.sparkSession.sparkContext.broadcast(ensemble)
 
     def batches(it):
+        trees = shared.value
         for pdf in it:
-            pdf[out] = ensemble.predict(pdf[feats].to_numpy(dtype=float), n_trees)
+            pdf[out] = trees.predict(pdf[feats].to_numpy(dtype=float), n_trees)
             yield pdf
 
     return df.mapInPandas(batches, schema)
