@@ -62,7 +62,7 @@ def split_rows(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
 
 
 def holdout_fit(spark: SparkSession, data_dir: str, cutoff=None):
-    """Early-stopped fit on 'train' rows, judged on 'holdout' rows (shared)."""
+    """Early-stopped fit on 'train' rows, scored on 'holdout' rows (shared)."""
     def make():
         s = split_rows(spark, data_dir, cutoff).persist()
         train = s.where(F.col("split") == "train")
