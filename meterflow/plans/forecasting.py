@@ -240,6 +240,9 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         data = rows.dropna(subset=[TARGET, *fs])
         train = data.where(F.col("dt") < F.lit(cutoff).cast("timestamp_ntz"))
         hold = data.where(F.col("dt") >= F.lit(cutoff).cast("timestamp_ntz"))
+        n_train, n_hold = train.count(), hold.count()
+        if n_train == 0 or n_hold == 0:
+            raise ValueError(f"{name}: empty side of the split: train={n_train}, holdout={n_hold}")
         r = fc.fit_early_stopping(fc.prepared(train, fs, TARGET), fc.prepared(hold, fs, TARGET),
                                   TARGET, BASELINE, MAX_ROUNDS, PATIENCE)
         ens = fc.export_ensemble(r.model, spark)
