@@ -138,6 +138,11 @@ class TreeEnsemble:
     def n_trees(self) -> int:
         return len(self.weights)
 
+    def prefix(self, k: int) -> "TreeEnsemble":
+        """The first ``k`` trees (the model as of boosting round ``k``)."""
+        return TreeEnsemble(self.feature[:k], self.threshold[:k], self.left[:k], self.right[:k],
+                            self.value[:k], self.weights[:k])
+
     def predict(self, x: np.ndarray, n_trees: int | None = None) -> np.ndarray:
         """Sum of weighted leaf values; a feature ``<= threshold`` goes left."""
         x = np.asarray(x, dtype=float)

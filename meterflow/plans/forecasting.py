@@ -270,6 +270,44 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("site", "dt", "step", TARGET)
 
 
+HORIZON_BUCKETS = [(1, 24, "1-24h"), (25, 168, "25-168h"), (169, 10**9, "169h+")]
+
+
+def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    """Backtest of the recursive forecast by how far ahead it looks.
+
+    The early-stopped model (trained before ``cutoff``) forecasts every
+    observed site hour from ``cutoff`` on, recursively and from history
+    before the cutoff only, as it would in production; the seasonal-profile
+    baseline forecasts the same hours.  Returns MAE, RMSE and SMAPE per site,
+    model and horizon bucket (1-24 h, 25-168 h, 169 h and more ahead).
+    """
+    t = Tables(spark, data_dir)
+    site = site_hourly(t)
+    result, _, _, _ = holdout_fit(spark, data_dir, cutoff)
+    if cutoff is None:
+        cutoff = feat.default_cutoff(site)
+    ens = _memo(spark, ("holdout-ensemble", data_dir), lambda: fc.export_ensemble(result.model, spark))
+    before = site.where(F.col("dt") < F.lit(cutoff).cast("timestamp_ntz"))
+    after = site.where(F.col("dt") >= F.lit(cutoff).cast("timestamp_ntz"))
+    asked = after.select("site", "dt")
+    gbt = (recursive(before, asked, ens.prefix(result.best_round), ["site"])
+           .withColumn("model", F.lit("gbt_recursive")))
+    steps = gbt.select("site", "dt", "step")
+    base = (baselines.hour_profile_forecast(before, asked, ["site"]).join(steps, ["site", "dt"], "inner")
+            .withColumn("model", F.lit("seasonal_profile")))
+    both = gbt.unionByName(base.select(*gbt.columns))
+    bucket = None
+    for lo, hi, name in HORIZON_BUCKETS:
+        cond = F.col("step").between(lo, hi)
+        bucket = F.when(cond, name) if bucket is None else bucket.when(cond, name)
+    scored = (both.withColumnRenamed(TARGET, "predicted")
+              .join(after.select("site", "dt", F.col(TARGET).alias("actual")), ["site", "dt"], "inner")
+              .withColumn("horizon", bucket))
+    m = baselines.accuracy(scored, ["site", "model", "horizon"], "actual", "predicted")
+    return m.select("site", "model", "horizon", "n", "MAE", "RMSE", "SMAPE")
+
+
 def profile_forecast(tables: Tables) -> DataFrame:
     """Seasonal-profile forecast of the requested hours (mean of the same hour of day)."""
     return baselines.hour_profile_forecast(site_hourly(tables), site_requests(tables), ["site"])

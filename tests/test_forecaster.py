@@ -121,3 +121,11 @@ def test_saved_model_scores_identically_and_runs_are_logged(spark, small_fit, tm
     runs = runlog.read_runs(spark, log).collect()
     assert len(runs) == 2 and {r["best_val_mae"] for r in runs} == {2.0}
     assert runlog.best_run(spark, log) == run_id
+
+
+def test_ensemble_prefix_is_the_early_round_model(spark, small_fit):
+    ft, _, model = small_fit
+    ens = fc.export_ensemble(model, spark)
+    x = ft.select(*FEATURES).toPandas().to_numpy(dtype=float)
+    assert np.allclose(ens.prefix(3).predict(x), ens.predict(x, n_trees=3), rtol=0, atol=1e-12)
+    assert ens.prefix(3).n_trees == 3
