@@ -7,7 +7,6 @@ same application that ask for the same data folder and settings.
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -270,14 +270,18 @@ GROUP BY module ORDER BY anomaly_count DESC, module LIMIT 1""")
 
 
 def series_timeline(spark: SparkSession, data_dir: str, module: str | None = None) -> DataFrame:
-    """One meter's scored hours in time order; default the most anomalous meter."""
+    """One meter's scored hours in time order; default the most anomalous meter.
+
+    The default meter is the one-row top-1 of the anomaly counts, applied as a
+    broadcast semi-join, so the whole job is one Spark plan.
+    """
     z = module_zscore(Tables(spark, data_dir))
     if module is None:
-        top = top_anomalous_series(spark, data_dir).first()
-        if top is None:
-            return z.limit(0).select("module", "dt", "hourly_pow", "z_score", "zscore_anomaly")
-        module = top["module"]
-    return (z.where(F.col("module") == F.lit(module))
+        chosen = (z.where("zscore_anomaly").groupBy("module").agg(F.count(F.lit(1)).alias("n"))
+                  .orderBy(F.col("n").desc(), F.col("module")).limit(1).select("module"))
+    else:
+        chosen = spark.createDataFrame([(module,)], "module string")
+    return (z.join(F.broadcast(chosen), "module", "left_semi")
             .select("module", "dt", "hourly_pow", "z_score", "zscore_anomaly").orderBy("dt"))
 
 

@@ -6,7 +6,6 @@ import pytest
 
 from meterflow.plans import io, profile, series
 from meterflow.sources import results
-from tests.conftest import data_root
 
 
 def plan(df) -> str:

@@ -10,7 +10,6 @@ from meterflow.plans import series, streams
 from meterflow.streaming import readings as st
 from meterflow.streaming import upsert as up
 from meterflow.sources.tables import Tables
-from tests.conftest import data_root
 
 
 def _rows(df, cols):
