@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions import calendar_columns
-from meterflow.operators import autocorr, outliers, profile, rollup
+from meterflow.operators import autocorr, outliers, profile, rollup, stretches
 from meterflow.operators.quantiles import approx_quantiles
 from meterflow.plans.series import site_hourly
 from meterflow.plans.sqlparts import READINGS_CTE, SITE_HOURLY_CTE, with_ctes
@@ -267,6 +267,27 @@ SELECT site, module, month, energy_kwh,
 FROM me""")
 
 
+def stopped_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive valid readings reporting the machine stopped, per meter,
+    with their span, number of readings and the power drawn meanwhile."""
+    return stretches.stopped_stretches(valid_readings(Tables(spark, data_dir).readings))
+
+
+STOPPED_STRETCHES_SQL = with_ctes(READINGS_CTE, """
+, o AS (
+  SELECT module, dt, activePower, coalesce(operation = 0, false) AS s,
+    lag(coalesce(operation = 0, false)) OVER w AS ps, row_number() OVER w AS rn
+  FROM valid WINDOW w AS (PARTITION BY module ORDER BY dt, received_at, activePower NULLS FIRST)
+), g AS (
+  SELECT *, sum(CASE WHEN s AND NOT coalesce(ps, false) THEN 1 ELSE 0 END)
+    OVER (PARTITION BY module ORDER BY rn) AS grp FROM o
+)
+SELECT module, min(dt) AS start_dt, max(dt) AS end_dt, count(*) AS n_readings,
+  date_diff('second', min(dt), max(dt)) / 3600.0 AS duration_h, avg(activePower) AS mean_power,
+  max(activePower) AS max_power
+FROM g WHERE s GROUP BY module, grp""")
+
+
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     v = valid_readings(Tables(spark, data_dir).readings)
     return outliers.iqr_outliers(v, ["module"], "activePower")

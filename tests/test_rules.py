@@ -215,3 +215,30 @@ def test_ranking_is_distributed_and_exact(spark):
     got = sorted(ranked, key=lambda r: r["rank"])
     assert [r["rank"] for r in got] == list(range(1, 301))
     assert [(r["module"], r["c"]) for r in got] == expect
+
+
+def test_stopped_stretches_across_hour_blocks(spark):
+    from meterflow.operators.stretches import stopped_stretches
+    # Made-up readings for the test: minutes from 00:00 with their running flag.
+    plan = [(0, 0), (20, 0), (50, 1), (70, 0), (100, 0), (130, 0), (170, 0), (200, 1),
+            (230, None), (240, 0), (299, 0), (300, 1), (360, 0)]
+    rows = [("M", T0 + dt.timedelta(minutes=m), T0 + dt.timedelta(minutes=m, seconds=5), float(m), op)
+            for m, op in plan]
+    rows += [("N", T0 + dt.timedelta(minutes=m), T0 + dt.timedelta(minutes=m, seconds=5), 1.0, 0)
+             for m in range(0, 600, 45)]
+    df = spark.createDataFrame(rows, "module string, dt timestamp_ntz, received_at timestamp_ntz, "
+                                     "activePower double, operation int")
+    got = sorted((r["module"], r["start_dt"], r["end_dt"], r["n_readings"])
+                 for r in stopped_stretches(df).collect())
+    want = []
+    for key in ("M", "N"):
+        seq = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2], r[3]))
+        run = []
+        for r in seq + [(key, None, None, None, 1)]:
+            if r[4] == 0:
+                run.append(r)
+            elif run:
+                want.append((key, run[0][1], run[-1][1], len(run)))
+                run = []
+    assert got == sorted(want)
+    assert len([w for w in want if w[0] == "M"]) == 4

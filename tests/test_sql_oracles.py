@@ -34,6 +34,7 @@ CASES = [
     (profile.calendar_features, profile.CALENDAR_FEATURES_SQL),
     (profile.complete_readings, profile.COMPLETE_READINGS_SQL),
     (profile.idle_consumption, profile.IDLE_CONSUMPTION_SQL),
+    (profile.stopped_stretches, profile.STOPPED_STRETCHES_SQL),
     (profile.dataset_overview, profile.DATASET_OVERVIEW_SQL),
     (profile.null_counts, profile.NULL_COUNTS_SQL),
     (profile.operation_counts, profile.OPERATION_COUNTS_SQL),
