@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions import calendar_columns
+from meterflow.functions import calendar_columns, hour_start
 from meterflow.operators import autocorr, outliers, profile, rollup, stretches
 from meterflow.operators.quantiles import approx_quantiles
 from meterflow.plans.series import site_hourly
-from meterflow.plans.sqlparts import READINGS_CTE, SITE_HOURLY_CTE, with_ctes
+from meterflow.plans.sqlparts import MODULE_HOURLY_CTE, READINGS_CTE, SITE_HOURLY_CTE, with_ctes
 from meterflow.sources.readings import (
     COMPLETE_COLUMNS,
     drawing_while_stopped,
@@ -288,6 +288,66 @@ SELECT module, min(dt) AS start_dt, max(dt) AS end_dt, count(*) AS n_readings,
 FROM g WHERE s GROUP BY module, grp""")
 
 
+def rated_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered meter's hourly mean power against its nameplate rating.
+
+    load = hourly mean kW / rated_kw for meters with a positive rating; per
+    meter: hours with a mean, mean and peak load, and hours above rating.
+    """
+    t = Tables(spark, data_dir)
+    reg = (t.equipment.where(F.col("rated_kw") > 0).select("module", "site", "rated_kw"))
+    hourly = rollup.hourly_by_series(valid_readings(t.readings)).join(reg, "module", "inner")
+    load = F.col("hourly_pow") / F.col("rated_kw")
+    return hourly.groupBy("module", "site", "rated_kw").agg(
+        F.count(load).alias("n_hours"), F.avg(load).alias("mean_load"), F.max(load).alias("max_load"),
+        F.count_if(load > 1).alias("hours_over_rating"))
+
+
+RATED_LOAD_FACTOR_SQL = with_ctes(MODULE_HOURLY_CTE, """
+SELECT mh.module, e.site, e.rated_kw, count(hourly_pow / rated_kw) AS n_hours,
+  avg(hourly_pow / rated_kw) AS mean_load, max(hourly_pow / rated_kw) AS max_load,
+  count(*) FILTER (WHERE hourly_pow / rated_kw > 1) AS hours_over_rating
+FROM mh JOIN equipment e ON e.module = mh.module WHERE e.rated_kw > 0 GROUP BY 1, 2, 3""")
+
+
+LATE_AFTER_HOURS = 1.0
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late readings per meter and day, and how far they moved the hourly means.
+
+    A reading is late when it arrived more than an hour after its local time.
+    Per meter and day: readings, late readings, the largest delay in hours,
+    and the largest change late readings made to an hourly mean (all
+    readings against on-time readings only; null where an hour has no
+    on-time value).
+    """
+    v = valid_readings(Tables(spark, data_dir).readings)
+    delay = F.timestamp_diff("SECOND", F.col("dt"), F.col("received_at")) / 3600.0
+    late = delay > LATE_AFTER_HOURS
+    hours = v.groupBy("module", hour_start("dt").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(late).alias("n_late"), F.max(delay).alias("max_delay"),
+        F.avg("activePower").alias("mean_all"), F.avg(F.when(~late, F.col("activePower"))).alias("mean_on_time"))
+    shift = F.abs(F.col("mean_all") - F.col("mean_on_time"))
+    return hours.groupBy("module", F.to_date("hour").alias("date")).agg(
+        F.sum("n").alias("n_readings"), F.sum("n_late").alias("n_late"),
+        F.max("max_delay").alias("max_delay_h"), F.max(shift).alias("max_shift"))
+
+
+LATE_ARRIVAL_PROFILE_SQL = with_ctes(READINGS_CTE, """
+, h AS (
+  SELECT module, date_trunc('hour', dt) AS hour, count(*) AS n,
+    count(*) FILTER (WHERE date_diff('second', dt, received_at) / 3600.0 > 1) AS n_late,
+    max(date_diff('second', dt, received_at) / 3600.0) AS max_delay,
+    avg(activePower) AS mean_all,
+    avg(CASE WHEN NOT (date_diff('second', dt, received_at) / 3600.0 > 1) THEN activePower END) AS mean_on_time
+  FROM valid GROUP BY 1, 2
+)
+SELECT module, CAST(hour AS DATE) AS date, sum(n) AS n_readings, sum(n_late) AS n_late,
+  max(max_delay) AS max_delay_h, max(abs(mean_all - mean_on_time)) AS max_shift
+FROM h GROUP BY 1, 2""")
+
+
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     v = valid_readings(Tables(spark, data_dir).readings)
     return outliers.iqr_outliers(v, ["module"], "activePower")

@@ -47,6 +47,8 @@ CASES = [
     (profile.acf, profile.ACF_SQL),
     (profile.actual_energy_cost, profile.ACTUAL_ENERGY_COST_SQL),
     (profile.meter_energy_share, profile.METER_ENERGY_SHARE_SQL),
+    (profile.rated_load_factor, profile.RATED_LOAD_FACTOR_SQL),
+    (profile.late_arrival_profile, profile.LATE_ARRIVAL_PROFILE_SQL),
     (profile.iqr_outliers, profile.IQR_OUTLIERS_SQL),
     (profile.iqr_outlier_counts, profile.IQR_OUTLIER_COUNTS_SQL),
     (forecasting.forecast_metrics, forecasting.FORECAST_METRICS_SQL),
