@@ -129,3 +129,30 @@ def test_ensemble_prefix_is_the_early_round_model(spark, small_fit):
     x = ft.select(*FEATURES).toPandas().to_numpy(dtype=float)
     assert np.allclose(ens.prefix(3).predict(x), ens.predict(x, n_trees=3), rtol=0, atol=1e-12)
     assert ens.prefix(3).n_trees == 3
+
+
+def test_tuning_search_picks_least_cv_mae(spark, sf001, monkeypatch):
+    from meterflow.plans import forecasting
+
+    class FakeResult:
+        def __init__(self, mae):
+            self.best_mae, self.best_round = mae, 7
+
+    # A stand-in fit: validation MAE depends only on the trial's leaf count, and trials 3 and 5 tie.
+    trials = fc.draw_trials(10, 42)
+    target = {3: 1.0, 5: 1.0}
+
+    def fake_fit(train, valid, label, settings, max_rounds, patience):
+        t = trials.index(settings)
+        return FakeResult(target.get(t, 2.0 + settings.num_leaves / 1000))
+
+    refits = []
+    monkeypatch.setattr(forecasting, "_FITS", {})
+    monkeypatch.setattr(forecasting.fc, "fit_early_stopping", fake_fit)
+    monkeypatch.setattr(forecasting, "baseline_model",
+                        lambda spark, data_dir, settings=None: refits.append(settings) or (None, 0))
+    out = forecasting.tune_forecaster(spark, sf001).toPandas().sort_values("trial")
+    assert list(out["trial"]) == list(range(10))
+    assert out["is_best"].sum() == 1 and int(out.loc[out["is_best"], "trial"].iloc[0]) == 3
+    assert out.loc[out["trial"] == 3, "val_mae"].iloc[0] == pytest.approx(1.0)
+    assert refits == [trials[3]]
