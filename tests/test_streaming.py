@@ -1,6 +1,5 @@
 """Streaming and incremental jobs equal their batch definitions, also after reruns."""
 
-import datetime as dt
 import os
 import tempfile
 
