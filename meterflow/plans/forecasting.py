@@ -44,7 +44,9 @@ def baseline_model(spark: SparkSession, data_dir: str, settings: fc.BoostSetting
     """The forecaster fitted on all site feature rows (shared within the application)."""
     def make():
         rows = fc.prepared(site_features(Tables(spark, data_dir)), FEATURES, TARGET)
-        return fc.fit(rows, TARGET, settings), rows.count()
+        model, n = fc.fit(rows, TARGET, settings), rows.count()
+        rows.unpersist()
+        return model, n
     return _memo(spark, ("baseline", data_dir, settings), make)
 
 
@@ -69,9 +71,9 @@ def holdout_fit(spark: SparkSession, data_dir: str, cutoff=None):
         n_train, n_hold = train.count(), hold.count()
         if n_train == 0 or n_hold == 0:
             raise ValueError(f"empty side of the split: train={n_train}, holdout={n_hold}")
-        result = fc.fit_early_stopping(fc.prepared(train, FEATURES, TARGET),
-                                       fc.prepared(hold, FEATURES, TARGET), TARGET, BASELINE,
-                                       MAX_ROUNDS, PATIENCE)
+        ptrain, phold = fc.prepared(train, FEATURES, TARGET), fc.prepared(hold, FEATURES, TARGET)
+        result = fc.fit_early_stopping(ptrain, phold, TARGET, BASELINE, MAX_ROUNDS, PATIENCE)
+        _release(ptrain, phold)
         return result, n_train, n_hold, hold
     return _memo(spark, ("holdout", data_dir, str(cutoff)), make)
 
@@ -84,6 +86,7 @@ def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     model, n = baseline_model(spark, data_dir)
     rows = fc.prepared(site_features(Tables(spark, data_dir)), FEATURES, TARGET)
     mse = model.evaluateEachIteration(rows, "squared")[-1]
+    rows.unpersist()
     return spark.createDataFrame(
         [(int(n), int(model.getNumTrees), float(math.sqrt(mse)))],
         "n_train bigint, n_trees int, train_rmse double")
@@ -135,6 +138,12 @@ SELECT site, 'seasonal_naive_24' AS model, count(*) AS n, avg(abs(lag_24 - hourl
 FROM h GROUP BY site""")
 
 
+def _release(*frames: DataFrame) -> None:
+    """Drop cached training data once the fits that needed it are done."""
+    for f in frames:
+        f.unpersist()
+
+
 def _fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ft = site_features(Tables(spark, data_dir))
     folds = feat.time_series_folds(ft, ["site"])
@@ -158,7 +167,9 @@ def cv_folds(spark: SparkSession, data_dir: str):
             model = fc.fit(train, TARGET, BASELINE)
             return i, train.count(), valid.count(), model.evaluateEachIteration(valid, "absolute")[-1]
 
-        return fc.run_parallel([lambda i=i: task(i) for i in range(3)])
+        out = fc.run_parallel([lambda i=i: task(i) for i in range(3)])
+        _release(folds, *[d for pair in sets for d in pair])
+        return out
     return _memo(spark, ("cv", data_dir), make)
 
 
@@ -184,6 +195,7 @@ def tune(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS, seed: int
 
         results = fc.run_parallel([lambda t=t, i=i: task(t, i)
                                    for t in range(n_trials) for i in range(3)])
+        _release(folds, *[d for pair in sets for d in pair])
         maes = {t: [m for tt, _, m, _ in results if tt == t] for t in range(n_trials)}
         val = {t: sum(v) / len(v) for t, v in maes.items()}
         best = min(val, key=lambda t: (val[t], t))
@@ -242,8 +254,9 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         n_train, n_hold = train.count(), hold.count()
         if n_train == 0 or n_hold == 0:
             raise ValueError(f"{name}: empty side of the split: train={n_train}, holdout={n_hold}")
-        r = fc.fit_early_stopping(fc.prepared(train, fs, TARGET), fc.prepared(hold, fs, TARGET),
-                                  TARGET, BASELINE, MAX_ROUNDS, PATIENCE)
+        ptrain, phold = fc.prepared(train, fs, TARGET), fc.prepared(hold, fs, TARGET)
+        r = fc.fit_early_stopping(ptrain, phold, TARGET, BASELINE, MAX_ROUNDS, PATIENCE)
+        _release(ptrain, phold)
         ens = fc.export_ensemble(r.model, spark)
         pred = fc.predict_frame(hold.select(TARGET, *fs), ens, fs, n_trees=r.best_round)
         m = baselines.accuracy(pred.withColumn("model", F.lit(name)), ["model"], TARGET, "predicted")
