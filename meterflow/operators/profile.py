@@ -52,15 +52,17 @@ def value_counts(df: DataFrame, column: str, out: str = "n") -> DataFrame:
 
 
 def describe(df: DataFrame, value: str) -> DataFrame:
-    """count, mean, sample std, min, exact interpolated quartiles, max of one column."""
-    v = F.col(value)
-    summary = (df.agg(F.count(v).alias("count"), F.avg(v).alias("mean"),
-                      F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"))
-               .withColumn(GLOBAL_KEY, F.lit(0)))
-    quarts = exact_quantiles(df, [], value, {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    quarts = quarts.drop("n").withColumn(GLOBAL_KEY, F.lit(0))
-    joined = summary.join(F.broadcast(quarts), GLOBAL_KEY, "left")
-    return joined.select("count", "mean", "std", "min", "p25", "p50", "p75", "max")
+    """count, mean, sample std, min, exact interpolated quartiles, max of one column.
+
+    The summary statistics ride along in the quantiles' first pass; a table
+    without values still gives one row with count 0.
+    """
+    q = exact_quantiles(df, [], value, {"p25": 0.25, "p50": 0.5, "p75": 0.75},
+                        extra={"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max})
+    one = df.sparkSession.range(1).select(F.lit(0).alias(GLOBAL_KEY))
+    joined = one.join(F.broadcast(q.withColumn(GLOBAL_KEY, F.lit(0))), GLOBAL_KEY, "left")
+    return joined.select(F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("count"), "mean", "std",
+                         "min", "p25", "p50", "p75", "max")
 
 
 def series_stats(df: DataFrame, key: str, value: str) -> DataFrame:

@@ -17,9 +17,9 @@ that group falls back to a bracket of its whole range, which is small.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 100_000
@@ -42,9 +42,14 @@ def _join_small(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    probs: Mapping[str, float], accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+                    probs: Mapping[str, float], accuracy: int = SKETCH_ACCURACY,
+                    extra: Mapping[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """One row per key group with ``n`` and one column per entry of ``probs``.
 
+    ``extra`` adds aggregates of the non-null values computed in the first
+    pass, ``{output: function of the value column}``, so a summary needs no
+    pass of its own.
+
     Quantiles interpolate linearly between the sorted values at positions
     ``floor(q*(n-1))`` and ``ceil(q*(n-1))`` (the common "linear" rule).
     Null values are ignored; groups without values are absent.
@@ -61,9 +66,11 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     edges = []
     for q in probs.values():
         edges += [max(q - delta, 0.0), min(q + delta, 1.0)]
+    extra = dict(extra or {})
     stats = base.groupBy(*keys).agg(
         F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.percentile_approx("_v", edges, accuracy).alias("_br"))
+        F.percentile_approx("_v", edges, accuracy).alias("_br"),
+        *[fn(F.col("_v")).alias(f"_x_{name}") for name, fn in extra.items()])
     for i, name in enumerate(names):
         q = probs[name]
         pos = F.lit(q) * (F.col("_n") - 1)
@@ -107,14 +114,16 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                   F.max(F.when(F.col("_rank") == i1, F.col("_v"))).alias("_b")))
     wide = picked.groupBy(*keys).pivot("_qi", list(range(len(names)))).agg(
         F.first("_a").alias("a"), F.first("_b").alias("b"))
-    result = plan.select(*keys, "_n", *[F.col(f"_f_{i}") for i in range(len(names))])
+    result = plan.select(*keys, "_n", *[F.col(f"_f_{i}") for i in range(len(names))],
+                         *[F.col(f"_x_{name}") for name in extra])
     result = result.join(wide, keys, "left")
     outs = []
     for i, name in enumerate(names):
         a, b = F.col(f"{i}_a"), F.col(f"{i}_b")
         outs.append((a + F.col(f"_f_{i}") * (b - a)).alias(name))
     out_keys = [] if global_group else keys
-    return result.select(*out_keys, F.col("_n").alias("n"), *outs)
+    return result.select(*out_keys, F.col("_n").alias("n"), *outs,
+                         *[F.col(f"_x_{name}").alias(name) for name in extra])
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,

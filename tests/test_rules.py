@@ -128,6 +128,8 @@ def test_describe_global_quantiles(spark):
     r = profile.describe(df, "v").first()
     assert r["count"] == 5 and r["p50"] == 2.0 and r["p25"] == 1.0 and r["p75"] == 3.0
     assert r["std"] == pytest.approx(float(np.std([3, 1, 2, 10, -1], ddof=1)))
+    empty = profile.describe(spark.createDataFrame([(None,)], "v double"), "v").collect()
+    assert len(empty) == 1 and empty[0]["count"] == 0 and empty[0]["p50"] is None
 
 
 def test_folds(spark):
