@@ -40,10 +40,16 @@ def _memo(spark: SparkSession, key: tuple, make):
 
 # ---------------------------------------------------------------- shared fits
 
-def baseline_model(spark: SparkSession, data_dir: str, settings: fc.BoostSettings = BASELINE):
-    """The forecaster fitted on all site feature rows (shared within the application)."""
+def baseline_model(spark: SparkSession, data_dir: str, settings: fc.BoostSettings = BASELINE,
+                   features: DataFrame | None = None):
+    """The forecaster fitted on all site feature rows (shared within the application).
+
+    ``features`` may pass the feature rows of ``data_dir`` when the caller has
+    them already (for example from a stored hourly table), saving a raw scan.
+    """
     def make():
-        rows = fc.prepared(site_features(Tables(spark, data_dir)), FEATURES, TARGET)
+        ft = features if features is not None else site_features(Tables(spark, data_dir))
+        rows = fc.prepared(ft, FEATURES, TARGET)
         model, n = fc.fit(rows, TARGET, settings), rows.count()
         rows.unpersist()
         return model, n
@@ -144,8 +150,8 @@ def _release(*frames: DataFrame) -> None:
         f.unpersist()
 
 
-def _fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    ft = site_features(Tables(spark, data_dir))
+def _fold_rows(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
+    ft = features if features is not None else site_features(Tables(spark, data_dir))
     folds = feat.time_series_folds(ft, ["site"])
     return folds.persist()
 
@@ -181,10 +187,14 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "fold int, n_train bigint, n_valid bigint, mae double, cv_mae double")
 
 
-def tune(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS, seed: int = 42):
-    """Seeded random search; every (trial, fold) fit runs as its own concurrent Spark job."""
+def tune(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS, seed: int = 42,
+         features: DataFrame | None = None):
+    """Seeded random search; every (trial, fold) fit runs as its own concurrent Spark job.
+
+    ``features`` may pass the feature rows of ``data_dir`` if already at hand.
+    """
     def make():
-        folds = _fold_rows(spark, data_dir)
+        folds = _fold_rows(spark, data_dir, features)
         sets = [_fold_sets(folds, i) for i in range(3)]
         trials = fc.draw_trials(n_trials, seed)
 

@@ -150,7 +150,7 @@ def test_tuning_search_picks_least_cv_mae(spark, sf001, monkeypatch):
     monkeypatch.setattr(forecasting, "_FITS", {})
     monkeypatch.setattr(forecasting.fc, "fit_early_stopping", fake_fit)
     monkeypatch.setattr(forecasting, "baseline_model",
-                        lambda spark, data_dir, settings=None: refits.append(settings) or (None, 0))
+                        lambda spark, data_dir, settings=None, features=None: refits.append(settings) or (None, 0))
     out = forecasting.tune_forecaster(spark, sf001).toPandas().sort_values("trial")
     assert list(out["trial"]) == list(range(10))
     assert out["is_best"].sum() == 1 and int(out.loc[out["is_best"], "trial"].iloc[0]) == 3
