@@ -85,34 +85,41 @@ class Model:
     change: np.ndarray
 
 
-def marginals(scores: np.ndarray, sizes: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def marginals(scores: np.ndarray, sizes: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Forward-backward over many chains at once.
 
-    ``scores`` is (chains, words, languages), of which chain i uses the first ``sizes[i]`` words.
-    Returns each word's probabilities and the expected number of each change.
+    ``scores`` is (words, chains, languages); chain i uses its first ``sizes[i]`` words.  Returns
+    the forward and backward values and each word's probabilities, all zero past a chain's end.
     """
-    chains, length, count = scores.shape
+    length = len(scores)
     emit = np.exp(scores - scores.max(axis=2, keepdims=True))
-    step = np.exp(change - change.max())
+    step = np.exp(change - change.max()).astype(emit.dtype)
     forward, backward = np.empty_like(emit), np.ones_like(emit)
-    forward[:, 0] = emit[:, 0] / emit[:, 0].sum(axis=1, keepdims=True)
+    forward[0] = emit[0]
     for t in range(1, length):
-        now = forward[:, t - 1] @ step * emit[:, t]
-        forward[:, t] = now / now.sum(axis=1, keepdims=True)
-    inside = np.arange(length)[None, :] < sizes[:, None]
+        now = forward[t - 1] @ step
+        now *= emit[t]
+        now /= now.sum(axis=1, keepdims=True)
+        forward[t] = now
+    inside = np.arange(length)[:, None] < sizes[None, :]
     for t in range(length - 2, -1, -1):
-        now = (backward[:, t + 1] * emit[:, t + 1]) @ step.T
+        now = (backward[t + 1] * emit[t + 1]) @ step.T
         now /= now.sum(axis=1, keepdims=True)
-        backward[:, t] = np.where(inside[:, t + 1, None], now, 1.0)
+        now[~inside[t + 1]] = 1
+        backward[t] = now
     both = forward * backward
-    both /= both.sum(axis=2, keepdims=True)
-    both *= inside[:, :, None]
-    moves = np.zeros((count, count))
-    for t in range(1, length):
-        here = np.einsum("ci,ij,cj->cij", forward[:, t - 1], step, emit[:, t] * backward[:, t])
-        here /= here.sum(axis=(1, 2), keepdims=True)
-        moves += here[inside[:, t]].sum(axis=0)
-    return both, moves
+    both *= (inside / both.sum(axis=2))[:, :, None].astype(emit.dtype)
+    return forward, backward * emit, both
+
+
+def changes(forward: np.ndarray, onward: np.ndarray, change: np.ndarray) -> np.ndarray:
+    """Expected number of each change of language between neighbours in whole chains."""
+    moves = np.zeros(change.shape)
+    step = np.exp(change - change.max())
+    for before, after in zip(forward, onward[1:]):
+        weight = 1 / np.einsum("ci,ij,cj->c", before, step, after)
+        moves += step * ((before * weight[:, None]).T @ after)
+    return moves
 
 
 def fit(texts: pa.Array, labels: list[str], rounds: int = 4, chains_at_once: int = 256, seed: int = 7) -> Model:
@@ -141,8 +148,10 @@ def fit(texts: pa.Array, labels: list[str], rounds: int = 4, chains_at_once: int
             used = words.features[np.repeat(begin - before, size) + np.arange(size.sum())]
             scores = np.add.reduceat(weights[used], before, axis=0) / np.sqrt(size)[:, None]
             right = gold[at]
-            found, moves = marginals(scores.reshape(*at.shape, count), np.full(len(some), CHAIN), change)
-            off = -found.reshape(-1, count)
+            forward, onward, found = marginals(scores.reshape(*at.shape, count).transpose(1, 0, 2),
+                                               np.full(len(some), CHAIN), change)
+            moves = changes(forward, onward, change)
+            off = -found.transpose(1, 0, 2).reshape(-1, count)
             off[np.arange(len(flat)), right.ravel()] += 1
             off /= np.sqrt(size)[:, None]
             each = np.repeat(np.arange(len(flat)), size)
@@ -178,17 +187,13 @@ def label_texts(texts: pa.Array, model: Model) -> np.ndarray:
     begin = (np.cumsum(words.text_words) - words.text_words)[text_of] + nth * CHAIN
     sizes = np.minimum(CHAIN, words.text_words[text_of] - nth * CHAIN)
     for k in range(0, len(begin), 4096):
-        at = np.minimum(begin[k:k + 4096, None] + np.arange(CHAIN), total - 1)
-        found = posteriors(scores[at], sizes[k:k + 4096], model.change)
+        longest = int(sizes[k:k + 4096].max())
+        at = np.minimum(begin[k:k + 4096] + np.arange(longest)[:, None], total - 1)
+        found = marginals(scores[at], sizes[k:k + 4096], model.change)[2].sum(axis=0, dtype=np.float64)
         np.add.at(shares, text_of[k:k + 4096], found)
     return shares / np.maximum(words.text_words, 1)[:, None]
 
 
-def posteriors(scores: np.ndarray, sizes: np.ndarray, change: np.ndarray) -> np.ndarray:
-    """Expected number of words in each language for each chain."""
-    return marginals(scores, sizes, change)[0].sum(axis=1)
-
-
 def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     model = model.value
     names = np.array(model.languages + [UNKNOWN], object)
