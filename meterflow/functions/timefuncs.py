@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A packed reading time: exactly 14 ASCII digits, yyyyMMddHHmmss.
-PACKED_TIME_REGEX = r"^[0-9]{14}$"
+PACKED_TIME_REGEX = r"^[0-9]{14}\z"
 # A requested forecast hour: yyyy-MM-dd HH:mm:ss.
-ISO_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ISO_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 EPOCH_NTZ = "1970-01-01 00:00:00"
 

@@ -29,7 +29,7 @@ def acf_values(x: np.ndarray, max_lag: int) -> np.ndarray:
     d = x - x.mean()
     den = float(np.dot(d, d))
     lags = min(max_lag, len(x) - 1)
-    if den == 0:
+    if x.min() == x.max():  # the mean of equal values may be rounded, and den not be 0
         return np.full(lags + 1, np.nan)
     return np.array([np.dot(d[k:], d[:len(d) - k]) / den for k in range(lags + 1)])
 

@@ -27,6 +27,7 @@ from dataclasses import asdict, dataclass, replace
 from collections.abc import Callable, Sequence
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -67,10 +68,31 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=FEATURES_COL).transform(df)
 
 
+#: Training rows in a partition.  Every tree level is a job over all partitions, so a few
+#: hundred rows must not be spread over hundreds of tasks.
+ROWS_PER_PARTITION = 50_000
+
+
 def prepared(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Assembled ``(features, target)`` rows, cached for the many passes of a fit."""
+    """Assembled ``(features, target)`` rows, cached for the many passes of a fit.
+
+    The number of partitions and the order of rows follow from the rows alone: row sampling
+    works by partition, so a rerun on another cluster draws the same rows.
+    """
     checkpoint_root(df.sparkSession)
-    return assemble(df.select(*features, target), features).select(FEATURES_COL, target).persist()
+    columns = [*features, target]
+    rows = df.select(*columns).persist()
+    parts = max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    laid = rows.repartitionByRange(parts, *columns).sortWithinPartitions(*columns)
+    out = assemble(laid, features).select(FEATURES_COL, target).persist()
+    out.count()
+    rows.unpersist()
+    return out
+
+
+def as_pipeline(model: GBTRegressionModel, features: Sequence[str]) -> PipelineModel:
+    """The model behind its feature assembly, so that it scores raw feature rows once stored."""
+    return PipelineModel(stages=[VectorAssembler(inputCols=list(features), outputCol=FEATURES_COL), model])
 
 
 def fit(train: DataFrame, target: str, settings: BoostSettings,
@@ -94,20 +116,35 @@ class EarlyStopped:
         return self.abs_curve[self.best_round - 1]
 
 
+def stopped_round(curve: Sequence[float], patience: int) -> tuple[int, bool]:
+    """The round to keep, and whether training stops within ``curve``.
+
+    Training stops at the first ``patience`` rounds in a row without a new least error; what
+    a longer fit would reach after them does not count.
+    """
+    best = 0
+    for at, error in enumerate(curve):
+        if error < curve[best]:
+            best = at
+        elif at - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
 def fit_early_stopping(train: DataFrame, valid: DataFrame, target: str, settings: BoostSettings,
                        max_rounds: int, patience: int = 50, first: int | None = None) -> EarlyStopped:
     """Fit up to ``max_rounds`` rounds, stopping ``patience`` rounds after the best.
 
     Fits are deterministic in their seed, so a longer fit extends a shorter
-    one; the fit length doubles until the best round is followed by
-    ``patience`` rounds or ``max_rounds`` is reached.
+    one; the fit length doubles until training stops (see ``stopped_round``) or
+    ``max_rounds`` is reached.
     """
-    rounds = min(max_rounds, first or 2 * patience)
+    rounds = min(max_rounds, first or patience + max(1, patience // 5))
     while True:
         model = fit(train, target, settings, rounds)
         curve = list(model.evaluateEachIteration(valid, "squared"))
-        best = int(np.argmin(curve)) + 1
-        if best + patience <= len(curve) or rounds >= max_rounds:
+        best, stopped = stopped_round(curve, patience)
+        if stopped or rounds >= max_rounds:
             abs_curve = list(model.evaluateEachIteration(valid, "absolute"))
             return EarlyStopped(model, best, curve, abs_curve)
         rounds = min(max_rounds, rounds * 2)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.quantiles import approx_quantiles, exact_quantiles
+from meterflow.operators.quantiles import approx_quantiles, exact_quantiles, join_spread
 
 FENCE_MULTIPLIER = 3.0
 
@@ -44,7 +44,7 @@ def iqr_outliers(df: DataFrame, keys: Sequence[str], value: str,
                  k: float = FENCE_MULTIPLIER) -> DataFrame:
     """Every row with its group's ``lower``/``upper`` fences and ``is_outlier``."""
     fences = iqr_fences(df, keys, value, k).select(*keys, "lower", "upper")
-    return (df.join(fences, list(keys), "left")
+    return (join_spread(df, fences, keys, "left")
             .withColumn("is_outlier", outside(value)))
 
 
@@ -58,7 +58,7 @@ def approx_iqr_outlier_counts(df: DataFrame, keys: Sequence[str], value: str,
                               rank_error: float = 0.01, k: float = FENCE_MULTIPLIER) -> DataFrame:
     """Outlier counts against fences from approximate quartiles (rank error <= ``rank_error*n``)."""
     fences = iqr_fences(df, keys, value, k, approx_rank_error=rank_error)
-    counted = (df.join(fences, list(keys), "left")
+    counted = (join_spread(df, fences, keys, "left")
                .withColumn("is_outlier", outside(value)))
     return counted.groupBy(*keys).agg(
         *[F.first(c).alias(c) for c in ("q1", "q3", "lower", "upper")],

@@ -119,6 +119,7 @@ def pairwise_moments(df: DataFrame, channels: Sequence[str]) -> DataFrame:
         sa = np.zeros((k, k))
         saa = np.zeros((k, k))
         sab = np.zeros((k, k))
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
         for pdf in batches:
             x = pdf[channels].to_numpy(dtype=float) - shift
             m = (~np.isnan(x)).astype(float)
@@ -127,21 +128,32 @@ def pairwise_moments(df: DataFrame, channels: Sequence[str]) -> DataFrame:
             sa += x0.T @ m
             saa += (x0 * x0).T @ m
             sab += x0.T @ x0
+            for b in range(k):  # extremes of every channel on the rows that have channel b
+                both = x[m[:, b] > 0]
+                if len(both):
+                    low[:, b] = np.fmin(low[:, b], np.fmin.reduce(both))
+                    high[:, b] = np.fmax(high[:, b], np.fmax.reduce(both))
         i, j = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
         yield pd.DataFrame({"col_a": names[i.ravel()], "col_b": names[j.ravel()], "n": n.ravel(),
                             "sa": sa.ravel(), "sb": sa.T.ravel(), "saa": saa.ravel(),
-                            "sbb": saa.T.ravel(), "sab": sab.ravel()})
+                            "sbb": saa.T.ravel(), "sab": sab.ravel(),
+                            "lowa": low.ravel(), "higha": high.ravel(),
+                            "lowb": low.T.ravel(), "highb": high.T.ravel()})
 
     ship_package(df.sparkSession)
     schema = ("col_a string, col_b string, n double, sa double, sb double, saa double, "
-              "sbb double, sab double")
+              "sbb double, sab double, lowa double, higha double, lowb double, highb double")
     sums = (df.select(*channels).mapInPandas(partials, schema)
             .groupBy("col_a", "col_b").agg(*[F.sum(c).alias(c) for c in
-                                             ("n", "sa", "sb", "saa", "sbb", "sab")]))
+                                             ("n", "sa", "sb", "saa", "sbb", "sab")],
+                                           *[F.min(c).alias(c) for c in ("lowa", "lowb")],
+                                           *[F.max(c).alias(c) for c in ("higha", "highb")]))
     n = F.col("n")
     centred = lambda sq, a, b: F.col(sq) - F.try_divide(F.col(a) * F.col(b), n)
+    # A constant channel has no spread; rounding would leave it a tiny one.
+    spread = lambda c: F.when(F.col(f"high{c}") > F.col(f"low{c}"), centred(f"s{c}{c}", f"s{c}", f"s{c}")).otherwise(0.0)
     return sums.select("col_a", "col_b", n.cast("long").alias("n"),
-                       centred("saa", "sa", "sa").alias("sxx"), centred("sbb", "sb", "sb").alias("syy"),
+                       spread("a").alias("sxx"), spread("b").alias("syy"),
                        centred("sab", "sa", "sb").alias("sxy"))
 
 

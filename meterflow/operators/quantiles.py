@@ -6,8 +6,8 @@ exact linearly interpolated quantile takes three parallel passes:
 
 1. a mergeable ``percentile_approx`` sketch brackets each target rank;
 2. exact counts of the values below and inside each bracket;
-3. only the values inside the bracket (a few per ten thousand of the group)
-   are ranked, and the two neighbours of position ``q*(n-1)`` are read off.
+3. only the distinct values inside the bracket (a few per ten thousand of the group)
+   are ranked by their counts, and the two neighbours of position ``q*(n-1)`` are read off.
 
 Each pass is a partial-plus-final aggregate or a window over the narrow
 band, so no group is ever collected whole.  When the sketch's bracket misses
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 100_000
+SALTS = 32
 
 
 GLOBAL_KEY = "_g"
@@ -33,12 +34,20 @@ def _join_small(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFr
 
     For the single global group the statistics are one row on a constant key
     and are broadcast, so the rows are never shuffled onto one partition.
-    Per-key statistics have one row per group; Spark broadcasts them while
-    they are small and otherwise joins by shuffle with skew splitting.
+    Per-key statistics have one row per group; Spark broadcasts them while they are small.
+    Beyond that each group's rows are spread over ``SALTS`` tasks, each with a copy of the
+    group's statistics, so the busiest meter does not land in one task.
     """
     if list(keys) == [GLOBAL_KEY]:
         return big.join(F.broadcast(small), list(keys), "inner")
-    return big.join(small, list(keys), "inner")
+    return join_spread(big, small, keys)
+
+
+def join_spread(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join one row per group to all rows of the group, each group dealt over ``SALTS`` tasks."""
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(SALTS)).cast("int"))
+    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
@@ -106,12 +115,14 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     below = F.element_at(F.array(*[F.col(f"_below_{i}") for i in range(len(names))]), F.col("_qi") + 1)
     i0 = F.element_at(F.array(*[F.col(f"_i0_{i}") for i in range(len(names))]), F.col("_qi") + 1)
     i1 = F.element_at(F.array(*[F.col(f"_i1_{i}") for i in range(len(names))]), F.col("_qi") + 1)
-    w = Window.partitionBy(*keys, "_qi").orderBy("_v")
-    ranked = band.withColumn("_rank", below + F.row_number().over(w) - 1)
-    picked = (ranked.where((F.col("_rank") == i0) | (F.col("_rank") == i1))
-              .groupBy(*keys, "_qi").agg(
-                  F.max(F.when(F.col("_rank") == i0, F.col("_v"))).alias("_a"),
-                  F.max(F.when(F.col("_rank") == i1, F.col("_v"))).alias("_b")))
+    # Equal values are counted first: a value that fills half of the group is one row here.
+    tied = (band.select(*keys, "_qi", "_v", below.alias("_below"), i0.alias("_i0"), i1.alias("_i1"))
+            .groupBy(*keys, "_qi", "_v", "_below", "_i0", "_i1").agg(F.count(F.lit(1)).alias("_ties")))
+    w = Window.partitionBy(*keys, "_qi").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = tied.withColumn("_end", F.col("_below") + F.sum("_ties").over(w))
+    at = lambda i: (F.col(i) < F.col("_end")) & (F.col(i) >= F.col("_end") - F.col("_ties"))
+    picked = ranked.groupBy(*keys, "_qi").agg(F.max(F.when(at("_i0"), F.col("_v"))).alias("_a"),
+                                              F.max(F.when(at("_i1"), F.col("_v"))).alias("_b"))
     wide = picked.groupBy(*keys).pivot("_qi", list(range(len(names)))).agg(
         F.first("_a").alias("a"), F.first("_b").alias("b"))
     result = plan.select(*keys, "_n", *[F.col(f"_f_{i}") for i in range(len(names))],

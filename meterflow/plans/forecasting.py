@@ -1,14 +1,14 @@
 """Forecasting jobs: training, backtests, tuning, recursive forecasts and costing.
 
 Fits are the expensive part, so a fitted model is shared between jobs of the
-same application that ask for the same data folder and settings.
+same application that ask for the same settings on the same, unchanged data.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,8 @@ from meterflow.operators import forecaster as fc
 from meterflow.operators.recursive import recursive_forecast as recursive
 from meterflow.plans.series import site_features, site_hourly
 from meterflow.plans.sqlparts import SITE_FEATURES_CTE, SITE_HOURLY_CTE, SITE_ZSCORE_CTE, with_ctes
+from meterflow.session import folder_state, work_dir
+from meterflow.sources import runlog
 from meterflow.sources.readings import valid_readings
 from meterflow.sources.tables import Tables, requested_hours
 
@@ -32,7 +34,9 @@ _FITS: dict[tuple, object] = {}
 
 
 def _memo(spark: SparkSession, key: tuple, make):
-    full = (spark.sparkContext.applicationId, *key)
+    """``make()``, or its earlier result for the same key; ``key[1]`` is the data folder."""
+    state = [folder_state(spark, Tables(spark, key[1]).path(t)) for t in ("readings", "equipment")]
+    full = (spark.sparkContext.applicationId, *state, *key)
     if full not in _FITS:
         _FITS[full] = make()
     return _FITS[full]
@@ -98,31 +102,37 @@ def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_train bigint, n_trees int, train_rmse double")
 
 
-def holdout_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Early-stopped fit (up to 1,000 rounds, patience 50) on training rows."""
-    result, n_train, n_hold, _ = holdout_fit(spark, data_dir)
+def holdout_train(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    """Early-stopped fit (up to 1,000 rounds, patience 50) on the rows before ``cutoff``
+    (default: the last site hour minus 720 hours)."""
+    result, n_train, n_hold, _ = holdout_fit(spark, data_dir, cutoff)
     return spark.createDataFrame(
         [(int(n_train), int(n_hold), int(result.best_round), float(result.best_rmse))],
         "n_train bigint, n_holdout bigint, best_round int, holdout_rmse double")
 
 
-def _holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, _, _, hold = holdout_fit(spark, data_dir)
-    ens = _memo(spark, ("holdout-ensemble", data_dir), lambda: fc.export_ensemble(result.model, spark))
+def _holdout_ensemble(spark: SparkSession, data_dir: str, cutoff) -> fc.TreeEnsemble:
+    result, _, _, _ = holdout_fit(spark, data_dir, cutoff)
+    return _memo(spark, ("holdout-ensemble", data_dir, str(cutoff)), lambda: fc.export_ensemble(result.model, spark))
+
+
+def _holdout_predictions(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    result, _, _, hold = holdout_fit(spark, data_dir, cutoff)
+    ens = _holdout_ensemble(spark, data_dir, cutoff)
     return fc.predict_frame(hold.select("site", "dt", TARGET, *FEATURES), ens, FEATURES,
                             n_trees=result.best_round)
 
 
-def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_holdout(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
     """One-step holdout predictions of the early-stopped model from true lags."""
-    p = _holdout_predictions(spark, data_dir)
+    p = _holdout_predictions(spark, data_dir, cutoff)
     return p.select("site", "dt", F.col(TARGET).alias("actual"), "predicted")
 
 
-def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout MAE, RMSE and SMAPE of the early-stopped forecaster."""
-    result, _, _, _ = holdout_fit(spark, data_dir)
-    p = _holdout_predictions(spark, data_dir).withColumn("model", F.lit("gbt_holdout"))
+def holdout_backtest(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    """Holdout MAE, RMSE and SMAPE of the early-stopped forecaster trained before ``cutoff``."""
+    result, _, _, _ = holdout_fit(spark, data_dir, cutoff)
+    p = _holdout_predictions(spark, data_dir, cutoff).withColumn("model", F.lit("gbt_holdout"))
     m = baselines.accuracy(p, ["model"], TARGET, "predicted")
     return m.select("model", F.col("n").alias("n_holdout"),
                     F.lit(int(result.best_round)).alias("best_round"), "MAE", "RMSE", "SMAPE")
@@ -213,10 +223,25 @@ def tune(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS, seed: int
     return _memo(spark, ("tune", data_dir, n_trials, seed), make)
 
 
-def tune_forecaster(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS) -> DataFrame:
-    """Ten seeded trials of boosted-tree settings by CV MAE; the best is refit on all rows."""
+def trial_records(trials: list[fc.BoostSettings], val: dict[int, float], best: int, run_id: str) -> list[dict]:
+    """Run-log records of every trial and, under ``run_id``, of the best settings."""
+    records = [{"run_id": runlog.new_run_id(), "parent_id": run_id, "kind": "trial",
+                "params": {**s.as_params(), "trial": str(i)}, "features": FEATURES,
+                "val_mae": float(val[i])} for i, s in enumerate(trials)]
+    return [*records, {"run_id": run_id, "kind": "final", "params": trials[best].as_params(),
+                       "features": FEATURES, "val_mae": float(val[best])}]
+
+
+def tune_forecaster(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS,
+                    out_dir: str | None = None) -> DataFrame:
+    """Ten seeded trials of boosted-tree settings by CV MAE; the best is refit on all rows.
+
+    Every trial and the best run are appended to the run log in ``out_dir``.
+    """
     trials, val, best = tune(spark, data_dir, n_trials)
     tuned_model(spark, data_dir, n_trials)
+    runlog.log_runs(spark, f"{out_dir or work_dir(spark, 'tuning')}/runs",
+                    trial_records(trials, val, best, runlog.new_run_id()))
     rows = [(t, s.n_estimators, s.learning_rate, s.num_leaves, s.min_child_samples, s.subsample,
              s.colsample_bytree, float(val[t]), t == best) for t, s in enumerate(trials)]
     return spark.createDataFrame(rows, "trial int, n_estimators int, learning_rate double, num_leaves int, "
@@ -242,7 +267,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "feature string, importance double, rank int")
 
 
-def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_feature_sets(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
     """Holdout accuracy of calendar+sensor features against the same with lags added."""
     t = Tables(spark, data_dir)
     mc = rollup.two_level_rollup(valid_readings(t.readings), t.equipment, rollup.MULTICHANNEL_SPEC)
@@ -250,7 +275,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     keep = ["hour", "hour_sin", "hour_cos", "lag_1", "lag_24", "lag_168", "rolling_mean_24",
             "rolling_std_24"]
     rows = mc.select("*", *[cols[c].alias(c) for c in keep])
-    cutoff = feat.default_cutoff(site_hourly(t))
+    cutoff = cutoff or feat.default_cutoff(site_hourly(t))
     sensor = ["hour", "hour_sin", "hour_cos", "currentR", "currentS", "currentT", "reactivePowerLagging"]
     sets = {"calendar_sensor": sensor,
             "calendar_sensor_lag": sensor + ["lag_1", "lag_24", "lag_168", "rolling_mean_24",
@@ -298,7 +323,8 @@ HORIZON_BUCKETS = [(1, 24, "1-24h"), (25, 168, "25-168h"), (169, 10**9, "169h+")
 def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
     """Backtest of the recursive forecast by how far ahead it looks.
 
-    The early-stopped model (trained before ``cutoff``) forecasts every
+    The early-stopped model (trained before ``cutoff``, by default where the last quarter of
+    the history begins) forecasts every
     observed site hour from ``cutoff`` on, recursively and from history
     before the cutoff only, as it would in production; the seasonal-profile
     baseline forecasts the same hours.  Returns MAE, RMSE and SMAPE per site,
@@ -306,10 +332,11 @@ def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str, cutoff=None
     """
     t = Tables(spark, data_dir)
     site = site_hourly(t)
-    result, _, _, _ = holdout_fit(spark, data_dir, cutoff)
     if cutoff is None:
-        cutoff = feat.default_cutoff(site)
-    ens = _memo(spark, ("holdout-ensemble", data_dir), lambda: fc.export_ensemble(result.model, spark))
+        first, last = site.agg(F.min("dt"), F.max("dt")).first()
+        cutoff = last - (last - first) / 4
+    result, _, _, _ = holdout_fit(spark, data_dir, cutoff)
+    ens = _holdout_ensemble(spark, data_dir, cutoff)
     before = site.where(F.col("dt") < F.lit(cutoff).cast("timestamp_ntz"))
     after = site.where(F.col("dt") >= F.lit(cutoff).cast("timestamp_ntz"))
     asked = after.select("site", "dt")
@@ -369,11 +396,11 @@ FROM pf GROUP BY site""")
 def forecast_rows(forecast: DataFrame, keys=("site",)) -> DataFrame:
     """Forecast file rows: formatted hour, value and the repeated site totals."""
     keys = list(keys)
-    totals = baselines.forecast_totals(forecast, keys)
-    return (forecast.join(totals, keys, "inner")
-            .select(*keys, F.date_format("dt", "yyyy-MM-dd HH:mm:ss").alias("id"), TARGET,
-                    "agg_pow", F.col("bill_won").alias("may_bill"),
-                    F.col("carbon_kg").alias("may_carbon")))
+    # A window, not a join with the totals: the forecast is computed once.
+    energy = F.sum(TARGET).over(Window.partitionBy(*keys))
+    return forecast.select(*keys, F.date_format("dt", "yyyy-MM-dd HH:mm:ss").alias("id"), TARGET,
+                           energy.alias("agg_pow"), (energy * baselines.TARIFF_WON_PER_KWH).alias("may_bill"),
+                           (energy * baselines.CARBON_KG_PER_KWH).alias("may_carbon"))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:

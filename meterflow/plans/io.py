@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,7 +101,7 @@ def save_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     out = out_dir or work_dir(spark, "models")
     rows = site_features(Tables(spark, data_dir)).select("site", "dt", TARGET, *FEATURES)
     gbt, _ = forecasting.baseline_model(spark, data_dir)
-    model = PipelineModel(stages=[VectorAssembler(inputCols=FEATURES, outputCol=fc.FEATURES_COL), gbt])
+    model = fc.as_pipeline(gbt, FEATURES)
     run_id = runlog.new_run_id()
     path = runlog.save_model(model, os.path.join(out, "models"), run_id)
     runlog.log_runs(spark, os.path.join(out, "runs"), [{

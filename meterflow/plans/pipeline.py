@@ -62,14 +62,10 @@ def forecast_run(spark: SparkSession, data_dir: str, output_dir: str | None = No
     else:
         trial_settings, val, best = forecasting.tune(spark, data_dir, trials, features=ft)
         settings = trial_settings[best]
-        records = [{"run_id": runlog.new_run_id(), "parent_id": run_id, "kind": "trial",
-                    "params": {**s.as_params(), "trial": str(i)}, "features": FEATURES,
-                    "val_mae": float(val[i])} for i, s in enumerate(trial_settings)]
-        records.append({"run_id": run_id, "kind": "final", "params": settings.as_params(),
-                        "features": FEATURES, "val_mae": float(val[best])})
+        records = forecasting.trial_records(trial_settings, val, best, run_id)
     model, _ = forecasting.baseline_model(spark, data_dir, settings, features=ft)
-    model_path = os.path.join(out, "models", run_id)
-    ensemble = fc.export_ensemble(model, spark, model_path)
+    runlog.save_model(fc.as_pipeline(model, FEATURES), os.path.join(out, "models"), run_id)
+    ensemble = fc.export_ensemble(model, spark)
     runlog.log_runs(spark, log, records)
 
     forecast = recursive_forecast(site, requested_hours(t.horizon), ensemble, ["site"])

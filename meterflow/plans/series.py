@@ -279,8 +279,9 @@ def series_timeline(spark: SparkSession, data_dir: str, module: str | None = Non
     if module is None:
         chosen = (z.where("zscore_anomaly").groupBy("module").agg(F.count(F.lit(1)).alias("n"))
                   .orderBy(F.col("n").desc(), F.col("module")).limit(1).select("module"))
-    else:
-        chosen = spark.createDataFrame([(module,)], "module string")
+    else:  # reaches the scan: only this meter is scored
+        return (z.where(F.col("module") == module)
+                .select("module", "dt", "hourly_pow", "z_score", "zscore_anomaly").orderBy("dt"))
     return (z.join(F.broadcast(chosen), "module", "left_semi")
             .select("module", "dt", "hourly_pow", "z_score", "zscore_anomaly").orderBy("dt"))
 

@@ -123,6 +123,19 @@ def spread_by_key(df, keys):
     return df.repartition(parts, *keys)
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes when files under ``path`` are added, removed or rewritten."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return "none"
+    files, size, number, newest = fs.listFiles(hpath, True), 0, 0, 0
+    while files.hasNext():
+        f = files.next()
+        size, number, newest = size + f.getLen(), number + 1, max(newest, f.getModificationTime())
+    return f"{number}-{size}-{newest}"
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, on whatever filesystem its scheme names."""
     jvm = spark.sparkContext._jvm

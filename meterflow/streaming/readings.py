@@ -34,15 +34,17 @@ from meterflow.sources.readings import (
 KEYS = ["module", "dt"]
 
 
-def readings_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1,
+def readings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                     nan_as_null: bool = True) -> DataFrame:
     """Conformed readings as a stream from a landing folder (or a single Parquet file)."""
     source = path
     if is_file(spark, path):
         # A file source needs a folder or a pattern: match exactly this one file.
         source = path[:-1] + "[" + path[-1] + "]"
-    raw = (spark.readStream.schema(READING_SCHEMA)
-           .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+    reader = spark.readStream.schema(READING_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.parquet(source)
     return conform_readings(raw, nan_as_null)
 
 
@@ -90,6 +92,13 @@ def run_hourly_rollup(spark: SparkSession, source: str, store: str,
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         attempt = new_version_id()
+        batch = batch.persist()  # used up to three times; the state is updated once
+        try:
+            write(batch, batch_id, attempt)
+        finally:
+            batch.unpersist()
+
+    def write(batch: DataFrame, batch_id: int, attempt: str) -> None:
         if zscore_alerts:
             touched = batch.select("module").distinct()
             _write_batch(touched, os.path.join(store, "touched"), batch_id, attempt)

@@ -28,9 +28,6 @@ from meterflow.functions import hour_start
 from meterflow.sources.readings import valid_readings
 from meterflow.sources.versions import new_version_id
 
-ALL = "all"
-
-
 PROGRESS_SCHEMA = "version long, until string, path string"
 
 
@@ -59,21 +56,25 @@ def _version_path(store: str, version: int) -> str:
 
 
 def merge_increment(readings: DataFrame, store: str, until: datetime.datetime | None) -> bool:
-    """Merge readings received before ``until`` (all of the rest when None).
+    """Merge readings received before ``until``; when None, all that are there at the start.
 
-    Returns False when the committed progress already covers the request.
+    Progress is always the time up to which input was read, so readings that arrive after
+    an open-ended run are merged by the next one.  Returns False when nothing is left to merge.
     """
     spark = readings.sparkSession
     prev = last_commit(spark, store)
     taken = None if prev is None else prev["until"]
-    if taken == ALL or (until is not None and taken is not None
-                        and datetime.datetime.fromisoformat(taken) >= until):
+    if until is None:
+        newest = readings.agg(F.max("received_at")).first()[0]
+        if newest is None:
+            return False
+        until = newest + datetime.timedelta(microseconds=1)
+    if taken is not None and datetime.datetime.fromisoformat(taken) >= until:
         return False
     inc = valid_readings(readings)
     if taken is not None:
         inc = inc.where(F.col("received_at") >= F.lit(datetime.datetime.fromisoformat(taken)))
-    if until is not None:
-        inc = inc.where(F.col("received_at") < F.lit(until))
+    inc = inc.where(F.col("received_at") < F.lit(until))
     inc = (inc.groupBy("module", hour_start("dt").alias("dt"))
            .agg(F.sum("activePower").alias("s_new"), F.count("activePower").alias("n_new")))
     version = 0 if prev is None else prev["version"] + 1
@@ -90,7 +91,7 @@ def merge_increment(readings: DataFrame, store: str, until: datetime.datetime |
             (F.coalesce(F.col("pow_n"), F.lit(0)) + F.coalesce(F.col("n_new"), F.lit(0))).alias("pow_n"))
     path = _version_path(store, version)
     merged.write.mode("errorifexists").parquet(path)
-    _commit(spark, store, version, ALL if until is None else until.isoformat(), path)
+    _commit(spark, store, version, until.isoformat(), path)
     return True
 
 

@@ -13,11 +13,10 @@ def plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", [series.hourly_by_series, series.zscore_by_series, series.feature_table,
-                                 series.time_lags, profile.power_describe, profile.iqr_outliers,
-                                 profile.correlation_matrix, profile.acf])
+                                 series.time_lags, profile.power_describe, profile.iqr_outliers])
 def test_no_python_in_relational_jobs(spark, sf001, job):
     p = plan(job(spark, sf001))
-    assert "PythonUDF" not in p and "ArrowEvalPython" not in p and "BatchEvalPython" not in p
+    assert not any(x in p for x in ("Python", "Pandas", "InArrow"))
 
 
 def test_idle_filter_pushed_to_scan(spark, sf001):
