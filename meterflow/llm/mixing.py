@@ -52,6 +52,8 @@ def find_exponent(sources: DataFrame, budget_share: float, target_entropy: float
                                 *[F.sum(F.exp(a * logs) * logs).alias(f"l{k}") for k, a in enumerate(marks)],
                                 *[F.max(F.exp((a - 1) * logs)).alias(f"r{k}") for k, a in enumerate(marks)],
                                 F.count(F.lit(1)).alias("n")).first()
+            if not total["n"]:
+                return 1.0
             good = [meets(a, total[f"z{k}"], total[f"l{k}"], total[f"r{k}"], total["n"]) for k, a in enumerate(marks)]
             if keep_low and good[-1] or not keep_low and good[0]:
                 return high if keep_low else low
