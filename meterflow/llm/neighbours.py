@@ -30,6 +30,7 @@ QUERY_STEP = 20
 RECALL = 0.97
 SAMPLE = 20_000  # vectors that the tree is fitted on
 CALIBRATION = 200  # queries whose true neighbours are looked up
+LEAF_VECTORS = 2000  # a leaf is not split further below about this size, so that visits stay few
 _BRANCHES, _LEAF, _BLOCK = 8, 40, 20_000
 
 
@@ -77,10 +78,10 @@ class Tree:
                 heapq.heappush(queue, (-score, to))
 
 
-def grow(sample: np.ndarray, seed: int = 5) -> Tree:
-    """Split the sample by k-means, and each part again, until parts are small."""
+def grow(sample: np.ndarray, leaf: int = _LEAF, seed: int = 5) -> Tree:
+    """Split the sample by k-means, and each part again, until parts have ``leaf`` rows or fewer."""
     rng, tree = np.random.default_rng(seed), Tree([np.zeros((1, sample.shape[1]))], [np.array([-1])], 1)
-    if len(sample) <= _LEAF:
+    if len(sample) <= leaf:
         return tree
     tree, waiting = Tree([], [], 0), [(sample, None, 0)]
     while waiting:
@@ -98,7 +99,7 @@ def grow(sample: np.ndarray, seed: int = 5) -> Tree:
         tree.below.append(np.zeros(len(centres), np.int64))
         for k in range(len(centres)):
             own = rows[near == k]
-            if len(own) > _LEAF and len(own) < len(rows):
+            if leaf < len(own) < len(rows):
                 waiting.append((own, node, k))
             else:
                 tree.below[node][k] = -1 - tree.leaves
@@ -178,7 +179,8 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS,
     searched = (rows.withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= keep)
                 .select("vec_id", "embedding"))
     drawn = searched.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()  # bounded by SAMPLE
-    tree = grow(matrix(drawn["embedding"], size))
+    share = len(drawn) / max(1, searched.count())
+    tree = grow(matrix(drawn["embedding"], size), max(_LEAF, int(LEAF_VECTORS * share)))
     shared = spark.sparkContext.broadcast(tree)
     filed = map_batches(searched, partial(_file, tree=shared, size=size),
                         "vec_id long, embedding array<double>, leaf long").checkpoint()
