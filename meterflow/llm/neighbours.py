@@ -127,10 +127,17 @@ def _file(batches: Iterator[pa.RecordBatch], tree, size: int) -> Iterator[pa.Rec
         yield pa.record_batch([*batch.columns, pa.array(leaf)], names=["vec_id", "embedding", "leaf"])
 
 
-def _route(batches: Iterator[pa.RecordBatch], tree, size: int, visits: int) -> Iterator[pa.RecordBatch]:
+def _route(batches: Iterator[pa.RecordBatch], tree, sample, size: int, visits: int, keep: int) -> Iterator[pa.RecordBatch]:
+    """Leaves to visit, and the least score that can matter: the sample alone has ``keep`` as good."""
     for batch in batches:
+        least = np.full(len(batch), -np.inf)
+        for k in range(0, len(batch) if len(sample.value) >= keep else 0, 200):
+            scores = matrix(batch.column(1).slice(k, 200), size) @ sample.value.T
+            edge = np.partition(scores, -keep, axis=1)[:, -keep]
+            least[k:k + 200] = edge - 1e-9 * (1 + np.abs(edge))
         found = [[leaf for _, leaf in zip(range(visits), tree.value.visit(q))] for q in matrix(batch.column(1), size)]
-        yield pa.record_batch([*batch.columns, pa.array(found, pa.list_(pa.int64()))], names=["query", "embedding", "leaves"])
+        yield pa.record_batch([*batch.columns, pa.array(found, pa.list_(pa.int64())), pa.array(least)],
+                              names=["query", "embedding", "leaves", "least"])
 
 
 def _brute_force(batches: Iterator[pa.RecordBatch], queries, size: int, keep: int) -> Iterator[pa.RecordBatch]:
@@ -148,6 +155,8 @@ def _search(queries: pa.Table, vectors: pa.Table, size: int, keep: int) -> pa.Ta
     for k in range(0, len(queries) if len(vectors) else 0, 1000):
         part = queries.slice(k, 1000)
         q, v, score = best(matrix(part["embedding"], size), found, keep)
+        good = score >= part["least"].to_numpy()[q]
+        q, v, score = q[good], v[good], score[good]
         out.append(pa.table({"query": part["query"].take(pa.array(q)), "vec_id": vectors["vec_id"].take(pa.array(v)),
                              "score": pa.array(score)}))
     return pa.concat_tables(out) if out else pa.table({"query": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
@@ -180,7 +189,8 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS,
                 .select("vec_id", "embedding"))
     drawn = searched.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()  # bounded by SAMPLE
     share = len(drawn) / max(1, searched.count())
-    tree = grow(matrix(drawn["embedding"], size), max(_LEAF, int(LEAF_VECTORS * share)))
+    sample = matrix(drawn["embedding"], size)
+    tree = grow(sample, max(_LEAF, int(LEAF_VECTORS * share)))
     shared = spark.sparkContext.broadcast(tree)
     filed = map_batches(searched, partial(_file, tree=shared, size=size),
                         "vec_id long, embedding array<double>, leaf long").checkpoint()
@@ -197,15 +207,16 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS,
         needed = np.sort([order[q][leaf] for q, leaf in zip(true["q"], true["leaf"])])
         visits = int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))) - 1)])
 
-    routed = map_batches(asked, partial(_route, tree=shared, size=size, visits=visits),
-                         "query long, embedding array<double>, leaves array<long>").checkpoint()
-    routed = routed.select("query", "embedding", F.explode("leaves").alias("leaf"))
+    routed = map_batches(asked, partial(_route, tree=shared, sample=spark.sparkContext.broadcast(sample),
+                                        size=size, visits=visits, keep=keep),
+                         "query long, embedding array<double>, leaves array<long>, least double").checkpoint()
+    routed = routed.select("query", "embedding", "least", F.explode("leaves").alias("leaf"))
     blocks = (filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("v_blocks"))
               .join(routed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("q_blocks")), "leaf"))
     # Each block of a leaf's vectors meets each block of its queries once.
     spread = lambda df, key, own, other: (df.join(blocks, "leaf").withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}_blocks")).cast("int"))
                                           .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))))
-    left = spread(routed, "query", "q", "v").select("leaf", "q", "v", "query", "embedding")
+    left = spread(routed, "query", "q", "v").select("leaf", "q", "v", "query", "embedding", "least")
     right = spread(filed, "vec_id", "v", "q").select("leaf", "q", "v", "vec_id", "embedding")
 
     def search(queries: pa.Table, found: pa.Table) -> pa.Table:
