@@ -213,11 +213,18 @@ def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatc
 def training_sample(docs: DataFrame, per_language: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS,
                     languages: int = MAX_LANGUAGES) -> DataFrame:
     """At most ``per_language`` labelled texts of each of the most frequent languages, chosen by hash."""
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= chars))
+    labelled = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= chars))
+                .select("lang", "doc_id", "text", F.xxhash64("text").alias("print")))
     common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).select("lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    return (labelled.join(F.broadcast(common), "lang").select("lang", "text", F.row_number().over(order).alias("nth"))
-            .where(F.col("nth") <= per_language))
+    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("print")]
+    # Only keys are ranked; the texts of the chosen ones follow by a second read.
+    chosen = (labelled.join(F.broadcast(common), "lang")
+              .select("lang", "doc_id", "print", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).alias("nth"))
+              .where(F.col("nth") <= per_language).groupBy("lang", "doc_id", "print").agg(F.min("nth").alias("nth"))
+              .select(F.col("lang").alias("of"), F.col("doc_id").alias("id"), F.col("print").alias("own"), "nth"))
+    same = (F.col("lang") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("print") == F.col("own"))
+    return (labelled.join(F.broadcast(chosen), same).groupBy("lang", "nth")  # bounded: languages * per_language
+            .agg(F.min("text").alias("text")))
 
 
 def label_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
