@@ -131,11 +131,12 @@ def grade_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     rated = (labels.where("quality IS NOT NULL AND toxic IS NOT NULL")
              .select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).otherwise(2).alias("grade")))
-    chosen = Window.partitionBy("grade").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # In two halves by hash, each short enough for Spark to cut the ranking down before the shuffle.
+    chosen = Window.partitionBy("grade", F.pmod(F.xxhash64("doc_id"), F.lit(2))).orderBy(F.xxhash64("doc_id"), "doc_id")
     texts = docs.select("doc_id", "text")
     short = texts.where(F.length("text") <= SAMPLE_CHARS).select("doc_id")
-    sample = (rated.join(short, "doc_id").withColumn("nth", F.row_number().over(chosen)).where(F.col("nth") <= SAMPLE_DOCS))
-    learned = texts.join(F.broadcast(sample), "doc_id").orderBy("grade", "nth").toPandas()  # bounded by SAMPLE_DOCS
+    sample = (rated.join(short, "doc_id").withColumn("nth", F.row_number().over(chosen)).where(F.col("nth") <= SAMPLE_DOCS // 2))
+    learned = texts.join(F.broadcast(sample), "doc_id").orderBy("grade", "nth", "doc_id").toPandas()  # bounded by SAMPLE_DOCS
     grader = fit([features(t) for t in learned["text"]], learned["grade"].to_numpy(np.int64))
     shared = docs.sparkSession.sparkContext.broadcast(grader)
     return (map_batches(texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), partial(_grade, grader=shared),
