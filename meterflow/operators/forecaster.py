@@ -24,6 +24,7 @@ import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -179,25 +180,28 @@ class TreeEnsemble:
         return TreeEnsemble(self.feature[:k], self.threshold[:k], self.left[:k], self.right[:k],
                             self.value[:k], self.weights[:k])
 
+    @cached_property
+    def joined(self) -> tuple[np.ndarray, ...]:
+        """All trees' nodes in one table: feature, threshold, children, value; and each tree's root."""
+        roots = np.cumsum([0, *map(len, self.feature)])[:-1].astype(int)
+        down = [np.concatenate([c + r for c, r in zip(side, roots)]) for side in (self.left, self.right)]
+        return np.concatenate(self.feature), np.concatenate(self.threshold), *down, np.concatenate(self.value), roots
+
     def predict(self, x: np.ndarray, n_trees: int | None = None) -> np.ndarray:
-        """Sum of weighted leaf values; a feature ``<= threshold`` goes left."""
+        """Sum of weighted leaf values; a feature ``<= threshold`` goes left.  All trees step down together."""
         x = np.asarray(x, dtype=float)
         k = self.n_trees if n_trees is None else min(n_trees, self.n_trees)
         out = np.zeros(len(x))
-        rows = np.arange(len(x))
-        for t in range(k):
-            feat, thr, lft, rgt, val = (self.feature[t], self.threshold[t], self.left[t],
-                                        self.right[t], self.value[t])
-            node = np.zeros(len(x), dtype=int)
-            while True:
-                f = feat[node]
-                internal = f >= 0
-                if not internal.any():
-                    break
-                go_left = x[rows, np.where(internal, f, 0)] <= thr[node]
-                nxt = np.where(go_left, lft[node], rgt[node])
-                node = np.where(internal, nxt, node)
-            out += self.weights[t] * val[node]
+        if not k:
+            return out
+        feature, threshold, left, right, value, roots = self.joined
+        for at in range(0, len(x), 1000):  # bounds the memory of rows times trees
+            part = x[at:at + 1000]
+            rows, node = np.arange(len(part))[:, None], np.tile(roots[:k], (len(part), 1))
+            while (inner := feature[node] >= 0).any():
+                go_left = part[rows, np.where(inner, feature[node], 0)] <= threshold[node]
+                node = np.where(inner, np.where(go_left, left[node], right[node]), node)
+            out[at:at + 1000] = value[node] @ self.weights[:k]
         return out
 
 

@@ -317,6 +317,19 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("site", "dt", "step", TARGET)
 
 
+def forecast_from_stored(spark: SparkSession, data_dir: str, models_dir: str, run: str | None = None) -> DataFrame:
+    """Forecast the requested hours with a model of an earlier run; nothing is fitted.
+
+    ``models_dir`` holds the run log and the models, as ``save_model`` and ``forecast_run`` write
+    them.  ``run`` names the run; by default the one of least validation MAE is used.
+    """
+    run = runlog.best_stored_run(spark, f"{models_dir}/runs", run)
+    model = runlog.load_model(f"{models_dir}/models", run)
+    t = Tables(spark, data_dir)
+    out = recursive(site_hourly(t), site_requests(t), fc.export_ensemble(model.stages[-1], spark), ["site"])
+    return out.select("site", "dt", "step", TARGET, F.lit(run).alias("run"))
+
+
 HORIZON_BUCKETS = [(1, 24, "1-24h"), (25, 168, "25-168h"), (169, 10**9, "169h+")]
 
 

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import forecaster as fc
+from meterflow.operators import rollup
+from meterflow.operators.demand import latest_versions
 from meterflow.operators.features import FEATURES, TARGET
 from meterflow.plans import forecasting
 from meterflow.plans.anomalies import module_scored, site_scored
 from meterflow.plans.series import module_zscore, site_features
+from meterflow.plans.sqlparts import READINGS_CTE, with_ctes
 from meterflow.session import work_dir
 from meterflow.sources import readings as rd
 from meterflow.sources import results, runlog
@@ -45,6 +48,30 @@ WHERE module IS NOT NULL AND regexp_full_match(localtime, '[0-9]{14}')
   AND try_strptime(localtime, '%Y%m%d%H%M%S') IS NOT NULL"""
 
 
+def latest_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the clean readings with re-sent ones resolved to their latest version."""
+    out = os.path.join(out_dir or work_dir(spark, "latest"), "readings_latest")
+    kept = latest_versions(rd.clean_readings(Tables(spark, data_dir).raw_readings))
+    return results.write_table(kept, out, cluster_by=["module", "dt"]).select(
+        "module", "dt", "activePower", "received_at", "n_versions", "n_values")
+
+
+LATEST_READINGS_SQL = with_ctes(READINGS_CTE, """
+, v AS (SELECT module, dt, activePower, received_at, row_number() OVER (PARTITION BY module, dt
+          ORDER BY received_at DESC NULLS LAST, activePower DESC NULLS LAST) AS nth FROM valid),
+n AS (SELECT module, dt, count(*) AS n_versions, count(DISTINCT activePower) AS n_values FROM valid GROUP BY 1, 2)
+SELECT v.module, v.dt, activePower, received_at, n_versions, n_values
+FROM v JOIN n ON n.module = v.module AND n.dt = v.dt WHERE nth = 1""")
+
+
+def import_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Load a headed CSV export into the clean and quarantine tables; hourly meter means of the clean one."""
+    out = out_dir or work_dir(spark, "import")
+    raw = rd.read_readings(spark, path, "csv", nan_as_null=False)
+    clean, _ = rd.ingest(raw, os.path.join(out, "readings_clean"), os.path.join(out, "readings_quarantine"))
+    return rollup.hourly_by_series(clean)
+
+
 def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that cannot be placed in a series or in time, as stored, with the reason."""
     return rd.quarantined_readings(Tables(spark, data_dir).raw_readings)

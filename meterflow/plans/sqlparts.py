@@ -20,6 +20,7 @@ r AS (
     CASE WHEN isnan(powerFactorS) THEN NULL ELSE powerFactorS END AS powerFactorS,
     CASE WHEN isnan(powerFactorT) THEN NULL ELSE powerFactorT END AS powerFactorT,
     CASE WHEN isnan(reactivePowerLagging) THEN NULL ELSE reactivePowerLagging END AS reactivePowerLagging,
+    CASE WHEN isnan(accumActiveEnergy) THEN NULL ELSE accumActiveEnergy END AS accumActiveEnergy,
     received_at,
     CASE WHEN regexp_full_match(localtime, '[0-9]{14}')
          THEN try_strptime(localtime, '%Y%m%d%H%M%S') END AS dt

@@ -54,6 +54,11 @@ COMPLETE_COLUMNS = ["activePower", "operation", "voltageR", "voltageS", "voltage
                     "currentR", "currentS", "currentT", "powerFactorR", "powerFactorS",
                     "powerFactorT", "reactivePowerLagging"]
 
+# Names under which the collector's CSV export carries declared columns.
+EXPORT_NAMES = {"module(equipment)": "module"}
+# Quoted texts may hold commas, quotes (doubled) and line breaks.
+CSV_OPTIONS = {"header": "true", "inferSchema": "false", "multiLine": "true", "escape": '"'}
+
 
 def conform_readings(df: DataFrame, nan_as_null: bool = True) -> DataFrame:
     """Bind columns by name, cast the declared ones, keep unknown extras.
@@ -81,14 +86,13 @@ def read_readings(spark: SparkSession, path: str, fmt: str = "parquet",
     """Read readings from Parquet or a headed CSV and conform them.
 
     CSV is read with every column as a string bound by its header name, so the
-    column order of the file does not matter, then cast by name.
+    column order of the file does not matter, then cast by name.  Empty fields are null.
     """
-    reader = spark.read.format(fmt)
+    defaults = CSV_OPTIONS if fmt == "csv" else {}
+    df = spark.read.format(fmt).options(**defaults | (options or {})).load(path)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("inferSchema", "false")
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return conform_readings(reader.load(path), nan_as_null)
+        df = df.select(*[F.nullif(df[f"`{c}`"], F.lit("")).alias(EXPORT_NAMES.get(c, c)) for c in df.columns])
+    return conform_readings(df, nan_as_null)
 
 
 def with_dt(readings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from meterflow.plans import forecasting, io, profile, series, streams
+from meterflow.plans import energy, forecasting, io, profile, series, streams
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -51,6 +51,10 @@ CASES = [
     (profile.late_arrival_profile, profile.LATE_ARRIVAL_PROFILE_SQL),
     (profile.iqr_outliers, profile.IQR_OUTLIERS_SQL),
     (profile.iqr_outlier_counts, profile.IQR_OUTLIER_COUNTS_SQL),
+    (energy.meter_baseline_drift, energy.METER_BASELINE_DRIFT_SQL),
+    (energy.peak_demand, energy.PEAK_DEMAND_SQL),
+    (energy.energy_counter_check, energy.ENERGY_COUNTER_CHECK_SQL),
+    (io.latest_readings, io.LATEST_READINGS_SQL),
     (forecasting.forecast_metrics, forecasting.FORECAST_METRICS_SQL),
     (forecasting.forecast_totals, forecasting.FORECAST_TOTALS_SQL),
     (forecasting.forecast_range, forecasting.FORECAST_RANGE_SQL),
