@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from meterflow.plans import energy, forecasting, io, profile, series, streams
+from meterflow.plans import energy, forecasting, io, profile, review, series, streams
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -54,6 +54,8 @@ CASES = [
     (energy.meter_baseline_drift, energy.METER_BASELINE_DRIFT_SQL),
     (energy.peak_demand, energy.PEAK_DEMAND_SQL),
     (energy.energy_counter_check, energy.ENERGY_COUNTER_CHECK_SQL),
+    (review.anomaly_causes, review.ANOMALY_CAUSES_SQL),
+    (review.anomaly_changes, review.ANOMALY_CHANGES_SQL),
     (io.latest_readings, io.LATEST_READINGS_SQL),
     (forecasting.forecast_metrics, forecasting.FORECAST_METRICS_SQL),
     (forecasting.forecast_totals, forecasting.FORECAST_TOTALS_SQL),
