@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.tasks import map_batches, table
+from meterflow.llm.tasks import keep_first, map_batches, table
 
 #: Bytes of text that one trie holds before subtrees leave it.
 MAX_BYTES = 64 << 20
@@ -143,8 +143,8 @@ def exact_groups(docs: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
     read.  Texts are equal if they are the same after ``one_spaced``; null, like
     nothing, is empty text.  Returns one row per input row: ``doc_id``, ``keep_id``
     (the group's smallest doc_id), ``group_size`` (rows in the group), ``kept`` (whether
-    this row has that id) and ``text_sha256``.  Rows that repeat a doc_id count as
-    copies and share its result.  A null doc_id ranks behind all others.
+    this row has that id), ``text_sha256`` and ``text_hash`` (xxhash64 of the text as it
+    is).  Each row counts, also if it repeats a doc_id.  A null doc_id ranks behind all others.
     """
     last = (1 << 63) - 1
     ident = F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc_id")
@@ -156,11 +156,12 @@ def exact_groups(docs: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
              .repartition("length", "digest").sortWithinPartitions("length", "digest"))
     groups = map_batches(owned, partial(_merge_at_owner, max_bytes=max_bytes),
                          "sha binary, keep_id long, group_size long")
-    hashed = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("sha"))
+    hashed = docs.select(ident, F.unhex(F.sha2(one_spaced(F.col("text")).cast("binary"), 256)).alias("sha"),
+                         F.xxhash64("text").alias("text_hash"))
     return hashed.join(groups, "sha").select(
         F.nullif("doc_id", F.lit(last)).alias("doc_id"), F.nullif("keep_id", F.lit(last)).alias("keep_id"),
         "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("sha")).alias("text_sha256"))
+        F.lower(F.hex("sha")).alias("text_sha256"), "text_hash")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +170,5 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are the first of their group of equal texts."""
-    copies = exact_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["_copy"]), "left_anti")
+    """``docs`` with one row of each group of equal texts.  See ``keep_first``."""
+    return keep_first(docs, exact_groups(docs), "text_sha256")

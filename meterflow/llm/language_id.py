@@ -195,19 +195,20 @@ def label_texts(texts: pa.Array, model: Model) -> np.ndarray:
 
 
 def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    """The language and score of each text, the last column, after the other columns."""
     model = model.value
-    names = np.array(model.languages + [UNKNOWN], object)
+    names = np.array([*model.languages, None, UNKNOWN], object)
     for batch in batches:
         for k in range(0, len(batch), 2000):
             part = batch.slice(k, 2000)
-            texts = part.column(1)
+            texts = part.column(part.num_columns - 1)
             shares = label_texts(texts, model) if model.languages else np.zeros((len(part), 1))
             best = shares.argmax(axis=1)
             letters = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
-            known = letters & bool(model.languages)
-            score = np.where(known, np.clip(shares[np.arange(len(part)), best], 0, 1), 0.0)
-            yield pa.record_batch([part.column(0), pa.array(names[np.where(known, best, len(names) - 1)].tolist(), pa.string()),
-                                   pa.array(score)], names=["doc_id", "lang_pred", "score"])
+            score = np.where(letters, np.clip(shares[np.arange(len(part)), best], 0, 1), 0.0)
+            found = pa.array(names[np.where(letters, best, len(names) - 1)].tolist(), pa.string())
+            yield pa.record_batch([*part.columns[:-1], found, pa.array(score)],
+                                  names=[*part.schema.names[:-1], "lang_pred", "score"])
 
 
 def training_sample(docs: DataFrame, per_language: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS,
@@ -231,14 +232,17 @@ def label_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """The language of each text in ``docs``, learned from the ``text`` and ``lang`` of ``labelled``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are not read.  Returns one row per input
-    row: ``doc_id``, ``lang_pred`` (a learned language; ``und`` if the text is null or has no letter,
-    or if nothing could be learned) and ``score``, the expected share of words in that language.
+    row: ``doc_id``, ``lang_pred`` (a learned language; ``und`` if the text is null or has no letter;
+    null for other texts if nothing could be learned), ``score``, the expected share of words in
+    that language, and ``text_hash`` (xxhash64 of the text), which tells apart documents that share
+    an id.
     """
     sample = training_sample(labelled).orderBy("lang", "nth").toPandas()  # bounded: see training_sample
     model = fit(pa.array(sample["text"], pa.string()), sample["lang"].tolist())
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), partial(_predict, model=shared),
-                       "doc_id long, lang_pred string, score double")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    return (map_batches(texts, partial(_predict, model=shared), "doc_id long, text_hash long, lang_pred string, score double")
+            .select("doc_id", "lang_pred", "score", "text_hash"))
 
 
 def held_out() -> Column:
@@ -256,5 +260,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_unknown(docs: DataFrame) -> DataFrame:
     """``docs`` without those in no language: texts that are null, empty or without a letter."""
     found = label_languages(docs, docs)
-    unknown = found.where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("_unknown")).distinct()
-    return docs.join(unknown, docs["doc_id"].eqNullSafe(unknown["_unknown"]), "left_anti")
+    unknown = (found.where(F.col("lang_pred") == UNKNOWN)
+               .select(F.col("doc_id").alias("_of"), F.col("text_hash").alias("_print")).distinct())
+    same = docs["doc_id"].eqNullSafe(unknown["_of"]) & (F.xxhash64(docs["text"]) == unknown["_print"])
+    return docs.join(unknown, same, "left_anti")

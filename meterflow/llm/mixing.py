@@ -35,6 +35,11 @@ def words_in(text: Column) -> Column:
     return F.greatest(F.lit(1), F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\s]+"))).cast("long")
 
 
+def draw_of(docs: DataFrame, seed: int) -> Column:
+    """A number by which a document is drawn; it tells apart documents that share an id."""
+    return F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
+
+
 def find_exponent(sources: DataFrame, budget_share: float, target_entropy: float = TARGET_ENTROPY,
                   max_repeats: float = MAX_REPEATS) -> float:
     """The exponent for ``sources`` (``share`` of each): see the module's description.
@@ -74,12 +79,12 @@ def mix(docs: DataFrame, budget: int | None = None, target_entropy: float = TARG
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are not read.  Returns one
     row per input row: ``doc_id``, ``source``, ``words``, ``weight`` (the source's share of the
-    mix) and ``copies``, 0 for documents that the budget leaves out.  A null source is a source
-    of its own.  Empty texts count as one word.  Rows that repeat a document are drawn alike.
+    mix), ``copies``, 0 for documents that the budget leaves out, and ``draw`` (see ``draw_of``).
+    A null source is a source of its own.  Empty texts count as one word.
     """
     checkpoint_root(docs.sparkSession)
     sized = docs.select("doc_id", "source", words_in(F.col("text")).alias("words"),
-                        F.xxhash64(F.lit(seed), F.col("doc_id")).alias("_draw")).checkpoint()
+                        draw_of(docs, seed).alias("draw")).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("words").alias("have"))
     everything = totals.agg(F.sum("have")).first()[0] or 1
     sources = totals.withColumn("share", F.col("have") / F.lit(everything)).checkpoint()
@@ -94,7 +99,7 @@ def mix(docs: DataFrame, budget: int | None = None, target_entropy: float = TARG
     # Few sources: Spark broadcasts them if they are small, and splits the hot one if not.
     same = sized["source"].eqNullSafe(weighted["source"])
     dealt = (sized.join(weighted, same).drop(weighted["source"])
-             .withColumn("block", F.pmod(F.xxhash64(F.lit(seed + 1), "_draw"), F.col("blocks"))))
+             .withColumn("block", F.pmod(F.xxhash64(F.lit(seed + 1), "draw"), F.col("blocks"))))
     blocks = dealt.groupBy("source", "block").agg(
         F.sum("words").alias("block_words"), F.first("wanted").alias("wanted"),
         F.first("rounds").alias("rounds"), F.first("have").alias("have"))
@@ -108,11 +113,11 @@ def mix(docs: DataFrame, budget: int | None = None, target_entropy: float = TARG
     # Only the block in which the budget ends needs its documents in order.
     whole = placed.where((F.col("room") <= 0) | (F.col("room") >= F.col("block_words"))).withColumn(
         "extra", (F.col("room") > 0).cast("long"))
-    inside = Window.partitionBy("source", "block").orderBy("_draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("source", "block").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     ends = placed.where((F.col("room") > 0) & (F.col("room") < F.col("block_words"))).withColumn(
         "extra", (F.sum("words").over(inside) <= F.col("room")).cast("long"))
     return whole.unionByName(ends).select(
-        "doc_id", "source", "words", "weight", (F.col("rounds") + F.col("extra")).alias("copies"))
+        "doc_id", "source", "words", "weight", (F.col("rounds") + F.col("extra")).alias("copies"), "draw")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +125,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix(table(spark, data_dir, "documents"))
 
 
-def draw_mix(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as ``mix`` draws them."""
-    drawn = (mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_drawn")).agg(F.max("copies").alias("_copies")))
-    joined = docs.join(drawn, docs["doc_id"].eqNullSafe(drawn["_drawn"]))
+def draw_mix(docs: DataFrame, seed: int = 42) -> DataFrame:
+    """The rows of ``docs`` as often as ``mix`` draws them; rows that repeat a document are drawn alike."""
+    drawn = (mix(docs, seed=seed).where("copies > 0")
+             .groupBy(F.col("source").alias("_source"), F.col("draw").alias("_draw")).agg(F.max("copies").alias("_copies")))
+    joined = docs.join(drawn, docs["source"].eqNullSafe(drawn["_source"]) & (draw_of(docs, seed) == drawn["_draw"]))
     return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
             .select(*[docs[c] for c in docs.columns]))

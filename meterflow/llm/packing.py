@@ -199,7 +199,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = END_ID, window: int = WI
         counts[row["unit"]] = row["n"]
     earlier = Window.partitionBy("unit").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     begins = tallies.select("unit", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin"))
-    inside = Window.partitionBy("unit", "task").orderBy("doc_id", "start")
+    inside = Window.partitionBy("unit", "task").orderBy("doc_id", "start", "length", "ids_crc32")
     ranked = (pieces.withColumn("nth", F.row_number().over(inside) - 1).join(begins, ["unit", "task"])
               .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "running", "unit",
                       (F.col("begin") + F.col("nth")).alias("rank")))

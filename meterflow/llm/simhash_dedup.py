@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.components import components
-from meterflow.llm.tasks import map_batches, table
+from meterflow.llm.tasks import keep_first, map_batches, table
 from meterflow.session import checkpoint_root
 
 WORDS = 4
@@ -59,8 +59,8 @@ def fingerprint(text: bytes, words: int = WORDS) -> int:
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        prints = np.array([fingerprint(t, words) for t in batch.column(1).to_pylist()], np.uint64)
-        yield pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))], names=["doc_id", "print"])
+        prints = np.array([fingerprint(t, words) for t in batch.column(2).to_pylist()], np.uint64)
+        yield pa.record_batch([*batch.columns[:2], pa.array(prints.view(np.int64))], names=["doc_id", "text_hash", "print"])
 
 
 class _Links:
@@ -122,26 +122,25 @@ def linked_groups(prints: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 
 def _link_shards(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) between documents; rows arrive ordered by shard."""
-    def links(shard: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        prints, nodes = shard
+    """Links (a, b) between fingerprints; rows arrive ordered by shard."""
+    def links(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         group = linked_groups(prints.view(np.uint64), bits)
         own = group != np.arange(len(group))
-        return nodes[own], nodes[group[own]]
+        return prints[own], prints[group[own]]
 
     held = None
     for batch in batches:
         columns = [c.to_numpy() for c in batch.columns]
         if held is not None:
             columns = [np.concatenate(x) for x in zip(held, columns)]
-        part, key, prints, nodes = columns
+        part, key, prints = columns
         cuts = np.flatnonzero((part[1:] != part[:-1]) | (key[1:] != key[:-1])) + 1
-        found = [links([prints[a:b], nodes[a:b]]) for a, b in zip(np.append(0, cuts), cuts) if b - a > 1]
+        found = [links(prints[a:b]) for a, b in zip(np.append(0, cuts), cuts) if b - a > 1]
         held = [c[cuts[-1] if len(cuts) else 0:] for c in columns]
         if found:
             yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found)], names=["a", "b"])
     if held is not None and len(held[0]) > 1:
-        yield pa.record_batch([pa.array(x) for x in links(held[2:])], names=["a", "b"])
+        yield pa.record_batch([pa.array(x) for x in links(held[2])], names=["a", "b"])
 
 
 def _agreeing_masks(count: int, bits: int, shard_size: int) -> list[int]:
@@ -163,25 +162,28 @@ def near_groups(docs: DataFrame, words: int = WORDS, bits: int = BITS,
     Returns one row per input row: ``doc_id``, ``fingerprint`` (16 hex digits) and
     ``component_id``, the smallest doc_id reachable over links between fingerprints that
     differ in at most ``bits`` bits.  Texts that are null or have no word share fingerprint 0,
-    which is linked like any other.  A null doc_id ranks behind all others.
+    which is linked like any other.  A null doc_id ranks behind all others.  Rows that share
+    a doc_id are linked by their own texts alone.  ``text_hash`` (xxhash64 of the text) and
+    ``group`` (a number of the linked group) follow.
     """
     checkpoint_root(docs.sparkSession)
     last = (1 << 63) - 1
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc_id"),
-                        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    printed = map_batches(texts, partial(_fingerprints, words=words), "doc_id long, print long").checkpoint()
-    nodes = printed.groupBy("print").agg(F.min("doc_id").alias("node")).checkpoint()
+                        F.xxhash64("text").alias("text_hash"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+    printed = map_batches(texts, partial(_fingerprints, words=words), "doc_id long, text_hash long, print long").checkpoint()
+    nodes = printed.groupBy("print").agg(F.min("doc_id").alias("first")).checkpoint()
     masks = _agreeing_masks(nodes.count(), bits, shard_size)
     shards = (nodes.select(F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in masks]))
-                           .alias("part", "key"), "print", "node")
+                           .alias("part", "key"), "print")
               .repartition("part", "key").sortWithinPartitions("part", "key"))
-    groups = components(map_batches(shards, partial(_link_shards, bits=bits), "a long, b long"))
-    labelled = nodes.join(groups, "node", "left").select(
-        "print", F.coalesce("component", "node").alias("component_id"))
-    return printed.join(labelled, "print").select(
+    linked = components(map_batches(shards, partial(_link_shards, bits=bits), "a long, b long"))
+    labelled = nodes.join(linked, nodes["print"] == linked["node"], "left").select(
+        "print", "first", F.coalesce("component", "print").alias("group"))
+    least = labelled.groupBy("group").agg(F.min("first").alias("component_id"))
+    return printed.join(labelled.join(least, "group"), "print").select(
         F.nullif("doc_id", F.lit(last)).alias("doc_id"),
         F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
-        F.nullif("component_id", F.lit(last)).alias("component_id"))
+        F.nullif("component_id", F.lit(last)).alias("component_id"), "text_hash", "group")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +192,6 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the document of smallest doc_id of each near-duplicate group."""
-    extra = (near_groups(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .select(F.col("doc_id").alias("_copy")).distinct())
-    return docs.join(extra, docs["doc_id"].eqNullSafe(extra["_copy"]), "left_anti")
+    """``docs`` with one row of each group of near duplicates.  See ``keep_first``."""
+    groups = near_groups(docs).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return keep_first(docs, groups, "group")

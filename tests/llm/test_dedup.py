@@ -35,11 +35,28 @@ def test_exact_groups(spark):
         assert all(r["kept"] == (r["doc_id"] == r["keep_id"]) for r in got)
 
 
-def test_drop_copies_keeps_columns(spark):
-    docs = spark.createDataFrame(rows()[:-2], SCHEMA)
-    kept = exact_dedup.drop_copies(docs)
-    assert kept.columns == docs.columns
-    assert kept.count() == len({normal(t) for t in ODD})
+def test_drop_copies_keeps_one_of_each_text(spark):
+    # Ids repeat or are missing, with equal and with other texts.
+    more = [(0, "new", "clash", 3), (0, "new", "clash", 3), (1, "a  b", None, None), (None, "b", None, 5), (None, "b", None, 6), (None, "c", None, 7)]
+    for some in (rows()[:-2], rows() + more):
+        docs = spark.createDataFrame(some, SCHEMA)
+        kept = exact_dedup.drop_copies(docs)
+        assert kept.columns == docs.columns
+        got = kept.collect()
+        assert sorted(normal(r["text"]) for r in got) == sorted({normal(r[1]) for r in some})
+        assert all(tuple(r) in some for r in got)
+
+
+def test_drop_near_copies_decides_rows_that_share_an_id(spark):
+    words = [" ".join(random.Random(k).choices("abcdefghijklmnop", k=200)) for k in range(4)]
+    near = words[0] + " end"
+    some = [(3, words[0]), (None, near), (None, words[1]), (3, words[2]), (5, near), (5, words[3]), (5, words[3]), (3, near)]
+    docs = spark.createDataFrame(some, "doc_id long, text string")
+    groups = {(r["doc_id"], r["text_hash"]): r["component_id"] for r in simhash_dedup.near_groups(docs).collect()}
+    assert len(groups) == 7 and sorted(str(c) for c in groups.values()) == ["3", "3", "3", "3", "3", "5", "None"]
+    got = [tuple(r) for r in simhash_dedup.drop_near_copies(docs).collect()]
+    assert len(got) == 4 and {t for _, t in got} - {near, words[0]} == set(words[1:])
+    assert all(i == 3 for i, t in got if t in (near, words[0]))
 
 
 def test_trie_against_a_dictionary():

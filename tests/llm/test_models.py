@@ -42,7 +42,10 @@ def test_languages(spark):
     assert [got[i]["lang_pred"] for i in range(100, 106)] == ["und", "und", "und", "aa", "bb", "und"]
     assert 0.6 < got[104]["score"] < 0.9  # the passage in the other language is seen
     assert {r["doc_id"] for r in language_id.drop_unknown(docs).collect()} == set(range(60)) | {103, 104}
-    assert {r["lang_pred"] for r in language_id.label_languages(docs, docs.where("false")).collect()} == {"und"}
+    untaught = {r["doc_id"]: r["lang_pred"] for r in language_id.label_languages(docs, docs.where("false")).collect()}
+    assert all(untaught[i] == ("und" if i in (100, 101, 102, 105) else None) for i in untaught)
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string")).withColumn("doc_id", F.lit(None).cast("long"))
+    assert language_id.drop_unknown(unlabelled).count() == 62
     assert language_id.label_languages(docs.where("false"), docs).count() == 0
 
 
@@ -63,6 +66,15 @@ def test_mix_meets_its_weights(spark):
     assert mixing.mix(docs.where("false")).count() == 0
 
 
+def test_documents_that_share_an_id_are_drawn_one_by_one(spark):
+    rows = [(None if i % 2 else 7, "big" if i % 10 else "small", f"text {i}") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    copies = mixing.mix(docs).groupBy("source", "draw").sum("copies").toPandas()
+    drawn = mixing.draw_mix(docs).groupBy("text").count().toPandas()
+    assert len(copies) == 1000
+    assert sorted(drawn["count"]) == sorted(c for c in copies["sum(copies)"] if c)
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 8))
