@@ -127,15 +127,36 @@ def _file(batches: Iterator[pa.RecordBatch], tree, size: int) -> Iterator[pa.Rec
         yield pa.record_batch([*batch.columns, pa.array(leaf)], names=["vec_id", "embedding", "leaf"])
 
 
-def _route(batches: Iterator[pa.RecordBatch], tree, sample, size: int, visits: int, keep: int) -> Iterator[pa.RecordBatch]:
-    """Leaves to visit, and the least score that can matter: the sample alone has ``keep`` as good."""
+def leaves_for(query: np.ndarray, tree: Tree, filled: np.ndarray, visits: int, keep: int) -> list[int]:
+    """The first ``visits`` leaves, and more until they hold ``keep`` vectors; ``filled`` has the vectors per leaf."""
+    out, held = [], 0
+    for leaf in tree.visit(query):
+        if len(out) >= visits and held >= keep:
+            break
+        out.append(leaf)
+        held += filled[leaf]
+    return out
+
+
+def _route(batches: Iterator[pa.RecordBatch], tree, sample, filled: np.ndarray, size: int, visits: int,
+           keep: int) -> Iterator[pa.RecordBatch]:
+    """Leaves to visit, and the least score that can matter: the sample has ``keep`` as good in these leaves.
+
+    Sample vectors in other leaves set no limit, since the search does not return them.
+    """
+    vectors, filed = sample.value
     for batch in batches:
+        queries = matrix(batch.column(1), size)
+        found = [leaves_for(q, tree.value, filled, visits, keep) for q in queries]
         least = np.full(len(batch), -np.inf)
-        for k in range(0, len(batch) if len(sample.value) >= keep else 0, 200):
-            scores = matrix(batch.column(1).slice(k, 200), size) @ sample.value.T
+        for k in range(0, len(batch) if len(vectors) >= keep else 0, 200):
+            scores = queries[k:k + 200] @ vectors.T
+            visited = np.zeros((len(scores), len(filled)), bool)
+            for row, leaves in zip(visited, found[k:k + 200]):
+                row[leaves] = True
+            scores[~visited[:, filed]] = -np.inf
             edge = np.partition(scores, -keep, axis=1)[:, -keep]
             least[k:k + 200] = edge - 1e-9 * (1 + np.abs(edge))
-        found = [[leaf for _, leaf in zip(range(visits), tree.value.visit(q))] for q in matrix(batch.column(1), size)]
         yield pa.record_batch([*batch.columns, pa.array(found, pa.list_(pa.int64())), pa.array(least)],
                               names=["query", "embedding", "leaves", "least"])
 
@@ -187,10 +208,10 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS,
     same = Window.partitionBy("embedding").orderBy("vec_id")
     searched = (rows.withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= keep)
                 .select("vec_id", "embedding"))
-    drawn = searched.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()  # bounded by SAMPLE
+    draw = lambda df: df.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()  # bounded by SAMPLE
+    drawn = draw(searched)
     share = len(drawn) / max(1, searched.count())
-    sample = matrix(drawn["embedding"], size)
-    tree = grow(sample, max(_LEAF, int(LEAF_VECTORS * share)))
+    tree = grow(matrix(drawn["embedding"], size), max(_LEAF, int(LEAF_VECTORS * share)))
     shared = spark.sparkContext.broadcast(tree)
     filed = map_batches(searched, partial(_file, tree=shared, size=size),
                         "vec_id long, embedding array<double>, leaf long").checkpoint()
@@ -207,8 +228,12 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS,
         needed = np.sort([order[q][leaf] for q, leaf in zip(true["q"], true["leaf"])])
         visits = int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))) - 1)])
 
-    routed = map_batches(asked, partial(_route, tree=shared, sample=spark.sparkContext.broadcast(sample),
-                                        size=size, visits=visits, keep=keep),
+    filled = np.zeros(tree.leaves, np.int64)
+    for row in filed.groupBy("leaf").count().collect():  # one row per leaf
+        filled[row["leaf"]] = row["count"]
+    drawn = draw(filed)
+    sample = spark.sparkContext.broadcast((matrix(drawn["embedding"], size), drawn["leaf"].to_numpy()))
+    routed = map_batches(asked, partial(_route, tree=shared, sample=sample, filled=filled, size=size, visits=visits, keep=keep),
                          "query long, embedding array<double>, leaves array<long>, least double").checkpoint()
     routed = routed.select("query", "embedding", "least", F.explode("leaves").alias("leaf"))
     blocks = (filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("v_blocks"))

@@ -97,6 +97,18 @@ def test_neighbours_against_brute_force(spark):
     assert len(few) == 2 and neighbours.nearest(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_every_query_gets_all_its_neighbours_from_some_leaves(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_VECTORS", 100)
+    vectors = np.random.default_rng(4).normal(size=(3000, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, F.col("vec_id") % 20 == 0, recall=0.6).toPandas()
+    assert got.groupby("query_id").size().tolist() == [20] * 150
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    edge = np.sort(scores, axis=1)[:, -20]
+    assert 0.4 < (got.score >= edge[got.query_id // 20] - 1e-9).mean() < 0.9  # only some leaves were searched
+
+
 def test_grades_follow_the_ratings(spark):
     def text(i):
         good = speech("aa", 60, i)
