@@ -16,7 +16,7 @@ import html
 import re
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -97,20 +97,20 @@ def page_blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
     return out
 
 
+@lru_cache(1 << 16)
 def _slot(word: str, kind: int) -> int:
     return zlib.crc32(word.encode("utf-8", "replace"), kind) % _SLOTS
 
 
 def describe(blocks: list[tuple[tuple[str, ...], str, float]], cache: dict) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashed path and words of each block, and its plain numbers."""
+    """Hashed path and words of each block, repeated words once, and its plain numbers."""
     slots, plain = [], np.empty((len(blocks), 3), np.float32)
     for k, (path, text, links) in enumerate(blocks):
         if path not in cache:
             if len(cache) > 50_000:
                 cache.clear()
             cache[path] = [_slot(w, 1) for w in path]
-        words = text.lower().split(" ", 12)[:12] + text.lower().rsplit(" ", 4)[-4:]
-        slots.append(np.array(cache[path] + [_SLOTS + _slot(w, 2) for w in words]))
+        slots.append(np.array(cache[path] + sorted({_SLOTS + _slot(w, 2) for w in set(text.lower().split(" "))})))
         plain[k] = np.log1p(len(text)) / 5, links, 1
     return slots, plain
 
@@ -138,7 +138,11 @@ class Labeller:
         weight = (1 / np.maximum(1, np.bincount(group, minlength=2 * len(slots))))[group].astype(np.float32)
         starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
         means = np.zeros((2 * len(slots), _WIDTH), np.float32)
-        means[group[starts]] = np.add.reduceat(self.words[flat] * weight[:, None], starts, axis=0)
+        ends = np.append(starts[1:], len(flat))
+        for k in range(0, len(starts), 4096):  # bounds the memory that the words' vectors take
+            some = starts[k:k + 4096]
+            own = slice(some[0], ends[k:k + 4096][-1])
+            means[group[some]] = np.add.reduceat(self.words[flat[own]] * weight[own, None], some - some[0], axis=0)
         return np.hstack([means.reshape(len(slots), -1), plain]), flat, group, weight
 
     def _pass(self, x: np.ndarray, inside: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, list]:

@@ -139,6 +139,13 @@ def test_article_text(spark):
     assert html_text.extract_text(table.where("false")).count() == 0
 
 
+def test_all_words_of_a_block_count():
+    ends = [" ".join(["same"] * 20)] * 2
+    blocks = [(("p",), word.join(ends), 0.0) for word in (" lorem ", " ipsum ")]
+    one, other = html_text.describe(blocks, {})[0]
+    assert one.tolist() != other.tolist() and len(one) == len(other) == 3  # the path and two words
+
+
 def test_network_slopes():
     """The labeller's learning step lowers its error."""
     blocks = html_text.page_blocks(page(1))
