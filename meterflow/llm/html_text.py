@@ -34,8 +34,10 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 # Elements inside a line of text; all others begin a new block.
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                     "strong sub sup time tt u var".split())
-_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-                  re.S | re.I)
+_INSIDE_TAG = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+# Of the hidden elements only svg may close itself; a longer name, such as title-bar, is another element.
+_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){_INSIDE_TAG}+(?<=/)>|<({_HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+                  rf"|<(/?)([a-z][a-z0-9:-]*)({_INSIDE_TAG})>|<[!?][^>]*>", re.S | re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORDS = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")

@@ -139,6 +139,14 @@ def test_article_text(spark):
     assert html_text.extract_text(table.where("false")).count() == 0
 
 
+def test_only_hidden_elements_are_hidden():
+    text = lambda page: [b[1] for b in html_text.page_blocks(page)]
+    assert text("<p>one <svg class='a>b'/>two</p><p>three</p>") == ["one two", "three"]
+    assert text("<p>one <svg/>two <svg a='/'><path d=''/>no</svg>three</p>") == ["one two three"]
+    assert text("<title-bar>one</title-bar><select-box>two</select-box><p>three</p>") == ["one", "two", "three"]
+    assert text("<title>no</title><script src='x'/>no</script><p>one</p>") == ["one"]
+
+
 def test_all_words_of_a_block_count():
     ends = [" ".join(["same"] * 20)] * 2
     blocks = [(("p",), word.join(ends), 0.0) for word in (" lorem ", " ipsum ")]
