@@ -1,13 +1,15 @@
 """Temperature mixing: flatten the shares of sources and draw documents accordingly.
 
-A source's weight is its share of words raised to an exponent between 0 (all sources
+A source's weight is its share of tokens raised to an exponent between 0 (all sources
 alike) and 1 (as they are), normalised.  The exponent is the largest one whose weights
 reach a target entropy, lowered no further than a limit on repetition allows.
 
 Weights become documents by blocks: a source's documents are dealt by hash into blocks of
 bounded size and the blocks are put in a random order.  A source that may give two and a
-half times its words gives every document twice, then its first blocks up to the budget;
+half times its tokens gives every document twice, then its first blocks up to the budget;
 in the last block documents are taken one by one.  All steps are DataFrame expressions.
+
+Tokens are estimated from letters, so that scripts without blanks between words count in full.
 """
 
 from __future__ import annotations
@@ -24,15 +26,22 @@ from meterflow.session import checkpoint_root
 TARGET_ENTROPY = 0.9
 #: Times that a source may be repeated.
 MAX_REPEATS = 4.0
-#: Words in a block, about; a source has at most ``_MAX_BLOCKS``.
+#: Tokens in a block, about; a source has at most ``_MAX_BLOCKS``.
 BLOCK_WORDS = 1_000_000
 _MAX_BLOCKS = 65_536
 _SECTIONS = 16
 
 
-def words_in(text: Column) -> Column:
-    """Number of words of a text, 1 at least, so that empty documents have a size too."""
-    return F.greatest(F.lit(1), F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\s]+"))).cast("long")
+# Up to three Latin letters of a word, or any other visible character, make about one token;
+# a Chinese, Japanese or Korean character makes about two.
+_PIECE = r"\p{IsLatin}{1,3}|\S"
+_EAST_ASIAN = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}]"
+
+
+def tokens_in(text: Column) -> Column:
+    """Estimated tokens of a text, 1 at least, so that empty documents have a size too."""
+    text = F.coalesce(text, F.lit(""))
+    return F.greatest(F.lit(1), F.regexp_count(text, F.lit(_PIECE)) + F.regexp_count(text, F.lit(_EAST_ASIAN))).cast("long")
 
 
 def draw_of(docs: DataFrame, seed: int) -> Column:
@@ -75,15 +84,16 @@ def find_exponent(sources: DataFrame, budget_share: float, target_entropy: float
 
 def mix(docs: DataFrame, budget: int | None = None, target_entropy: float = TARGET_ENTROPY,
         max_repeats: float = MAX_REPEATS, seed: int = 42, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """How often each document enters a mix of ``budget`` words (default: as many as there are).
+    """How often each document enters a mix of ``budget`` tokens (default: as many as there are).
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are not read.  Returns one
-    row per input row: ``doc_id``, ``source``, ``words``, ``weight`` (the source's share of the
-    mix), ``copies``, 0 for documents that the budget leaves out, and ``draw`` (see ``draw_of``).
-    A null source is a source of its own.  Empty texts count as one word.
+    row per input row: ``doc_id``, ``source``, ``words`` (its size, see ``tokens_in``), ``weight`` (the
+    source's share of the mix), ``copies``, 0 for documents that the budget leaves out, and
+    ``draw`` (see ``draw_of``).
+    A null source is a source of its own.  Empty texts count as one token.
     """
     checkpoint_root(docs.sparkSession)
-    sized = docs.select("doc_id", "source", words_in(F.col("text")).alias("words"),
+    sized = docs.select("doc_id", "source", tokens_in(F.col("text")).alias("words"),
                         draw_of(docs, seed).alias("draw")).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("words").alias("have"))
     everything = totals.agg(F.sum("have")).first()[0] or 1

@@ -66,6 +66,13 @@ def test_mix_meets_its_weights(spark):
     assert mixing.mix(docs.where("false")).count() == 0
 
 
+def test_texts_without_blanks_count_in_full(spark):
+    texts = ["日本語のテキスト" * 50, "ภาษาไทย" * 50, "one two three " * 50, "", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = [r[0] for r in docs.orderBy("doc_id").select(mixing.tokens_in(F.col("text"))).collect()]
+    assert got == [800, 350, 200, 1, 1]
+
+
 def test_documents_that_share_an_id_are_drawn_one_by_one(spark):
     rows = [(None if i % 2 else 7, "big" if i % 10 else "small", f"text {i}") for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
