@@ -23,10 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.tasks import map_batches, table
+from meterflow.llm.tasks import map_batches, spread, table
 
 SAMPLE_PAGES = 300
-SAMPLE_CHARS = 20_000
+#: Of a longer page, blocks and letters to learn from; both are spread over all of it.
+SAMPLE_BLOCKS = 400
+SAMPLE_CHARS = 50_000
 
 # Elements whose content is never shown as text, and elements that hold no content.
 _HIDDEN = "script|style|noscript|template|title|textarea|select|svg|iframe|object"
@@ -240,10 +242,26 @@ def _dressed(blocks: list, other: list, rng: np.random.Generator) -> tuple[list,
     return out, gold
 
 
-def fit(pages: list[str], rounds: int = 6, at_once: int = 25, seed: int = 11) -> Labeller:
-    """Train a labeller on pages with telling markup, as they are and in other layouts."""
+def shorten(blocks: list) -> list:
+    """The blocks of a page, or of a long page a bounded part spread over the whole page."""
+    blocks = [b for run in spread(blocks, SAMPLE_BLOCKS, 20) for b in run]
+    most = SAMPLE_CHARS
+    while sum(min(len(text), most) for _, text, _ in blocks) > SAMPLE_CHARS:
+        most //= 2  # the longest blocks give way first
+    return [(path, " ".join(spread(text, most, max(1, most // 4))), links) for path, text, links in blocks]
+
+
+def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("path", pa.list_(pa.string())), ("text", pa.string()), ("links", pa.float64())]))
+    for batch in batches:
+        blocks = [shorten(page_blocks(p)) for p in batch.column(1).to_pylist()]
+        yield pa.record_batch([batch.column(0), pa.array(blocks, kind)], names=["page_id", "blocks"])
+
+
+def fit(found: list[list], rounds: int = 6, at_once: int = 25, seed: int = 11) -> Labeller:
+    """Train a labeller on the blocks of pages with telling markup, as they are and in other layouts."""
     rng, model, steps, cache = np.random.default_rng(seed), Labeller(), {}, {}
-    found = [b for b in map(page_blocks, pages) if b]
+    found = [b for b in found if b]
     for _ in range(rounds if found else 0):
         shown = []
         for k in rng.permutation(len(found)):
@@ -280,10 +298,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     page is null, empty or has no article text) and ``n_chars``.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
-    chosen = (rows.where(F.length("html") <= SAMPLE_CHARS).select("page_id")
+    chosen = (rows.where(F.col("html").isNotNull()).select("page_id")
               .orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES))
-    sample = rows.join(F.broadcast(chosen), "page_id", "left_semi").orderBy("page_id").select("html").toPandas()  # bounded
-    model = rows.sparkSession.sparkContext.broadcast(fit(sample["html"].tolist()))
+    sample = map_batches(rows.join(F.broadcast(chosen), "page_id", "left_semi").select("page_id", "html"), _shorten,
+                         "page_id long, blocks array<struct<path:array<string>,text:string,links:double>>").collect()  # bounded
+    found = [[(tuple(b["path"]), b["text"], b["links"]) for b in row["blocks"]] for row in sorted(sample)]
+    model = rows.sparkSession.sparkContext.broadcast(fit(found))
     return (map_batches(rows, partial(_extract, model=model), "page_id long, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))
 

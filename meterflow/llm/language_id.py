@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from meterflow.llm.tasks import map_batches, table
 
 UNKNOWN = "und"
-#: Bounds of the training sample: languages (most frequent first), documents of each, and letters of one.
+#: Bounds of the training sample: languages (most frequent first), documents of each, and letters of one,
+#: which are spread over a longer text.
 MAX_LANGUAGES = 64
 SAMPLE_DOCS = 400
 SAMPLE_CHARS = 20_000
@@ -211,10 +212,18 @@ def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatc
                                   names=[*part.schema.names[:-1], "lang_pred", "score"])
 
 
+def part_of(text: Column, chars: int) -> Column:
+    """A text, or ten parts of a longer one, spread evenly from its start to its end, of ``chars`` letters in all."""
+    size = chars // 10
+    begin = lambda k: (F.floor((F.length(text) - size) * k / 9) + 1).cast("int")
+    return F.when(F.length(text) <= chars, text).otherwise(
+        F.concat_ws(" ", *[text.substr(begin(F.lit(k)), F.lit(size)) for k in range(10)]))
+
+
 def training_sample(docs: DataFrame, per_language: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS,
                     languages: int = MAX_LANGUAGES) -> DataFrame:
     """At most ``per_language`` labelled texts of each of the most frequent languages, chosen by hash."""
-    labelled = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= chars))
+    labelled = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
                 .select("lang", "doc_id", "text", F.xxhash64("text").alias("print")))
     common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).select("lang")
     order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("print")]
@@ -225,7 +234,7 @@ def training_sample(docs: DataFrame, per_language: int = SAMPLE_DOCS, chars: int
               .select(F.col("lang").alias("of"), F.col("doc_id").alias("id"), F.col("print").alias("own"), "nth"))
     same = (F.col("lang") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("print") == F.col("own"))
     return (labelled.join(F.broadcast(chosen), same).groupBy("lang", "nth")  # bounded: languages * per_language
-            .agg(F.min("text").alias("text")))
+            .agg(F.min(part_of(F.col("text"), chars)).alias("text")))
 
 
 def label_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:

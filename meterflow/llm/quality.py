@@ -21,22 +21,26 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.tasks import map_batches, table
+from meterflow.llm.tasks import map_batches, spread, table
 
 GRADES = 3
-#: Labelled documents of each grade to learn from, and the letters of one at most.
+#: Labelled documents of each grade to learn from, and the words of one at most, spread over all of it.
 SAMPLE_DOCS = 1500
-SAMPLE_CHARS = 20_000
+SAMPLE_WORDS = 4000
 _LEAST_DOCS = 5
 _CLEARLY = 4.5  # standard errors
 
 
-def features(text: str | None) -> np.ndarray:
-    """Hashes of a text's features: its distinct words, and how often it has which habits."""
+def features(text: str | None, most: int | None = None) -> np.ndarray:
+    """Hashes of a text's features: its distinct words, and how often it has which habits.
+
+    With ``most``, only so many words are looked at for the distinct ones; habits follow from all.
+    """
     words = (text or "").split()
     found = set(words)
     total = max(1, len(words))
-    names = {w.strip(".,;:!?*$%&#|\"'()[]").lower() for w in found}
+    names = {w.strip(".,;:!?*$%&#|\"'()[]").lower()
+             for w in (found if most is None else {w for run in spread(words, most, 20) for w in run})}
     capitals = sum(w.isupper() and len(w) > 1 for w in words)
     marked = sum(not w[-1].isalnum() and w[-1] not in ".,;:?" for w in words)
     habits = {"capitals": capitals / total, "marked": marked / total, "distinct": len(found) / total}
@@ -120,6 +124,13 @@ def _grade(batches: Iterator[pa.RecordBatch], grader) -> Iterator[pa.RecordBatch
                                   names=["doc_id", "expected_grade", "p_acceptable", "p_good"])
 
 
+def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The features of each text, the last column, after the other columns."""
+    for batch in batches:
+        found = [features(t, SAMPLE_WORDS).view(np.int64) for t in batch.column(3).to_pylist()]
+        yield pa.record_batch([*batch.columns[:3], pa.array(found, pa.list_(pa.int64()))], names=["grade", "nth", "doc_id", "found"])
+
+
 def grade_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Expected grade of each document, learned from the rated ones.
 
@@ -134,10 +145,12 @@ def grade_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # In two halves by hash, each short enough for Spark to cut the ranking down before the shuffle.
     chosen = Window.partitionBy("grade", F.pmod(F.xxhash64("doc_id"), F.lit(2))).orderBy(F.xxhash64("doc_id"), "doc_id")
     texts = docs.select("doc_id", "text")
-    short = texts.where(F.length("text") <= SAMPLE_CHARS).select("doc_id")
-    sample = (rated.join(short, "doc_id").withColumn("nth", F.row_number().over(chosen)).where(F.col("nth") <= SAMPLE_DOCS // 2))
-    learned = texts.join(F.broadcast(sample), "doc_id").orderBy("grade", "nth", "doc_id").toPandas()  # bounded by SAMPLE_DOCS
-    grader = fit([features(t) for t in learned["text"]], learned["grade"].to_numpy(np.int64))
+    known = texts.where(F.col("text").isNotNull()).select("doc_id")
+    sample = (rated.join(known, "doc_id").withColumn("nth", F.row_number().over(chosen)).where(F.col("nth") <= SAMPLE_DOCS // 2))
+    rows = texts.join(F.broadcast(sample), "doc_id").select("grade", "nth", F.col("doc_id").cast("long").alias("doc_id"), "text")
+    learned = (map_batches(rows, _learn, "grade int, nth int, doc_id long, found array<long>").toArrow()  # bounded by SAMPLE_DOCS
+               .sort_by([("grade", "ascending"), ("nth", "ascending"), ("doc_id", "ascending")]))
+    grader = fit([f.values.to_numpy().view(np.uint64) for f in learned["found"]], learned["grade"].to_numpy().astype(np.int64))
     shared = docs.sparkSession.sparkContext.broadcast(grader)
     return (map_batches(texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), partial(_grade, grader=shared),
                         "doc_id long, expected_grade double, p_acceptable double, p_good double")

@@ -22,6 +22,14 @@ def map_batches(df: DataFrame, step: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(step, schema)
 
 
+def spread(items: list | str, most: int, run: int) -> list:
+    """``items`` as one run, or of more than ``most`` items that many, in runs spread evenly from start to end."""
+    if len(items) <= most:
+        return [items]
+    count = max(2, most // run)
+    return [items[at:at + run] for at in ((len(items) - run) * k // (count - 1) for k in range(count))]
+
+
 def keep_first(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
     """``docs`` with one row of each group: that of the smallest doc_id.
 

@@ -161,6 +161,17 @@ def test_all_words_of_a_block_count():
     assert one.tolist() != other.tolist() and len(one) == len(other) == 3  # the path and two words
 
 
+def test_long_texts_are_learned_from(spark):
+    pages = [(i, "u", page(i) + "<!--" + "x" * 20_000 + "-->") for i in range(120)]
+    got = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).toPandas()
+    assert all(t.startswith(f"Head {i} ") and "xyxy" not in t and "zwzw" not in t for i, t in zip(got.page_id, got.text))
+    texts = [(i, speech(("aa", "bb")[i % 2], 5000, i), ("aa", "bb")[i % 2]) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert {(r["doc_id"] % 2, r["lang_pred"]) for r in language_id.label_languages(docs, docs).collect()} == {(0, "aa"), (1, "bb")}
+    labels = docs.selectExpr("doc_id", "1 AS quality", "int(doc_id % 2) AS toxic")
+    assert all(r["selected"] == (r["doc_id"] % 2 == 0) for r in quality.grade_documents(docs, labels).collect())
+
+
 def test_network_slopes():
     """The labeller's learning step lowers its error."""
     blocks = html_text.page_blocks(page(1))
