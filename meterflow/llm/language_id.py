@@ -25,14 +25,18 @@ from pyspark.sql import functions as F
 from meterflow.llm.tasks import map_batches, table
 
 UNKNOWN = "und"
-#: Bounds of the training sample: languages (most frequent first), documents of each, and letters of one,
-#: which are spread over a longer text.
-MAX_LANGUAGES = 64
+#: Bounds of the training sample: documents of each language, and letters of one, which are
+#: spread over a longer text.
 SAMPLE_DOCS = 400
+LEAST_DOCS = 20
+#: With more languages than this, each has fewer documents and the features share fewer weights.
+MANY_LANGUAGES = 64
 SAMPLE_CHARS = 20_000
 CHAIN = 64  # words in a chain
 _PAIRS, _GROUPS = 1 << 16, 1 << 18  # weights of two-letter groups; of three-letter groups and of words
 
+_FEATURES = _PAIRS + 2 * _GROUPS
+
 # Letters in lower case; anything else in ASCII separates words.
 _LETTER = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
 _PLACE = np.cumprod(np.full(1 << 12, 0x01000193, np.uint32), dtype=np.uint32)
@@ -118,7 +122,7 @@ def changes(forward: np.ndarray, onward: np.ndarray, change: np.ndarray) -> np.n
     moves = np.zeros(change.shape)
     step = np.exp(change - change.max())
     for before, after in zip(forward, onward[1:]):
-        weight = 1 / np.einsum("ci,ij,cj->c", before, step, after)
+        weight = 1 / ((before @ step) * after).sum(axis=1)
         moves += step * ((before * weight[:, None]).T @ after)
     return moves
 
@@ -128,10 +132,13 @@ def fit(texts: pa.Array, labels: list[str], rounds: int = 4, chains_at_once: int
     languages = sorted(set(labels))
     words = find_words(texts)
     count, total = len(languages), len(words.word_starts)
-    weights = np.zeros((_PAIRS + 2 * _GROUPS, count), np.float32)
+    few = min(1.0, MANY_LANGUAGES / max(1, count))  # bounds memory
+    weights = np.zeros((int(_FEATURES * few), count), np.float32)
+    chains_at_once = max(1, int(chains_at_once * few))
     change = np.eye(count)
     if count < 2 or not total:
         return Model(languages, weights, change)
+    words.features %= len(weights)
     gold = np.repeat([languages.index(x) for x in labels], words.text_words)
     ends = np.append(words.word_starts[1:], len(words.features))
     squares = np.full_like(weights, 1e-2)
@@ -174,24 +181,25 @@ def label_texts(texts: pa.Array, model: Model) -> np.ndarray:
     total = len(words.word_starts)
     if not total:
         return shares
-    scores = np.empty((total, count), np.float32)
+    words.features %= len(model.weights)
     ends = np.append(words.word_starts[1:], len(words.features))
-    for k in range(0, total, 1 << 17):  # bounds the memory that the features' weights take
-        a, b = words.word_starts[k], ends[min(k + (1 << 17), total) - 1]
-        starts = words.word_starts[k:k + (1 << 17)]
-        sizes = np.diff(np.append(starts, b))
-        scores[k:k + (1 << 17)] = np.add.reduceat(model.weights[words.features[a:b]], starts - a, axis=0) / np.sqrt(sizes)[:, None]
     # Chains of a text's words; the last one of a text may be shorter.
     per_text = -(-words.text_words // CHAIN)
     text_of = np.repeat(np.arange(len(texts)), per_text)
     nth = np.arange(len(text_of)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
     begin = (np.cumsum(words.text_words) - words.text_words)[text_of] + nth * CHAIN
     sizes = np.minimum(CHAIN, words.text_words[text_of] - nth * CHAIN)
-    for k in range(0, len(begin), 4096):
-        longest = int(sizes[k:k + 4096].max())
-        at = np.minimum(begin[k:k + 4096] + np.arange(longest)[:, None], total - 1)
-        found = marginals(scores[at], sizes[k:k + 4096], model.change)[2].sum(axis=0, dtype=np.float64)
-        np.add.at(shares, text_of[k:k + 4096], found)
+    step = max(1, min(4096, (1 << 17) // count))  # bounds the memory that the features' weights take
+    for k in range(0, len(begin), step):
+        first, size = begin[k:k + step], sizes[k:k + step]
+        low, high = first[0], first[-1] + size[-1]  # chains follow one another
+        starts, end = words.word_starts[low:high], ends[high - 1]
+        lengths = np.diff(np.append(starts, end))
+        scores = np.add.reduceat(model.weights[words.features[starts[0]:end]], starts - starts[0], axis=0)
+        scores /= np.sqrt(lengths, dtype=np.float32)[:, None]
+        at = np.minimum(first - low + np.arange(size.max())[:, None], high - low - 1)
+        found = marginals(scores[at], size, model.change)[2].sum(axis=0, dtype=np.float64)
+        np.add.at(shares, text_of[k:k + step], found)
     return shares / np.maximum(words.text_words, 1)[:, None]
 
 
@@ -220,20 +228,20 @@ def part_of(text: Column, chars: int) -> Column:
         F.concat_ws(" ", *[text.substr(begin(F.lit(k)), F.lit(size)) for k in range(10)]))
 
 
-def training_sample(docs: DataFrame, per_language: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS,
-                    languages: int = MAX_LANGUAGES) -> DataFrame:
-    """At most ``per_language`` labelled texts of each of the most frequent languages, chosen by hash."""
+def training_sample(docs: DataFrame, per_language: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS) -> DataFrame:
+    """At most ``per_language`` labelled texts of each language, chosen by hash; fewer if there are many languages."""
     labelled = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
                 .select("lang", "doc_id", "text", F.xxhash64("text").alias("print")))
-    common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).select("lang")
+    languages = labelled.select("lang").distinct().count()
+    if languages > MANY_LANGUAGES:
+        per_language = min(per_language, max(LEAST_DOCS, per_language * MANY_LANGUAGES // languages))
     order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("print")]
     # Only keys are ranked; the texts of the chosen ones follow by a second read.
-    chosen = (labelled.join(F.broadcast(common), "lang")
-              .select("lang", "doc_id", "print", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).alias("nth"))
+    chosen = (labelled.select("lang", "doc_id", "print", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).alias("nth"))
               .where(F.col("nth") <= per_language).groupBy("lang", "doc_id", "print").agg(F.min("nth").alias("nth"))
               .select(F.col("lang").alias("of"), F.col("doc_id").alias("id"), F.col("print").alias("own"), "nth"))
     same = (F.col("lang") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("print") == F.col("own"))
-    return (labelled.join(F.broadcast(chosen), same).groupBy("lang", "nth")  # bounded: languages * per_language
+    return (labelled.join(F.broadcast(chosen), same).groupBy("lang", "nth")  # languages * per_language rows
             .agg(F.min(part_of(F.col("text"), chars)).alias("text")))
 
 

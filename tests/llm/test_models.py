@@ -49,6 +49,15 @@ def test_languages(spark):
     assert language_id.label_languages(docs.where("false"), docs).count() == 0
 
 
+def test_every_labelled_language_is_learned(spark):
+    def text(k):
+        a, b = chr(97 + k % 26), chr(97 + (k + 1 + k // 26) % 26)
+        return f"{a}{b}{a}{b} {a}{b}{b} {b}{a}{a} " * 15
+    docs = spark.createDataFrame([(i, text(i % 70), f"l{i % 70}") for i in range(280)], "doc_id long, text string, lang string")
+    got = language_id.label_languages(docs, docs).collect()
+    assert all(r["lang_pred"] == f"l{r['doc_id'] % 70}" for r in got)
+
+
 def test_mix_meets_its_weights(spark):
     rows = [(i, "big" if i % 10 else None, "w " * (i % 7 + 1)) for i in range(3000)] + [(3000, "big", None), (3001, "big", "")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("copies", F.lit("clash"))
