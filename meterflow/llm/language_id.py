@@ -33,6 +33,7 @@ LEAST_DOCS = 20
 MANY_LANGUAGES = 64
 SAMPLE_CHARS = 20_000
 CHAIN = 64  # words in a chain
+SLICE_BYTES = 1 << 20  # of text labelled at once; its features take some sixty times as much memory
 _PAIRS, _GROUPS = 1 << 16, 1 << 18  # weights of two-letter groups; of three-letter groups and of words
 
 _FEATURES = _PAIRS + 2 * _GROUPS
@@ -173,14 +174,46 @@ def fit(texts: pa.Array, labels: list[str], rounds: int = 4, chains_at_once: int
     return Model(languages, weights, change)
 
 
+def in_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """``texts`` in slices of about ``most`` bytes, each with its texts' numbers.
+
+    A longer text is cut into parts of that size, at a blank where there is one nearby.
+    """
+    sizes = np.maximum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), 1)
+    rows = np.arange(len(texts))
+    slices = np.cumsum(sizes) // most
+    for part in np.split(rows, np.flatnonzero(np.diff(slices)) + 1) if len(rows) else []:
+        small = part[sizes[part] <= most]
+        if len(small):
+            yield small, texts.take(pa.array(small))
+        for row in part[sizes[part] > most].tolist():
+            text, at = texts[row].as_py(), 0
+            while at < len(text):
+                end = at + most // 4  # of at most four bytes each
+                blank = text.rfind(" ", end - 1000, end)
+                end = blank if end < len(text) and blank > at else end
+                yield np.array([row]), pa.array([text[at:end]])
+                at = end
+
+
 def label_texts(texts: pa.Array, model: Model) -> np.ndarray:
     """For each text the expected share of its words in each language; zeros without words."""
+    expected, words = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
+    for rows, part in in_slices(texts):
+        found, number = expected_words(part, model)
+        expected[rows] += found
+        words[rows] += number
+    return expected / np.maximum(words, 1)[:, None]
+
+
+def expected_words(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """For each text the expected number of its words in each language, and the number of its words."""
     words = find_words(texts)
     count = len(model.languages)
     shares = np.zeros((len(texts), count))
     total = len(words.word_starts)
     if not total:
-        return shares
+        return shares, words.text_words
     words.features %= len(model.weights)
     ends = np.append(words.word_starts[1:], len(words.features))
     # Chains of a text's words; the last one of a text may be shorter.
@@ -200,24 +233,33 @@ def label_texts(texts: pa.Array, model: Model) -> np.ndarray:
         at = np.minimum(first - low + np.arange(size.max())[:, None], high - low - 1)
         found = marginals(scores[at], size, model.change)[2].sum(axis=0, dtype=np.float64)
         np.add.at(shares, text_of[k:k + step], found)
-    return shares / np.maximum(words.text_words, 1)[:, None]
+    return shares, words.text_words
+
+
+def predict(texts: pa.Array, model: Model) -> tuple[pa.Array, pa.Array]:
+    """The language and score of each text; ``und`` without a letter, null if no language was learned."""
+    names = np.array([*model.languages, None, UNKNOWN], object)
+    shares = label_texts(texts, model) if model.languages else np.zeros((len(texts), 1))
+    best = shares.argmax(axis=1)
+    letters = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
+    score = np.where(letters, np.clip(shares[np.arange(len(texts)), best], 0, 1), 0.0)
+    return pa.array(names[np.where(letters, best, len(names) - 1)].tolist(), pa.string()), pa.array(score)
 
 
 def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     """The language and score of each text, the last column, after the other columns."""
-    model = model.value
-    names = np.array([*model.languages, None, UNKNOWN], object)
     for batch in batches:
-        for k in range(0, len(batch), 2000):
-            part = batch.slice(k, 2000)
-            texts = part.column(part.num_columns - 1)
-            shares = label_texts(texts, model) if model.languages else np.zeros((len(part), 1))
-            best = shares.argmax(axis=1)
-            letters = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
-            score = np.where(letters, np.clip(shares[np.arange(len(part)), best], 0, 1), 0.0)
-            found = pa.array(names[np.where(letters, best, len(names) - 1)].tolist(), pa.string())
-            yield pa.record_batch([*part.columns[:-1], found, pa.array(score)],
-                                  names=[*part.schema.names[:-1], "lang_pred", "score"])
+        found, score = predict(batch.column(batch.num_columns - 1), model.value)
+        yield pa.record_batch([*batch.columns[:-1], found, score], names=[*batch.schema.names[:-1], "lang_pred", "score"])
+
+
+def _relabel(batches: Iterator[pa.RecordBatch], model, text: int, lang: int) -> Iterator[pa.RecordBatch]:
+    """Batches with each text's language in column ``lang``, without rows in no language."""
+    for batch in batches:
+        found, _ = predict(batch.column(text), model.value)
+        columns = batch.columns
+        columns[lang] = pc.coalesce(found, columns[lang].cast(pa.string())).cast(batch.schema.field(lang).type)
+        yield pa.record_batch(columns, schema=batch.schema).filter(pc.fill_null(pc.not_equal(found, UNKNOWN), True))
 
 
 def part_of(text: Column, chars: int) -> Column:
@@ -245,6 +287,13 @@ def training_sample(docs: DataFrame, per_language: int = SAMPLE_DOCS, chars: int
             .agg(F.min(part_of(F.col("text"), chars)).alias("text")))
 
 
+def learn(labelled: DataFrame):
+    """The model learned from a bounded sample of ``labelled``, shared with all tasks."""
+    sample = training_sample(labelled).orderBy("lang", "nth").toPandas()  # bounded: see training_sample
+    model = fit(pa.array(sample["text"], pa.string()), sample["lang"].tolist())
+    return labelled.sparkSession.sparkContext.broadcast(model)
+
+
 def label_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """The language of each text in ``docs``, learned from the ``text`` and ``lang`` of ``labelled``.
 
@@ -254,9 +303,7 @@ def label_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     that language, and ``text_hash`` (xxhash64 of the text), which tells apart documents that share
     an id.
     """
-    sample = training_sample(labelled).orderBy("lang", "nth").toPandas()  # bounded: see training_sample
-    model = fit(pa.array(sample["text"], pa.string()), sample["lang"].tolist())
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = learn(labelled)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     return (map_batches(texts, partial(_predict, model=shared), "doc_id long, text_hash long, lang_pred string, score double")
             .select("doc_id", "lang_pred", "score", "text_hash"))
@@ -275,9 +322,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unknown(docs: DataFrame) -> DataFrame:
-    """``docs`` without those in no language: texts that are null, empty or without a letter."""
-    found = label_languages(docs, docs)
-    unknown = (found.where(F.col("lang_pred") == UNKNOWN)
-               .select(F.col("doc_id").alias("_of"), F.col("text_hash").alias("_print")).distinct())
-    same = docs["doc_id"].eqNullSafe(unknown["_of"]) & (F.xxhash64(docs["text"]) == unknown["_print"])
-    return docs.join(unknown, same, "left_anti")
+    """``docs`` with the language found for each text in ``lang``, without texts in no language.
+
+    Those are null, empty or without a letter.  Where nothing could be learned, ``lang`` stays.
+    """
+    step = partial(_relabel, model=learn(docs), text=docs.columns.index("text"), lang=docs.columns.index("lang"))
+    return map_batches(docs, step, docs.schema)

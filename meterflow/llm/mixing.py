@@ -138,7 +138,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def draw_mix(docs: DataFrame, seed: int = 42) -> DataFrame:
     """The rows of ``docs`` as often as ``mix`` draws them; rows that repeat a document are drawn alike."""
     drawn = (mix(docs, seed=seed).where("copies > 0")
-             .groupBy(F.col("source").alias("_source"), F.col("draw").alias("_draw")).agg(F.max("copies").alias("_copies")))
-    joined = docs.join(drawn, docs["source"].eqNullSafe(drawn["_source"]) & (draw_of(docs, seed) == drawn["_draw"]))
-    return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .select(*[docs[c] for c in docs.columns]))
+             .groupBy(F.col("source").alias("of"), F.col("draw").alias("same")).agg(F.max("copies").cast("int").alias("times")))
+    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("own"), draw_of(docs, seed).alias("draw"))
+    return (rows.join(drawn, rows["own"].eqNullSafe(drawn["of"]) & (rows["draw"] == drawn["same"]))
+            .select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*"))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterflow.session import checkpoint_root, ship_package
 
@@ -16,7 +17,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def map_batches(df: DataFrame, step: Callable, schema: str) -> DataFrame:
+def map_batches(df: DataFrame, step: Callable, schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` with this package importable in the Python workers."""
     ship_package(df.sparkSession)
     return df.mapInArrow(step, schema)

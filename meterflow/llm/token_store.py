@@ -216,7 +216,7 @@ def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_documents(spark: SparkSession, folder: str, shards: DataFrame) -> DataFrame:
     """Each document as the shard files hold it: position, number and checksum of its ids."""
-    files = (spark.read.format("binaryFile").load(f"{folder}/*.wm")
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.wm").load(folder)
              .select(F.substring_index("path", "/", -1).alias("shard"), "content"))
     docs = map_batches(files, _read_shards,
                        "shard string, doc_id long, at long, n_tokens long, ids_crc32 long")

@@ -49,6 +49,28 @@ def test_languages(spark):
     assert language_id.label_languages(docs.where("false"), docs).count() == 0
 
 
+def test_long_texts_are_labelled_in_parts():
+    known = [speech(lang, 80, i) for i in range(20) for lang in ("aa", "bb")]
+    model = language_id.fit(pa.array(known), ["aa", "bb"] * 20)
+    texts = pa.array([speech("aa", 3000, 1) + " " + speech("bb", 1000, 2), None, speech("bb", 50, 3), "x" * 9000, ""])
+    parts = list(language_id.in_slices(texts, 4000))
+    assert sum(len(rows) for rows, _ in parts) > len(texts) and all(sum(map(len, filter(None, t.to_pylist()))) <= 8000 for _, t in parts)
+    for row in (0, 3):
+        assert "".join(t[0].as_py() for rows, t in parts if len(rows) == 1 and rows[0] == row) == texts[row].as_py()
+    assert np.allclose(language_id.label_texts(texts, model)[[0, 2]], [[0.75, 0.25], [0, 1]], atol=0.02)
+
+
+def test_pipeline_keeps_odd_documents_whole(spark, tmp_path, monkeypatch):
+    import corpus_pipeline
+    texts = [speech("aa", 40, 1)] * 3 + [None, "", "12 34", speech("bb", 6000, 2)] + [speech("bb", 40, i) for i in range(30)]
+    docs = spark.createDataFrame([(i, t, None if i % 5 else "aa", f"s{i % 2}") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string").withColumn("_copies", F.lit("clash"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
+    assert {0, 6} | set(range(7, 37)) >= set(got.doc_id) and len(set(got.doc_id)) > 16
+    assert (got.groupby("sequence_id").length.sum() <= 4096).all()
+
+
 def test_every_labelled_language_is_learned(spark):
     def text(k):
         a, b = chr(97 + k % 26), chr(97 + (k + 1 + k // 26) % 26)

@@ -70,11 +70,8 @@ def test_wavelet_matrix():
 def test_token_files_hold_every_document(spark, texts):
     definition, folder = tokens.tokenizer_json(tokens.BYTE_BPE), work_dir(spark, "test-tokens")
     shards = token_store.write_tokens(documents(spark, texts), folder, definition, shard_tokens=50)
-    if not texts:
-        assert shards.count() == 0
-        return
     tokenizer, at = tokens.WordEncoder(definition).tokenizer, 0
-    for row, text in zip(token_store.read_documents(spark, folder, shards).orderBy("doc_id").collect(), texts):
+    for row, text in zip(token_store.read_documents(spark, folder, shards).orderBy("doc_id").collect(), texts, strict=True):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         assert tuple(row)[1:] == (at, len(ids), checksum(ids))
         at += len(ids)
