@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from meterflow.session import checkpoint_root
 
 
-def rank_by(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+def rank_by(df: DataFrame, order: Sequence[Column], name: str = "rank", kind: str = "int") -> DataFrame:
     """Add ``name``: 1-based position of each row in ``order`` (a total order).
 
     Ties in ``order`` must be broken by the caller (for example by key) so the
-    positions are reproducible.
+    positions are reproducible.  ``kind`` is the type of ``name``; tables of over two
+    thousand million rows need ``long``.
     """
     checkpoint_root(df.sparkSession)
     pid = F.spark_partition_id()
@@ -36,7 +37,7 @@ def rank_by(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataF
                .withColumn("_off", F.coalesce(F.sum("_n").over(prior), F.lit(0)))
                .select("_pid", "_off"))
     return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast("int"))
+            .withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast(kind))
             .drop("_pid", "_pos", "_off"))
 
 
