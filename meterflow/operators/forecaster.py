@@ -1,270 +1,330 @@
-"""Boosted-tree forecaster on MLlib, with early stopping and a portable predictor.
-
-Training is MLlib's ``GBTRegressor`` (squared loss) over the feature rows of
-all series pooled, so a fit scales with the cluster.  The settings use the
-usual gradient-boosting names and are mapped to MLlib:
-
-* ``num_leaves`` -> ``maxDepth = ceil(log2(num_leaves))`` (MLlib grows by level);
-* ``learning_rate`` -> ``stepSize = learning_rate / 2``, because MLlib fits each
-  tree to twice the residual under squared loss;
-* ``min_child_samples`` -> ``minInstancesPerNode``; ``subsample`` ->
-  ``subsamplingRate``; ``colsample_bytree`` -> the per-node feature fraction.
-
-Early stopping with patience is not built into MLlib, so a fit grows in
-doubling rounds and reads the per-round validation error from
-``evaluateEachIteration``; the kept model is the best-round prefix of the
-ensemble.  Trained ensembles are exported from the saved model's node table
-into flat arrays, which lets Python tasks (recursive forecasting) walk the
-trees without calling the JVM; the walk reproduces ``transform``.
+"""Boosted-tree forecasters: many models fitted at once, on data of any size.
+
+``fit_models`` fits one model per ``Job``, each on its own part of the rows (a cross-validation
+fold, say).  Models whose rows fit into a task are fitted side by side, one Spark task each.
+Beyond that all models grow together over all tasks: one Spark pass per tree level sums up
+the histograms of every open model, and the driver, which sees only these sums, picks the
+splits.  Both ways give the same trees, because residuals are summed exactly (see
+``meterflow.operators.trees``).
 """
 
 from __future__ import annotations
 
 import math
-import os
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, replace
-from functools import cached_property
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.session import checkpoint_root, work_dir
+from meterflow.operators import trees
+from meterflow.operators.trees import Boosted, BoostSettings, Growth, Split, Tree, TreeEnsemble
+from meterflow.session import checkpoint_root, ship_package
 
-FEATURES_COL = "features"
+#: Rows of one model that a task may hold; a hundred bytes each.
+ROWS_IN_TASK = 2_000_000
+#: Rounds after which a distributed fit stores the models' predictions, so that it only adds later trees.
+STORED_ROUNDS = 16
+
+NODE_SCHEMA = ("fit int, tree int, node int, feature int, threshold double, left int, right int, value double, gain double")
 
 
 @dataclass(frozen=True)
-class BoostSettings:
-    n_estimators: int = 500
-    learning_rate: float = 0.05
-    num_leaves: int = 31
-    min_child_samples: int = 20
-    subsample: float = 1.0
-    colsample_bytree: float = 1.0
-    seed: int = 42
+class Job:
+    """One model to fit: its settings and the ``part`` of the rows it learns from."""
 
-    def regressor(self, label: str, max_iter: int | None = None) -> GBTRegressor:
-        depth = max(1, int(math.ceil(math.log2(max(2, self.num_leaves)))))
-        subset = "all" if self.colsample_bytree >= 1.0 else f"{self.colsample_bytree:.6f}"
-        return GBTRegressor(
-            featuresCol=FEATURES_COL, labelCol=label, lossType="squared",
-            maxIter=int(max_iter or self.n_estimators),
-            stepSize=min(1.0, self.learning_rate / 2.0), maxDepth=depth,
-            minInstancesPerNode=int(self.min_child_samples), subsamplingRate=float(self.subsample),
-            featureSubsetStrategy=subset, maxBins=255, seed=int(self.seed), cacheNodeIds=False)
+    settings: BoostSettings
+    part: int = 0
+    patience: int | None = None
 
-    def as_params(self) -> dict[str, str]:
-        return {k: str(v) for k, v in asdict(self).items()}
 
+def fit_models(rows: DataFrame, features: Sequence[str], target: str, jobs: Sequence[Job], with_trees: bool = True,
+               rows_in_task: int | None = None) -> list[Boosted]:
+    """Fit all ``jobs``.
 
-def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the feature vector; rows must already be free of nulls."""
-    return VectorAssembler(inputCols=list(features), outputCol=FEATURES_COL).transform(df)
+    ``rows`` has the features, the target, ``part`` and ``held`` (true: not learned from, only
+    used to measure errors and, with patience, to stop).  Rows with a null in one of them are
+    left out.  ``with_trees=False`` returns errors only.
+    """
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    ship_package(spark)
+    columns = [F.col(c).cast("double") for c in (*features, target)]
+    data = (rows.dropna(subset=[*features, target])
+            .select(F.col("part").cast("int").alias("part"), F.col("held").alias("held"), F.array(*columns).alias("x"),
+                    F.xxhash64(*columns).alias("mark")).persist())
+    sizes = {r["part"]: r for r in data.groupBy("part").agg(
+        F.count_if(~F.col("held")).alias("train"), F.count_if("held").alias("valid"),
+        F.max(F.when(~F.col("held"), F.abs(F.element_at("x", -1)))).alias("largest")).collect()}  # one row per part
+    for job in jobs:
+        if job.part not in sizes or not sizes[job.part]["train"]:
+            raise ValueError(f"no rows to learn from in part {job.part}")
+        if job.patience is not None and not sizes[job.part]["valid"]:
+            raise ValueError(f"no rows to measure errors on in part {job.part}")
+    most = max(r["train"] + r["valid"] for r in sizes.values())
+    if most <= (ROWS_IN_TASK if rows_in_task is None else rows_in_task):
+        out = _side_by_side(data, len(features), jobs, with_trees)
+    else:
+        out = _all_together(data, len(features), jobs, sizes)
+    data.unpersist()
+    return out
 
 
-#: Training rows in a partition.  Every tree level is a job over all partitions, so a few
-#: hundred rows must not be spread over hundreds of tasks.
-ROWS_PER_PARTITION = 50_000
+def fit(rows: DataFrame, features: Sequence[str], target: str, settings: BoostSettings, held=None,
+        patience: int | None = None) -> Boosted:
+    """Fit one model; ``held`` is a condition for rows that are only used to measure errors."""
+    held = F.lit(False) if held is None else held
+    return fit_models(rows.withColumns({"part": F.lit(0), "held": held}), features, target, [Job(settings, 0, patience)])[0]
 
 
-def prepared(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Assembled ``(features, target)`` rows, cached for the many passes of a fit.
+# ---------------------------------------------------------------- one task per model
 
-    The number of partitions and the order of rows follow from the rows alone: row sampling
-    works by partition, so a rerun on another cluster draws the same rows.
-    """
-    checkpoint_root(df.sparkSession)
-    columns = [*features, target]
-    rows = df.select(*columns).persist()
-    parts = max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
-    laid = rows.repartitionByRange(parts, *columns).sortWithinPartitions(*columns)
-    out = assemble(laid, features).select(FEATURES_COL, target).persist()
-    out.count()
-    rows.unpersist()
+def node_rows(number: int, ensemble: TreeEnsemble) -> pd.DataFrame:
+    """An ensemble as a table of nodes; tree -1 holds its base."""
+    parts = [pd.DataFrame({"tree": [-1], "node": 0, "feature": -1, "threshold": 0.0, "left": -1, "right": -1,
+                           "value": ensemble.base, "gain": 0.0})]
+    parts += [pd.DataFrame({"tree": k, "node": np.arange(len(t.feature)), "feature": t.feature, "threshold": t.threshold,
+                            "left": t.left, "right": t.right, "value": t.value, "gain": t.gain}) for k, t in enumerate(ensemble.trees)]
+    out = pd.concat(parts, ignore_index=True)
+    out.insert(0, "fit", number)
     return out
 
 
-def as_pipeline(model: GBTRegressionModel, features: Sequence[str]) -> PipelineModel:
-    """The model behind its feature assembly, so that it scores raw feature rows once stored."""
-    return PipelineModel(stages=[VectorAssembler(inputCols=list(features), outputCol=FEATURES_COL), model])
+def from_node_rows(nodes: pd.DataFrame) -> TreeEnsemble:
+    nodes = nodes.sort_values(["tree", "node"])
+    base = float(nodes["value"].iloc[0])
+    names = ("feature", "threshold", "left", "right", "value", "gain")
+    return TreeEnsemble(base, [Tree(*(part[c].to_numpy() for c in names)) for tree, part in nodes.groupby("tree") if tree >= 0])
 
 
-def fit(train: DataFrame, target: str, settings: BoostSettings,
-        max_iter: int | None = None) -> GBTRegressionModel:
-    return settings.regressor(target, max_iter).fit(train)
+def _side_by_side(data: DataFrame, n_features: int, jobs: Sequence[Job], with_trees: bool) -> list[Boosted]:
+    spark = data.sparkSession
 
+    def one(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        job = jobs[key[0]]
+        x = np.stack(pdf["x"].to_numpy())
+        found = trees.boost(x[:, :-1], x[:, -1], pdf["held"].to_numpy(bool), pdf["mark"].to_numpy(), job.settings, job.patience)
+        nodes = node_rows(key[0], found.ensemble if with_trees else TreeEnsemble(found.ensemble.base, []))
+        # The errors of round k stand in rows of tree -2.
+        errors = pd.DataFrame({"fit": key[0], "tree": -2, "node": np.arange(len(found.squared)), "feature": -1, "threshold": 0.0,
+                               "left": -1, "right": -1, "value": found.squared, "gain": found.absolute})
+        return pd.concat([errors, nodes], ignore_index=True)
+
+    fits = F.broadcast(spark.createDataFrame([(k, j.part) for k, j in enumerate(jobs)], "fit int, part int"))
+    dealt = data.join(fits, "part").repartition(4 * len(jobs), "fit")
+    found = dealt.groupBy("fit").applyInPandas(one, NODE_SCHEMA).toPandas()  # rounds x leaves x models
+    sizes = {(r["part"], r["held"]): r["count"] for r in data.groupBy("part", "held").count().collect()}
+    out = []
+    for k, job in enumerate(jobs):
+        own = found[found["fit"] == k]
+        errors = own[own["tree"] == -2].sort_values("node")
+        out.append(Boosted(from_node_rows(own[own["tree"] >= -1]), sizes.get((job.part, False), 0), sizes.get((job.part, True), 0),
+                           errors["value"].tolist(), errors["gain"].tolist()))
+    return out
 
-@dataclass
-class EarlyStopped:
-    model: GBTRegressionModel
-    best_round: int
-    curve: list[float]            # validation mean squared error after each round
-    abs_curve: list[float]        # validation mean absolute error after each round
 
-    @property
-    def best_rmse(self) -> float:
-        return math.sqrt(self.curve[self.best_round - 1])
+# ---------------------------------------------------------------- all models over all tasks
 
-    @property
-    def best_mae(self) -> float:
-        return self.abs_curve[self.best_round - 1]
+@dataclass
+class _Open:
+    """What a pass must know about a model: trees not yet stored, and nodes whose rows to sum up."""
+
+    job: Job
+    edges: list[np.ndarray]
+    unit: float
+    round: int
+    recent: list[Tree]
+    growing: Tree | None = None  # its leaves' values number the wanted nodes; -1: not wanted
+    wanted: int = 1
+
+
+def _scores(scores: np.ndarray, recent: Sequence[Tree], x: np.ndarray) -> np.ndarray:
+    for tree in recent:
+        scores = scores + tree.value[tree.leaves(x)]
+    return scores
+
+
+def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    width = len(batch.column(2)[0])
+    x = batch.column(2).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    scores = batch.column(4).flatten().to_numpy(zero_copy_only=False).reshape(len(x), -1)
+    return batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False), x[:, :-1], x[:, -1], batch.column(3).to_numpy(), scores
+
+
+def _sum_up(batches: Iterator[pa.RecordBatch], models: dict[int, _Open]) -> Iterator[pa.RecordBatch]:
+    """Per model, wanted node and cell (feature and bin): summed residuals and rows; errors of held rows in cell -1."""
+    held_sums = {}
+    for batch in batches:
+        if not len(batch):
+            continue
+        part, held, x, y, marks, scores = _columns(batch)
+        for k, model in models.items():
+            own = np.flatnonzero(part == model.job.part)
+            if not len(own):
+                continue
+            settings, some = model.job.settings, x[own]
+            score = _scores(scores[own, k], model.recent, some)
+            off = y[own] - score
+            n_features, size = x.shape[1], x.shape[1] * (trees.BINS + 1)
+            sums, errors = held_sums.setdefault(k, (np.zeros((2, model.wanted * size), np.int64), np.zeros(2)))
+            errors += [(off[held[own]] ** 2).sum(), np.abs(off[held[own]]).sum()]
+            node = np.zeros(len(own), np.int64) if model.growing is None else model.growing.value[model.growing.leaves(some)].astype(np.int64)
+            taken = np.flatnonzero(settings.sampled(marks[own], model.round) & ~held[own] & (node >= 0))
+            cells = trees.to_bins(some[taken], model.edges) + np.arange(n_features) * (trees.BINS + 1) + node[taken][:, None] * size
+            units = np.rint(off[taken] / model.unit)
+            sums[0] += np.bincount(cells.ravel(), np.repeat(units, n_features), sums.shape[1]).astype(np.int64)
+            sums[1] += np.bincount(cells.ravel(), minlength=sums.shape[1])
+    for k, (sums, errors) in held_sums.items():
+        at = np.flatnonzero(sums[1])
+        yield pa.record_batch([pa.array(np.full(len(at) + 1, k, np.int32)), pa.array(np.append(at, -1)), pa.array(np.append(sums[0][at], 0)),
+                               pa.array(np.append(sums[1][at], 0)), pa.array(np.append(np.zeros(len(at)), errors[0])),
+                               pa.array(np.append(np.zeros(len(at)), errors[1]))], names=["fit", "cell", "sum", "n", "squared", "absolute"])
+
+
+def _store(batches: Iterator[pa.RecordBatch], models: dict[int, _Open]) -> Iterator[pa.RecordBatch]:
+    """Batches whose last column, the models' predictions, takes in the recent trees."""
+    for batch in batches:
+        if len(batch):
+            part, _, x, _, _, scores = _columns(batch)
+            scores = scores.copy()
+            for k, model in models.items():
+                own = np.flatnonzero(part == model.job.part)
+                scores[own, k] = _scores(scores[own, k], model.recent, x[own])
+            lists = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * scores.shape[1], scores.ravel())
+            yield pa.record_batch([*batch.columns[:4], lists], names=batch.schema.names)
+
+
+def _pass(state: DataFrame, models: dict[int, _Open], n_features: int) -> dict[int, tuple[np.ndarray, float, float]]:
+    """Histograms (2, nodes, features, bins) of each model, and its squared and absolute errors on held rows."""
+    sums = (state.mapInArrow(partial(_sum_up, models=models), "fit int, cell long, sum long, n long, squared double, absolute double")
+            .groupBy("fit", "cell").agg(*[F.sum(c).alias(c) for c in ("sum", "n", "squared", "absolute")])
+            .toPandas())  # models x wanted nodes x features x bins
+    out = {}
+    for k, model in models.items():
+        own = sums[sums["fit"] == k]
+        errors, own = own[own["cell"] < 0], own[own["cell"] >= 0]
+        cells = np.zeros((2, model.wanted * n_features * (trees.BINS + 1)), np.int64)
+        cells[:, own["cell"].to_numpy(np.int64)] = own[["sum", "n"]].to_numpy(np.int64).T
+        out[k] = cells.reshape(2, model.wanted, n_features, -1), float(errors["squared"].sum()), float(errors["absolute"].sum())
+    return out
 
 
-def stopped_round(curve: Sequence[float], patience: int) -> tuple[int, bool]:
-    """The round to keep, and whether training stops within ``curve``.
+def _candidates(growth: Growth) -> list[int] | None:
+    """Continue ``growth`` best leaf first; the leaves whose children must be known to go on, or none at the end.
 
-    Training stops at the first ``patience`` rounds in a row without a new least error; what
-    a longer fit would reach after them does not count.
+    All leaves that may still be split are named, so that one pass serves a whole level.
     """
-    best = 0
-    for at, error in enumerate(curve):
-        if error < curve[best]:
-            best = at
-        elif at - best >= patience:
-            return best + 1, True
-    return best + 1, False
-
-
-def fit_early_stopping(train: DataFrame, valid: DataFrame, target: str, settings: BoostSettings,
-                       max_rounds: int, patience: int = 50, first: int | None = None) -> EarlyStopped:
-    """Fit up to ``max_rounds`` rounds, stopping ``patience`` rounds after the best.
-
-    Fits are deterministic in their seed, so a longer fit extends a shorter
-    one; the fit length doubles until training stops (see ``stopped_round``) or
-    ``max_rounds`` is reached.
-    """
-    rounds = min(max_rounds, first or patience + max(1, patience // 5))
-    while True:
-        model = fit(train, target, settings, rounds)
-        curve = list(model.evaluateEachIteration(valid, "squared"))
-        best, stopped = stopped_round(curve, patience)
-        if stopped or rounds >= max_rounds:
-            abs_curve = list(model.evaluateEachIteration(valid, "absolute"))
-            return EarlyStopped(model, best, curve, abs_curve)
-        rounds = min(max_rounds, rounds * 2)
+    while (node := growth.next()) is not None:
+        if 2 * node not in growth.known:
+            room = growth.settings.num_leaves - len(growth.split) - 1
+            waiting = sorted(growth.queue)[:room - 1]
+            growth.open(node)
+            return [node, *(n for gain, n in waiting if gain < 0 and 2 * n not in growth.known)]
+        growth.split.add(node)
+        growth.open(2 * node)
+        growth.open(2 * node + 1)
+    return None
+
+
+def _probe(growth: Growth, leaves: Sequence[int]) -> Tree:
+    """The tree with ``leaves`` split too; their children are numbered from 0 on, other leaves are -1."""
+    wider = Growth(growth.settings, growth.edges, dict(growth.known), growth.split | set(leaves))
+    order = [1]
+    for node in order:
+        order += [2 * node, 2 * node + 1] if node in wider.split else []
+    for node in order:
+        wider.known.setdefault(node, Split(0.0, 0, 0, 0, 0))
+    tree, number = wider.tree(1.0), {2 * n + side: 2 * k + side for k, n in enumerate(leaves) for side in (0, 1)}
+    tree.value = np.array([number.get(n, -1) for n in order], float)
+    return tree
+
+
+def _all_together(data: DataFrame, n_features: int, jobs: Sequence[Job], sizes: dict) -> list[Boosted]:
+    share = F.array(*[F.lit(k / trees.BINS) for k in range(1, trees.BINS)])
+    cuts = data.where(~F.col("held")).groupBy("part").agg(*[
+        F.percentile_approx(F.col("x")[k], share, 100_000).alias(f"c{k}") for k in range(n_features)],
+        *[F.max(F.col("x")[k]).alias(f"m{k}") for k in range(n_features)]).collect()  # one row per part
+    edges = {r["part"]: [_below(np.unique(r[f"c{k}"]), r[f"m{k}"]) for k in range(n_features)] for r in cuts}
+    units = {part: trees.unit_of(r["largest"] or 0.0) for part, r in sizes.items()}
+    unit = F.create_map(*[F.lit(v) for pair in units.items() for v in pair])
+    sums = {r["part"]: r["s"] for r in data.where(~F.col("held")).groupBy("part")
+            .agg(F.sum(F.rint(F.element_at("x", -1) / unit[F.col("part")]).cast("long")).alias("s")).collect()}
+    bases = [sums[j.part] * units[j.part] / sizes[j.part]["train"] for j in jobs]
+    state = data.select("part", "held", "x", "mark", F.array(*[F.lit(float(b)) for b in bases]).alias("scores")).checkpoint()
+    out = [Boosted(TreeEnsemble(float(b), []), sizes[j.part]["train"], sizes[j.part]["valid"], [], []) for b, j in zip(bases, jobs)]
+    models = {k: _Open(j, edges[j.part], units[j.part], 0, []) for k, j in enumerate(jobs)}
+    while models:
+        growths, wanted = {}, {k: replace(m, growing=None, wanted=1) for k, m in models.items()}
+        for k, (sums, squared, absolute) in _pass(state, wanted, n_features).items():
+            model, found = models[k], out[k]
+            if model.round and found.n_valid:  # errors of the trees so far
+                found.squared.append(squared / found.n_valid)
+                found.absolute.append(absolute / found.n_valid)
+            settings = model.job.settings
+            if model.round == settings.n_estimators or found.squared and trees.stops(found.squared, model.job.patience):
+                del models[k]
+                continue
+            growths[k] = Growth(settings, model.edges)
+            growths[k].learn(1, trees.best_splits(*sums, settings, settings.features(n_features, model.round))[0])
+            growths[k].open(1)
+        while wanted := {k: leaves for k, g in growths.items() if (leaves := _candidates(g))}:
+            asked = {k: replace(models[k], growing=_probe(growths[k], leaves), wanted=2 * len(leaves)) for k, leaves in wanted.items()}
+            for k, (sums, _, _) in _pass(state, asked, n_features).items():
+                settings = models[k].job.settings
+                best = trees.best_splits(*sums, settings, settings.features(n_features, models[k].round))
+                for at, leaf in enumerate(wanted[k]):
+                    growths[k].learn(2 * leaf, best[2 * at])
+                    growths[k].learn(2 * leaf + 1, best[2 * at + 1])
+        for k, growth in growths.items():
+            model, tree = models[k], growth.tree(models[k].unit)
+            out[k].ensemble.trees.append(tree)
+            model.recent.append(tree)
+            model.round += 1
+        if any(len(m.recent) >= STORED_ROUNDS for m in models.values()):
+            state = state.mapInArrow(partial(_store, models=models), state.schema).checkpoint()
+            for model in models.values():
+                model.recent = []
+    return out
 
 
-def run_parallel(tasks: Sequence[Callable[[], object]], workers: int = 8) -> list:
-    """Run independent fits as concurrent Spark jobs from driver threads."""
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
-        return list(pool.map(lambda f: f(), tasks))
+def _below(values: np.ndarray, largest: float) -> np.ndarray:
+    return values[:-1] if len(values) > 1 and values[-1] == largest else values
 
 
-# ------------------------------------------------------------------ exported ensembles
+# ---------------------------------------------------------------- using fitted models
 
-@dataclass
-class TreeEnsemble:
-    """Flat-array copy of a fitted ensemble: per tree, node feature (-1 leaf),
-    threshold, children and value, plus the tree weights."""
-
-    feature: list[np.ndarray]
-    threshold: list[np.ndarray]
-    left: list[np.ndarray]
-    right: list[np.ndarray]
-    value: list[np.ndarray]
-    weights: np.ndarray
-
-    @property
-    def n_trees(self) -> int:
-        return len(self.weights)
-
-    def prefix(self, k: int) -> "TreeEnsemble":
-        """The first ``k`` trees (the model as of boosting round ``k``)."""
-        return TreeEnsemble(self.feature[:k], self.threshold[:k], self.left[:k], self.right[:k],
-                            self.value[:k], self.weights[:k])
-
-    @cached_property
-    def joined(self) -> tuple[np.ndarray, ...]:
-        """All trees' nodes in one table: feature, threshold, children, value; and each tree's root."""
-        roots = np.cumsum([0, *map(len, self.feature)])[:-1].astype(int)
-        down = [np.concatenate([c + r for c, r in zip(side, roots)]) for side in (self.left, self.right)]
-        return np.concatenate(self.feature), np.concatenate(self.threshold), *down, np.concatenate(self.value), roots
-
-    def predict(self, x: np.ndarray, n_trees: int | None = None) -> np.ndarray:
-        """Sum of weighted leaf values; a feature ``<= threshold`` goes left.  All trees step down together."""
-        x = np.asarray(x, dtype=float)
-        k = self.n_trees if n_trees is None else min(n_trees, self.n_trees)
-        out = np.zeros(len(x))
-        if not k:
-            return out
-        feature, threshold, left, right, value, roots = self.joined
-        for at in range(0, len(x), 1000):  # bounds the memory of rows times trees
-            part = x[at:at + 1000]
-            rows, node = np.arange(len(part))[:, None], np.tile(roots[:k], (len(part), 1))
-            while (inner := feature[node] >= 0).any():
-                go_left = part[rows, np.where(inner, feature[node], 0)] <= threshold[node]
-                node = np.where(inner, np.where(go_left, left[node], right[node]), node)
-            out[at:at + 1000] = value[node] @ self.weights[:k]
-        return out
-
-
-def export_ensemble(model: GBTRegressionModel, spark: SparkSession, path: str | None = None) -> TreeEnsemble:
-    """Save the model to a new folder and read its node table back as arrays.
-
-    The arrays are bounded by the number of trees times the nodes per tree.
-    """
-    path = path or os.path.join(work_dir(spark, "model-export"), "gbt")
-    model.write().save(path)
-    nodes = (spark.read.parquet(os.path.join(path, "data"))
-             .select("treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild",
-                     "nodeData.rightChild", "nodeData.split.featureIndex",
-                     F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("thr"))
-             .toPandas())
-    weights = np.asarray(model.treeWeights, dtype=float)
-    feature, threshold, left, right, value = [], [], [], [], []
-    for tid in range(len(weights)):
-        t = nodes[nodes["treeID"] == tid].sort_values("id")
-        n = int(t["id"].max()) + 1
-        fa, ta = np.full(n, -1), np.zeros(n)
-        la, ra, va = np.full(n, -1), np.full(n, -1), np.zeros(n)
-        ids = t["id"].to_numpy(dtype=int)
-        leaf = t["leftChild"].to_numpy() < 0
-        fa[ids] = np.where(leaf, -1, t["featureIndex"].to_numpy(dtype=int))
-        ta[ids] = t["thr"].fillna(0.0).to_numpy(dtype=float)
-        la[ids] = t["leftChild"].to_numpy(dtype=int)
-        ra[ids] = t["rightChild"].to_numpy(dtype=int)
-        va[ids] = t["prediction"].to_numpy(dtype=float)
-        feature.append(fa)
-        threshold.append(ta)
-        left.append(la)
-        right.append(ra)
-        value.append(va)
-    return TreeEnsemble(feature, threshold, left, right, value, weights)
-
-
-def split_gains(model: GBTRegressionModel, spark: SparkSession, features: Sequence[str]) -> DataFrame:
-    """Total split gain per feature (node gain times the rows it split), as shares of the total."""
-    path = os.path.join(work_dir(spark, "model-gain"), "gbt")
-    model.write().save(path)
-    nodes = spark.read.parquet(os.path.join(path, "data")).select("nodeData.*")
-    names = F.array(*[F.lit(f) for f in features])
-    gains = (nodes.where(F.col("leftChild") >= 0)
-             .groupBy(F.element_at(names, F.col("split.featureIndex") + 1).alias("feature"))
-             .agg(F.sum(F.col("gain") * F.col("rawCount")).alias("gain")))
-    every = spark.createDataFrame([(f,) for f in features], "feature string")
-    return every.join(gains, "feature", "left").fillna(0.0, subset=["gain"])
+def model_frame(spark: SparkSession, ensemble: TreeEnsemble, features: Sequence[str]) -> DataFrame:
+    """The model as a table of nodes, which name the features they split."""
+    nodes = node_rows(0, ensemble).drop(columns="fit")
+    nodes["feature"] = [features[f] if f >= 0 else None for f in nodes["feature"]]
+    return spark.createDataFrame(nodes, "tree int, node int, feature string, threshold double, left int, right int, value double, gain double")
+
+
+def from_model_frame(frame: DataFrame, features: Sequence[str]) -> TreeEnsemble:
+    """The model whose nodes ``frame`` holds, for input columns in the order of ``features``."""
+    nodes = frame.toPandas()  # trees x leaves
+    number = {name: k for k, name in enumerate(features)}
+    nodes["feature"] = [number[f] if isinstance(f, str) else -1 for f in nodes["feature"]]
+    return from_node_rows(nodes)
 
 
 def predict_frame(df: DataFrame, ensemble: TreeEnsemble, features: Sequence[str],
                   out: str = "predicted", n_trees: int | None = None) -> DataFrame:
     """Add ensemble predictions in Arrow batches; the trees are broadcast to executors once."""
-    from meterflow.session import ship_package
     ship_package(df.sparkSession)
     feats = list(features)
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.DoubleType())])
     shared = df.sparkSession.sparkContext.broadcast(ensemble)
 
     def batches(it):
-        trees = shared.value
+        model = shared.value
         for pdf in it:
-            pdf[out] = trees.predict(pdf[feats].to_numpy(dtype=float), n_trees)
+            pdf[out] = model.predict(pdf[feats].to_numpy(dtype=float), n_trees)
             yield pdf
 
     return df.mapInPandas(batches, schema)

@@ -6,11 +6,10 @@ same application that ask for the same settings on the same, unchanged data.
 
 from __future__ import annotations
 
-import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meterflow.operators import baselines, rollup
 from meterflow.operators import features as feat
@@ -26,9 +25,10 @@ from meterflow.sources.tables import Tables, requested_hours
 TARGET = feat.TARGET
 FEATURES = feat.FEATURES
 BASELINE = fc.BoostSettings()
-MAX_ROUNDS = 1000
+LONG = replace(BASELINE, n_estimators=1000)  # stopped early
 PATIENCE = 50
 N_TRIALS = 10
+FOLDS = 3
 
 _FITS: dict[tuple, object] = {}
 
@@ -45,7 +45,7 @@ def _memo(spark: SparkSession, key: tuple, make):
 # ---------------------------------------------------------------- shared fits
 
 def baseline_model(spark: SparkSession, data_dir: str, settings: fc.BoostSettings = BASELINE,
-                   features: DataFrame | None = None):
+                   features: DataFrame | None = None) -> fc.Boosted:
     """The forecaster fitted on all site feature rows (shared within the application).
 
     ``features`` may pass the feature rows of ``data_dir`` when the caller has
@@ -53,18 +53,10 @@ def baseline_model(spark: SparkSession, data_dir: str, settings: fc.BoostSetting
     """
     def make():
         ft = features if features is not None else site_features(Tables(spark, data_dir))
-        rows = fc.prepared(ft, FEATURES, TARGET)
-        model, n = fc.fit(rows, TARGET, settings), rows.count()
-        rows.unpersist()
-        return model, n
+        return fc.fit(ft, FEATURES, TARGET, settings)
     return _memo(spark, ("baseline", data_dir, settings), make)
 
 
-def baseline_ensemble(spark: SparkSession, data_dir: str) -> fc.TreeEnsemble:
-    model, _ = baseline_model(spark, data_dir)
-    return _memo(spark, ("baseline-ensemble", data_dir), lambda: fc.export_ensemble(model, spark))
-
-
 def split_rows(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
     t = Tables(spark, data_dir)
     if cutoff is None:
@@ -72,19 +64,10 @@ def split_rows(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
     return feat.time_split(site_features(t), cutoff)
 
 
-def holdout_fit(spark: SparkSession, data_dir: str, cutoff=None):
-    """Early-stopped fit on 'train' rows, scored on 'holdout' rows (shared)."""
+def holdout_fit(spark: SparkSession, data_dir: str, cutoff=None) -> fc.Boosted:
+    """Early-stopped fit on 'train' rows, measured on 'holdout' rows (shared)."""
     def make():
-        s = split_rows(spark, data_dir, cutoff).persist()
-        train = s.where(F.col("split") == "train")
-        hold = s.where(F.col("split") == "holdout")
-        n_train, n_hold = train.count(), hold.count()
-        if n_train == 0 or n_hold == 0:
-            raise ValueError(f"empty side of the split: train={n_train}, holdout={n_hold}")
-        ptrain, phold = fc.prepared(train, FEATURES, TARGET), fc.prepared(hold, FEATURES, TARGET)
-        result = fc.fit_early_stopping(ptrain, phold, TARGET, BASELINE, MAX_ROUNDS, PATIENCE)
-        _release(ptrain, phold)
-        return result, n_train, n_hold, hold
+        return fc.fit(split_rows(spark, data_dir, cutoff), FEATURES, TARGET, LONG, F.col("split") == "holdout", PATIENCE)
     return _memo(spark, ("holdout", data_dir, str(cutoff)), make)
 
 
@@ -93,34 +76,26 @@ def holdout_fit(spark: SparkSession, data_dir: str, cutoff=None):
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the baseline forecaster (500 trees, rate 0.05, 31 leaves, seed 42) on all
     feature rows; returns its size and training error."""
-    model, n = baseline_model(spark, data_dir)
-    rows = fc.prepared(site_features(Tables(spark, data_dir)), FEATURES, TARGET)
-    mse = model.evaluateEachIteration(rows, "squared")[-1]
-    rows.unpersist()
-    return spark.createDataFrame(
-        [(int(n), int(model.getNumTrees), float(math.sqrt(mse)))],
-        "n_train bigint, n_trees int, train_rmse double")
+    model = baseline_model(spark, data_dir)
+    scored = fc.predict_frame(site_features(Tables(spark, data_dir)).select(TARGET, *FEATURES), model.ensemble, FEATURES)
+    error = scored.agg(F.sqrt(F.avg(F.pow(F.col(TARGET) - F.col("predicted"), F.lit(2))))).first()[0]
+    return spark.createDataFrame([(model.n_train, model.ensemble.n_trees, error)],
+                                 "n_train bigint, n_trees int, train_rmse double")
 
 
 def holdout_train(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
     """Early-stopped fit (up to 1,000 rounds, patience 50) on the rows before ``cutoff``
     (default: the last site hour minus 720 hours)."""
-    result, n_train, n_hold, _ = holdout_fit(spark, data_dir, cutoff)
-    return spark.createDataFrame(
-        [(int(n_train), int(n_hold), int(result.best_round), float(result.best_rmse))],
-        "n_train bigint, n_holdout bigint, best_round int, holdout_rmse double")
-
-
-def _holdout_ensemble(spark: SparkSession, data_dir: str, cutoff) -> fc.TreeEnsemble:
-    result, _, _, _ = holdout_fit(spark, data_dir, cutoff)
-    return _memo(spark, ("holdout-ensemble", data_dir, str(cutoff)), lambda: fc.export_ensemble(result.model, spark))
+    fitted = holdout_fit(spark, data_dir, cutoff)
+    return spark.createDataFrame([(fitted.n_train, fitted.n_valid, fitted.best_round, fitted.best_rmse)],
+                                 "n_train bigint, n_holdout bigint, best_round int, holdout_rmse double")
 
 
 def _holdout_predictions(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
-    result, _, _, hold = holdout_fit(spark, data_dir, cutoff)
-    ens = _holdout_ensemble(spark, data_dir, cutoff)
-    return fc.predict_frame(hold.select("site", "dt", TARGET, *FEATURES), ens, FEATURES,
-                            n_trees=result.best_round)
+    fitted = holdout_fit(spark, data_dir, cutoff)
+    hold = split_rows(spark, data_dir, cutoff).where(F.col("split") == "holdout")
+    return fc.predict_frame(hold.select("site", "dt", TARGET, *FEATURES), fitted.ensemble, FEATURES,
+                            n_trees=fitted.best_round)
 
 
 def score_holdout(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
@@ -131,11 +106,11 @@ def score_holdout(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
 
 def holdout_backtest(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
     """Holdout MAE, RMSE and SMAPE of the early-stopped forecaster trained before ``cutoff``."""
-    result, _, _, _ = holdout_fit(spark, data_dir, cutoff)
+    fitted = holdout_fit(spark, data_dir, cutoff)
     p = _holdout_predictions(spark, data_dir, cutoff).withColumn("model", F.lit("gbt_holdout"))
     m = baselines.accuracy(p, ["model"], TARGET, "predicted")
     return m.select("model", F.col("n").alias("n_holdout"),
-                    F.lit(int(result.best_round)).alias("best_round"), "MAE", "RMSE", "SMAPE")
+                    F.lit(fitted.best_round).alias("best_round"), "MAE", "RMSE", "SMAPE")
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,72 +129,41 @@ SELECT site, 'seasonal_naive_24' AS model, count(*) AS n, avg(abs(lag_24 - hourl
 FROM h GROUP BY site""")
 
 
-def _release(*frames: DataFrame) -> None:
-    """Drop cached training data once the fits that needed it are done."""
-    for f in frames:
-        f.unpersist()
-
-
-def _fold_rows(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
+def fold_rows(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
+    """Feature rows of each validation fold, as parts to fit models on."""
     ft = features if features is not None else site_features(Tables(spark, data_dir))
-    folds = feat.time_series_folds(ft, ["site"])
-    return folds.persist()
+    return feat.time_series_folds(ft, ["site"]).withColumns({"part": F.col("fold"), "held": F.col("role") == "valid"})
 
 
-def _fold_sets(folds: DataFrame, fold: int):
-    f = folds.where(F.col("fold") == fold)
-    return (fc.prepared(f.where(F.col("role") == "train"), FEATURES, TARGET),
-            fc.prepared(f.where(F.col("role") == "valid"), FEATURES, TARGET))
-
-
-def cv_folds(spark: SparkSession, data_dir: str):
-    """Per-fold (fold, n_train, n_valid, mae) of the baseline settings (shared)."""
+def cv_folds(spark: SparkSession, data_dir: str) -> list[fc.Boosted]:
+    """The baseline settings fitted on each fold (shared)."""
     def make():
-        folds = _fold_rows(spark, data_dir)
-        sets = [_fold_sets(folds, i) for i in range(3)]
-
-        def task(i):
-            train, valid = sets[i]
-            model = fc.fit(train, TARGET, BASELINE)
-            return i, train.count(), valid.count(), model.evaluateEachIteration(valid, "absolute")[-1]
-
-        out = fc.run_parallel([lambda i=i: task(i) for i in range(3)])
-        _release(folds, *[d for pair in sets for d in pair])
-        return out
+        jobs = [fc.Job(BASELINE, fold) for fold in range(FOLDS)]
+        return fc.fit_models(fold_rows(spark, data_dir), FEATURES, TARGET, jobs, with_trees=False)
     return _memo(spark, ("cv", data_dir), make)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold time-ordered CV MAE of the baseline settings (no early stopping)."""
-    rows = cv_folds(spark, data_dir)
-    cv = sum(r[3] for r in rows) / len(rows)
-    return spark.createDataFrame([(int(i), int(a), int(b), float(m), float(cv)) for i, a, b, m in rows],
+    folds = cv_folds(spark, data_dir)
+    mean = sum(f.absolute[-1] for f in folds) / len(folds)
+    return spark.createDataFrame([(i, f.n_train, f.n_valid, f.absolute[-1], mean) for i, f in enumerate(folds)],
                                  "fold int, n_train bigint, n_valid bigint, mae double, cv_mae double")
 
 
 def tune(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS, seed: int = 42,
-         features: DataFrame | None = None):
-    """Seeded random search; every (trial, fold) fit runs as its own concurrent Spark job.
+         features: DataFrame | None = None) -> tuple[list[fc.BoostSettings], dict[int, float], int]:
+    """Seeded random search: the trials, their validation MAE and the best one.
 
-    ``features`` may pass the feature rows of ``data_dir`` if already at hand.
+    All trials and folds are fitted at once.  ``features`` may pass the feature rows of
+    ``data_dir`` if already at hand.
     """
     def make():
-        folds = _fold_rows(spark, data_dir, features)
-        sets = [_fold_sets(folds, i) for i in range(3)]
         trials = fc.draw_trials(n_trials, seed)
-
-        def task(t, i):
-            train, valid = sets[i]
-            r = fc.fit_early_stopping(train, valid, TARGET, trials[t], trials[t].n_estimators, PATIENCE)
-            return t, i, r.best_mae, r.best_round
-
-        results = fc.run_parallel([lambda t=t, i=i: task(t, i)
-                                   for t in range(n_trials) for i in range(3)])
-        _release(folds, *[d for pair in sets for d in pair])
-        maes = {t: [m for tt, _, m, _ in results if tt == t] for t in range(n_trials)}
-        val = {t: sum(v) / len(v) for t, v in maes.items()}
-        best = min(val, key=lambda t: (val[t], t))
-        return trials, val, best
+        jobs = [fc.Job(settings, fold, PATIENCE) for settings in trials for fold in range(FOLDS)]
+        fits = fc.fit_models(fold_rows(spark, data_dir, features), FEATURES, TARGET, jobs, with_trees=False)
+        val = {t: sum(f.best_mae for f in fits[FOLDS * t:FOLDS * (t + 1)]) / FOLDS for t in range(n_trials)}
+        return trials, val, min(val, key=lambda t: (val[t], t))
     return _memo(spark, ("tune", data_dir, n_trials, seed), make)
 
 
@@ -249,21 +193,17 @@ def tune_forecaster(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS
                                        "val_mae double, is_best boolean")
 
 
-def tuned_model(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS):
+def tuned_model(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS) -> fc.Boosted:
     trials, _, best = tune(spark, data_dir, n_trials)
     return baseline_model(spark, data_dir, trials[best])
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten features of the baseline forecaster by total split gain, as shares."""
-    model, _ = baseline_model(spark, data_dir)
-    g = fc.split_gains(model, spark, FEATURES)
-    total = g.agg(F.sum("gain")).first()[0] or 0.0
-    pdf = g.toPandas()
-    pdf["importance"] = pdf["gain"] / total if total > 0 else 0.0
-    pdf = pdf.sort_values(["importance", "feature"], ascending=[False, True]).head(10)
-    pdf["rank"] = range(1, len(pdf) + 1)
-    return spark.createDataFrame(pdf[["feature", "importance", "rank"]],
+    gains = baseline_model(spark, data_dir).ensemble.gains(len(FEATURES))
+    total = gains.sum() or 1.0
+    first = sorted(zip(-gains / total, FEATURES))[:10]
+    return spark.createDataFrame([(name, float(-share), rank) for rank, (share, name) in enumerate(first, 1)],
                                  "feature string, importance double, rank int")
 
 
@@ -281,26 +221,15 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, cutoff=None) -> Dat
             "calendar_sensor_lag": sensor + ["lag_1", "lag_24", "lag_168", "rolling_mean_24",
                                              "rolling_std_24"]}
 
-    def task(name):
-        fs = sets[name]
-        data = rows.dropna(subset=[TARGET, *fs])
-        train = data.where(F.col("dt") < F.lit(cutoff).cast("timestamp_ntz"))
-        hold = data.where(F.col("dt") >= F.lit(cutoff).cast("timestamp_ntz"))
-        n_train, n_hold = train.count(), hold.count()
-        if n_train == 0 or n_hold == 0:
-            raise ValueError(f"{name}: empty side of the split: train={n_train}, holdout={n_hold}")
-        ptrain, phold = fc.prepared(train, fs, TARGET), fc.prepared(hold, fs, TARGET)
-        r = fc.fit_early_stopping(ptrain, phold, TARGET, BASELINE, MAX_ROUNDS, PATIENCE)
-        _release(ptrain, phold)
-        ens = fc.export_ensemble(r.model, spark)
-        pred = fc.predict_frame(hold.select(TARGET, *fs), ens, fs, n_trees=r.best_round)
-        m = baselines.accuracy(pred.withColumn("model", F.lit(name)), ["model"], TARGET, "predicted")
-        return m.first()
-
-    out = fc.run_parallel([lambda n=n: task(n) for n in sets])
-    return spark.createDataFrame([(r["model"], int(r["n"]), float(r["MAE"]), float(r["RMSE"]),
-                                   None if r["SMAPE"] is None else float(r["SMAPE"])) for r in out],
-                                 "model string, n_holdout bigint, MAE double, RMSE double, SMAPE double")
+    out = None
+    for name, chosen in sets.items():
+        data = rows.dropna(subset=[TARGET, *chosen])
+        held = F.col("dt") >= F.lit(cutoff).cast("timestamp_ntz")
+        fitted = fc.fit(data, chosen, TARGET, LONG, held, PATIENCE)
+        scored = fc.predict_frame(data.where(held).select(TARGET, *chosen), fitted.ensemble, chosen, n_trees=fitted.best_round)
+        row = baselines.accuracy(scored.withColumn("model", F.lit(name)), ["model"], TARGET, "predicted")
+        out = row if out is None else out.unionByName(row)
+    return out.select("model", F.col("n").alias("n_holdout"), "MAE", "RMSE", "SMAPE")
 
 
 # ---------------------------------------------------------------- forecasts
@@ -312,8 +241,8 @@ def site_requests(tables: Tables) -> DataFrame:
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour-by-hour forecast of each site's requested hours, predictions fed back as history."""
     t = Tables(spark, data_dir)
-    ens = baseline_ensemble(spark, data_dir)
-    out = recursive(site_hourly(t), site_requests(t), ens, ["site"])
+    model = baseline_model(spark, data_dir)
+    out = recursive(site_hourly(t), site_requests(t), model.ensemble, ["site"])
     return out.select("site", "dt", "step", TARGET)
 
 
@@ -324,9 +253,9 @@ def forecast_from_stored(spark: SparkSession, data_dir: str, models_dir: str, ru
     them.  ``run`` names the run; by default the one of least validation MAE is used.
     """
     run = runlog.best_stored_run(spark, f"{models_dir}/runs", run)
-    model = runlog.load_model(f"{models_dir}/models", run)
+    model = fc.from_model_frame(runlog.load_model(spark, f"{models_dir}/models", run), FEATURES)
     t = Tables(spark, data_dir)
-    out = recursive(site_hourly(t), site_requests(t), fc.export_ensemble(model.stages[-1], spark), ["site"])
+    out = recursive(site_hourly(t), site_requests(t), model, ["site"])
     return out.select("site", "dt", "step", TARGET, F.lit(run).alias("run"))
 
 
@@ -348,12 +277,11 @@ def forecast_accuracy_by_horizon(spark: SparkSession, data_dir: str, cutoff=None
     if cutoff is None:
         first, last = site.agg(F.min("dt"), F.max("dt")).first()
         cutoff = last - (last - first) / 4
-    result, _, _, _ = holdout_fit(spark, data_dir, cutoff)
-    ens = _holdout_ensemble(spark, data_dir, cutoff)
+    fitted = holdout_fit(spark, data_dir, cutoff)
     before = site.where(F.col("dt") < F.lit(cutoff).cast("timestamp_ntz"))
     after = site.where(F.col("dt") >= F.lit(cutoff).cast("timestamp_ntz"))
     asked = after.select("site", "dt")
-    gbt = (recursive(before, asked, ens.prefix(result.best_round), ["site"])
+    gbt = (recursive(before, asked, fitted.ensemble.prefix(fitted.best_round), ["site"])
            .withColumn("model", F.lit("gbt_recursive")))
     steps = gbt.select("site", "dt", "step")
     base = (baselines.hour_profile_forecast(before, asked, ["site"]).join(steps, ["site", "dt"], "inner")

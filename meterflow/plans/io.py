@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterflow.operators import forecaster as fc
 from meterflow.operators import rollup
 from meterflow.operators.demand import latest_versions
-from meterflow.operators.features import FEATURES, TARGET
+from meterflow.operators.features import FEATURES
 from meterflow.plans import forecasting
 from meterflow.plans.anomalies import module_scored, site_scored
 from meterflow.plans.series import module_zscore, site_features
@@ -120,27 +120,19 @@ def read_results(spark: SparkSession, data_dir: str, path: str | None = None) ->
 
 
 def save_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the fitted forecaster as a pipeline with its run, reload it and rescore.
-
-    The stored pipeline assembles the feature vector itself, so a later job
-    scores raw feature rows exactly as this one does.
-    """
+    """Store the fitted forecaster with its run, reload it and score all feature rows with both."""
     out = out_dir or work_dir(spark, "models")
-    rows = site_features(Tables(spark, data_dir)).select("site", "dt", TARGET, *FEATURES)
-    gbt, _ = forecasting.baseline_model(spark, data_dir)
-    model = fc.as_pipeline(gbt, FEATURES)
+    model = forecasting.baseline_model(spark, data_dir).ensemble
     run_id = runlog.new_run_id()
-    path = runlog.save_model(model, os.path.join(out, "models"), run_id)
+    path = runlog.save_model(fc.model_frame(spark, model, FEATURES), os.path.join(out, "models"), run_id)
     runlog.log_runs(spark, os.path.join(out, "runs"), [{
         "run_id": run_id, "kind": "final", "params": forecasting.BASELINE.as_params(),
         "features": FEATURES, "val_mae": None}])
-    loaded = runlog.load_model(os.path.join(out, "models"), run_id)
-    a = model.transform(rows).select("site", "dt", F.col("prediction").alias("p0"))
-    b = loaded.transform(rows).select("site", "dt", F.col("prediction").alias("p1"))
-    diff = a.join(b, ["site", "dt"]).agg(F.count(F.lit(1)).alias("n_scored"),
-                                         F.max(F.abs(F.col("p0") - F.col("p1"))).alias("max_abs_diff"))
-    return diff.select(F.lit(run_id).alias("run_id"), F.lit(path).alias("model_path"),
-                       F.lit(gbt.getNumTrees).alias("n_trees"), "n_scored", "max_abs_diff")
+    loaded = fc.from_model_frame(runlog.load_model(spark, os.path.join(out, "models"), run_id), FEATURES)
+    rows = fc.predict_frame(site_features(Tables(spark, data_dir)).select(*FEATURES), model, FEATURES, "fitted")
+    both = fc.predict_frame(rows, loaded, FEATURES, "stored")
+    return both.agg(F.lit(run_id).alias("run_id"), F.lit(path).alias("model_path"), F.lit(model.n_trees).alias("n_trees"),
+                    F.count(F.lit(1)).alias("n_scored"), F.max(F.abs(F.col("fitted") - F.col("stored"))).alias("max_abs_diff"))
 
 
 def run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

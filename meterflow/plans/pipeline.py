@@ -63,12 +63,11 @@ def forecast_run(spark: SparkSession, data_dir: str, output_dir: str | None = No
         trial_settings, val, best = forecasting.tune(spark, data_dir, trials, features=ft)
         settings = trial_settings[best]
         records = forecasting.trial_records(trial_settings, val, best, run_id)
-    model, _ = forecasting.baseline_model(spark, data_dir, settings, features=ft)
-    runlog.save_model(fc.as_pipeline(model, FEATURES), os.path.join(out, "models"), run_id)
-    ensemble = fc.export_ensemble(model, spark)
+    model = forecasting.baseline_model(spark, data_dir, settings, features=ft).ensemble
+    runlog.save_model(fc.model_frame(spark, model, FEATURES), os.path.join(out, "models"), run_id)
     runlog.log_runs(spark, log, records)
 
-    forecast = recursive_forecast(site, requested_hours(t.horizon), ensemble, ["site"])
+    forecast = recursive_forecast(site, requested_hours(t.horizon), model, ["site"])
     rows = forecasting.forecast_rows(forecast.select("site", "dt", TARGET))
     forecast_path = results.write_csv(rows, os.path.join(out, "forecast"), partition_by=["site"])
 

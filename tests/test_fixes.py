@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from meterflow.functions import parse_packed_time
-from meterflow.operators import autocorr, forecaster, outliers, profile, quantiles
+from meterflow.operators import autocorr, outliers, profile, quantiles, trees
 from meterflow.plans import forecasting
 from meterflow.streaming import upsert
 
@@ -27,11 +27,9 @@ def test_constant_series_has_no_autocorrelation():
     assert np.isnan(autocorr.acf_values(np.full(40, 230.3), 5)).all()
 
 
-@pytest.mark.parametrize("more", [0, 45, 200])
-def test_later_gains_after_the_patience_do_not_count(more):
-    curve = [10.0, 9.0, 8.0, 7.0, 6.0] + [6.5] * 50 + [1.0] * more
-    assert forecaster.stopped_round(curve, 50) == (5, True)
-    assert forecaster.stopped_round(curve[:40], 50) == (5, False)
+def test_training_stops_at_the_first_full_patience():
+    curve = [10.0, 9.0, 8.0, 7.0, 6.0] + [6.5] * 50
+    assert trees.stops(curve, 50) and not trees.stops(curve[:-1], 50) and not trees.stops(curve, None)
 
 
 def test_quartiles_of_mostly_tied_values(spark):
@@ -70,7 +68,7 @@ def test_readings_after_an_open_ended_run_are_merged(spark, tmp_path):
 
 
 def test_backtest_before_a_cutoff(spark, sf01, monkeypatch):
-    monkeypatch.setattr(forecasting, "MAX_ROUNDS", 6)
+    monkeypatch.setattr(forecasting, "LONG", trees.BoostSettings(n_estimators=6))
     monkeypatch.setattr(forecasting, "PATIENCE", 3)
     cutoff = datetime.datetime(2026, 1, 20)
     trained = forecasting.holdout_train(spark, sf01, cutoff).first()

@@ -1,7 +1,8 @@
-"""Forecaster: exported trees reproduce MLlib, early stopping, recursion semantics."""
+"""Forecaster: boosting against a plain search, early stopping, distributed fits, recursion semantics."""
 
 import datetime as dt
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -9,8 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.operators import forecaster as fc
+from meterflow.operators import trees
 from meterflow.operators.features import FEATURES, feature_table
 from meterflow.operators.recursive import forecast_one, recursive_forecast
+from meterflow.operators.trees import BoostSettings
+from meterflow.plans import forecasting
+from meterflow.sources import runlog
 
 T0 = dt.datetime(2026, 1, 5)
 
@@ -28,38 +33,96 @@ def seasonal(spark, days=20, keys=("A", "B")):
 @pytest.fixture(scope="module")
 def small_fit(spark):
     ft = feature_table(seasonal(spark), ["site"]).persist()
-    rows = fc.prepared(ft, FEATURES, "hourly_pow")
-    settings = fc.BoostSettings(n_estimators=8)
-    model = fc.fit(rows, "hourly_pow", settings)
-    return ft, rows, model
-
-
-def test_export_reproduces_transform(spark, small_fit):
-    ft, rows, model = small_fit
-    ens = fc.export_ensemble(model, spark)
-    assert ens.n_trees == 8
-    pdf = model.transform(fc.assemble(ft, FEATURES)).select(*FEATURES, "prediction").toPandas()
-    mine = ens.predict(pdf[FEATURES].to_numpy(dtype=float))
-    assert np.allclose(mine, pdf["prediction"].to_numpy(), rtol=0, atol=1e-9)
-    via_spark = fc.predict_frame(ft.select(*FEATURES), ens, FEATURES).toPandas()
-    assert np.isfinite(via_spark["predicted"]).all()
+    return ft, fc.fit(ft, FEATURES, "hourly_pow", BoostSettings(n_estimators=8), F.col("dt") >= T0 + dt.timedelta(days=16))
+
+
+def made_up(n=240, seed=3):
+    rng = np.random.default_rng(seed)
+    x = np.column_stack([rng.integers(0, 6, n), rng.normal(size=n).round(1), rng.normal(size=n)]).astype(float)
+    return x, 100 + 10 * np.sin(x[:, 0]) + 5 * (x[:, 1] > 0.3) + rng.normal(size=n), rng.integers(-2**62, 2**62, n)
+
+
+def plain_boosting(x, y, settings):
+    """Every threshold of every leaf is tried; the split of largest gain comes first."""
+    score = np.full(len(y), y.mean())
+    for _ in range(settings.n_estimators):
+        rest, leaves = y - score, [np.arange(len(y))]
+        while len(leaves) < settings.num_leaves:
+            best = (0, None, None, None)
+            for k, rows in enumerate(leaves):
+                for f in range(x.shape[1]):
+                    for cut in np.unique(x[rows, f])[:-1]:
+                        left, right = rows[x[rows, f] <= cut], rows[x[rows, f] > cut]
+                        if min(len(left), len(right)) >= settings.min_child_samples:
+                            gain = sum(rest[r].sum() ** 2 / len(r) for r in (left, right)) - rest[rows].sum() ** 2 / len(rows)
+                            best = max(best, (gain, k, left, right), key=lambda b: b[0])
+            if best[1] is None:
+                break
+            leaves[best[1]:best[1] + 1] = best[2:]
+        for rows in leaves:
+            score[rows] += settings.learning_rate * rest[rows].mean()
+    return score
+
+
+@pytest.mark.parametrize("leaves", [2, 7, 31])
+def test_boosting_equals_a_plain_search(leaves):
+    x, y, marks = made_up()
+    settings = BoostSettings(n_estimators=4, learning_rate=0.3, num_leaves=leaves, min_child_samples=5)
+    got = trees.boost(x, y, np.zeros(len(y), bool), marks, settings).ensemble
+    assert np.allclose(got.predict(x), plain_boosting(x, y, settings), rtol=0, atol=1e-5)
+    assert max(np.count_nonzero(t.feature < 0) for t in got.trees) == leaves
+
+
+def test_training_stops_fifty_rounds_after_the_best():
+    x, y, marks = made_up(600)
+    held = np.arange(600) >= 400
+    got = trees.boost(x, y, held, marks, BoostSettings(n_estimators=1000, learning_rate=0.2), patience=50)
+    assert got.ensemble.n_trees == len(got.squared) == got.best_round + 50
+    assert got.best_rmse ** 2 == min(got.squared)
+    best = got.ensemble.prefix(got.best_round).predict(x[held])
+    assert np.mean((best - y[held]) ** 2) == pytest.approx(got.best_rmse ** 2)
+    assert np.mean(np.abs(best - y[held])) == pytest.approx(got.best_mae)
+
+
+def test_row_order_and_sampling():
+    x, y, marks = made_up()
+    settings = BoostSettings(n_estimators=5, subsample=0.7, colsample_bytree=0.7)
+    order = np.random.default_rng(1).permutation(len(y))
+    fits = [trees.boost(x[o], y[o], np.zeros(len(y), bool), marks[o], settings).ensemble for o in (slice(None), order)]
+    assert (fits[0].predict(x) == fits[1].predict(x)).all()
+    taken = [settings.sampled(marks, k).mean() for k in range(40)]
+    assert 0.67 < np.mean(taken) < 0.73 and len({settings.features(9, k).tobytes() for k in range(20)}) > 5
+
+
+def test_models_over_all_tasks_equal_those_in_one(spark, monkeypatch):
+    monkeypatch.setattr(fc, "STORED_ROUNDS", 2)
+    x, y, _ = made_up()
+    rows = spark.createDataFrame([(*a, b, k % 2, k % 5 == 0) for k, (a, b) in enumerate(zip(x.tolist(), y.tolist()))],
+                                 "a double, b double, c double, y double, part int, held boolean").repartition(3)
+    settings = BoostSettings(n_estimators=3, learning_rate=0.3, num_leaves=6, min_child_samples=5)
+    jobs = [fc.Job(settings, 0), fc.Job(replace(settings, subsample=0.8, colsample_bytree=0.7, n_estimators=2), 1, patience=1)]
+    one, spread = (fc.fit_models(rows, ["a", "b", "c"], "y", jobs, rows_in_task=n) for n in (10**6, 0))
+    for a, b in zip(one, spread, strict=True):
+        assert (a.n_train, a.n_valid, a.best_round) == (b.n_train, b.n_valid, b.best_round) and a.n_valid
+        assert np.allclose(a.squared, b.squared, rtol=1e-12) and np.allclose(a.absolute, b.absolute, rtol=1e-12)
+        assert (a.ensemble.predict(x) == b.ensemble.predict(x)).all()
+
+
+def test_empty_sides_fail(spark):
+    rows = spark.createDataFrame([(1.0, 2.0, 0, True)], "a double, y double, part int, held boolean")
+    with pytest.raises(ValueError, match="learn"):
+        fc.fit_models(rows, ["a"], "y", [fc.Job(BoostSettings())])
+    with pytest.raises(ValueError, match="measure"):
+        fc.fit_models(rows.withColumn("held", F.lit(False)), ["a"], "y", [fc.Job(BoostSettings(), patience=5)])
 
 
 def test_model_beats_mean_on_seasonal_signal(spark, small_fit):
-    ft, rows, model = small_fit
-    mae_model = model.evaluateEachIteration(rows, "absolute")[-1]
-    y = ft.select("hourly_pow").toPandas()["hourly_pow"]
-    assert mae_model < float((y - y.mean()).abs().mean())
-
-
-def test_early_stopping_keeps_best_round(spark, small_fit):
-    ft, _, _ = small_fit
-    train = fc.prepared(ft.where(F.col("dt") < T0 + dt.timedelta(days=16)), FEATURES, "hourly_pow")
-    valid = fc.prepared(ft.where(F.col("dt") >= T0 + dt.timedelta(days=16)), FEATURES, "hourly_pow")
-    r = fc.fit_early_stopping(train, valid, "hourly_pow", fc.BoostSettings(), max_rounds=12, patience=3, first=4)
-    assert 1 <= r.best_round <= 12
-    assert r.curve[r.best_round - 1] == min(r.curve[: r.best_round + 3])
-    assert r.best_mae == r.abs_curve[r.best_round - 1]
+    ft, model = small_fit
+    held = ft.where(F.col("dt") >= T0 + dt.timedelta(days=16))
+    y = held.toPandas()["hourly_pow"]
+    assert len(y) == model.n_valid and model.absolute[-1] < float((y - y.mean()).abs().mean())
+    scored = fc.predict_frame(held.select("hourly_pow", *FEATURES), model.ensemble, FEATURES).toPandas()
+    assert (scored["predicted"] - scored["hourly_pow"]).abs().mean() == pytest.approx(model.absolute[-1])
 
 
 class LagPlusOne:
@@ -76,8 +139,7 @@ def test_recursion_feeds_predictions_back():
 
 
 def test_recursive_forecast_first_step_equals_batch_prediction(spark, small_fit):
-    _, _, model = small_fit
-    ens = fc.export_ensemble(model, spark)
+    ens = small_fit[1].ensemble
     hist = seasonal(spark, days=10, keys=("A",))
     last = T0 + dt.timedelta(hours=10 * 24 - 1)
     req = spark.createDataFrame([("A", last + dt.timedelta(hours=h)) for h in (1, 2, 3)],
@@ -102,18 +164,13 @@ def test_trials_are_seeded_and_in_range():
 
 
 def test_saved_model_scores_identically_and_runs_are_logged(spark, small_fit, tmp_path):
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.feature import VectorAssembler
-
-    from meterflow.sources import runlog
-    ft, _, model = small_fit
-    pipe = PipelineModel(stages=[VectorAssembler(inputCols=FEATURES, outputCol=fc.FEATURES_COL), model])
+    ft, model = small_fit
     run_id = runlog.new_run_id()
-    runlog.save_model(pipe, str(tmp_path / "models"), run_id)
-    loaded = runlog.load_model(str(tmp_path / "models"), run_id)
-    a = pipe.transform(ft).select("site", "dt", "prediction").toPandas().sort_values(["site", "dt"])
-    b = loaded.transform(ft).select("site", "dt", "prediction").toPandas().sort_values(["site", "dt"])
-    assert np.array_equal(a["prediction"].to_numpy(), b["prediction"].to_numpy())
+    runlog.save_model(fc.model_frame(spark, model.ensemble, FEATURES), str(tmp_path / "models"), run_id)
+    loaded = fc.from_model_frame(runlog.load_model(spark, str(tmp_path / "models"), run_id), FEATURES)
+    x = ft.select(*FEATURES).toPandas().to_numpy(dtype=float)
+    assert (loaded.predict(x) == model.ensemble.predict(x)).all() and loaded.n_trees == 8
+    assert np.allclose(loaded.prefix(3).predict(x), loaded.predict(x, n_trees=3), rtol=0, atol=1e-12)
     log = str(tmp_path / "runs")
     runlog.log_runs(spark, log, [{"run_id": "a", "kind": "trial", "params": {"x": "1"}, "features": FEATURES,
                                   "val_mae": 3.0}])
@@ -123,36 +180,84 @@ def test_saved_model_scores_identically_and_runs_are_logged(spark, small_fit, tm
     assert runlog.best_run(spark, log) == run_id
 
 
-def test_ensemble_prefix_is_the_early_round_model(spark, small_fit):
-    ft, _, model = small_fit
-    ens = fc.export_ensemble(model, spark)
-    x = ft.select(*FEATURES).toPandas().to_numpy(dtype=float)
-    assert np.allclose(ens.prefix(3).predict(x), ens.predict(x, n_trees=3), rtol=0, atol=1e-12)
-    assert ens.prefix(3).n_trees == 3
-
-
-def test_tuning_search_picks_least_cv_mae(spark, sf001, monkeypatch):
-    from meterflow.plans import forecasting
-
-    class FakeResult:
-        def __init__(self, mae):
-            self.best_mae, self.best_round = mae, 7
-
-    # A stand-in fit: validation MAE depends only on the trial's leaf count, and trials 3 and 5 tie.
-    trials = fc.draw_trials(10, 42)
-    target = {3: 1.0, 5: 1.0}
-
-    def fake_fit(train, valid, label, settings, max_rounds, patience):
-        t = trials.index(settings)
-        return FakeResult(target.get(t, 2.0 + settings.num_leaves / 1000))
-
-    refits = []
-    monkeypatch.setattr(forecasting, "_FITS", {})
-    monkeypatch.setattr(forecasting.fc, "fit_early_stopping", fake_fit)
-    monkeypatch.setattr(forecasting, "baseline_model",
-                        lambda spark, data_dir, settings=None, features=None: refits.append(settings) or (None, 0))
-    out = forecasting.tune_forecaster(spark, sf001).toPandas().sort_values("trial")
-    assert list(out["trial"]) == list(range(10))
-    assert out["is_best"].sum() == 1 and int(out.loc[out["is_best"], "trial"].iloc[0]) == 3
-    assert out.loc[out["trial"] == 3, "val_mae"].iloc[0] == pytest.approx(1.0)
-    assert refits == [trials[3]]
+def fold_arrays(spark, folder):
+    """Per fold the training and validation rows of the site features, as plain arrays."""
+    rows = forecasting.fold_rows(spark, folder).toPandas()
+    side = lambda part: (part[FEATURES].to_numpy(float), part["hourly_pow"].to_numpy())
+    return [(side(f[~f.held]), side(f[f.held])) for _, f in rows.groupby("fold")]
+
+
+def test_cross_validation_and_tuning(spark, sf01):
+    """The baseline and the chosen trial, fitted again fold by fold outside Spark."""
+    folds = fold_arrays(spark, sf01)
+
+    def errors(settings, patience):
+        for (x, y), (vx, vy) in folds:
+            held = np.arange(len(y) + len(vy)) >= len(y)
+            got = trees.boost(np.vstack([x, vx]), np.append(y, vy), held, np.zeros(len(held), np.int64), settings, patience)
+            yield got.best_mae if patience else got.absolute[-1]
+
+    cv = forecasting.cross_validate(spark, sf01).orderBy("fold").toPandas()
+    assert cv["mae"].tolist() == pytest.approx(list(errors(forecasting.BASELINE, None)), rel=1e-9)
+    assert [(a, b) for a, b in zip(cv.n_train, cv.n_valid)] == [(len(t[1]), len(v[1])) for t, v in folds]
+    out = forecasting.tune_forecaster(spark, sf01).orderBy("trial").toPandas()
+    assert out["trial"].tolist() == list(range(10)) and out["is_best"].sum() == 1
+    assert out.loc[out["is_best"], "val_mae"].iloc[0] == out["val_mae"].min()
+    trials, val, best = forecasting.tune(spark, sf01)
+    model = forecasting.tuned_model(spark, sf01).ensemble
+    assert model.n_trees == trials[best].n_estimators
+    assert max(np.count_nonzero(t.feature < 0) for t in model.trees) <= trials[best].num_leaves
+    assert all(out["val_mae"] == [val[t] for t in range(10)]) and (out["val_mae"] > 0).all()
+
+
+def test_training_error_and_importance(spark, sf01):
+    model = forecasting.baseline_model(spark, sf01).ensemble
+    rows = forecasting.site_features(forecasting.Tables(spark, sf01)).toPandas()
+    x, y = rows[FEATURES].to_numpy(float), rows["hourly_pow"].to_numpy()
+    row = forecasting.train_forecaster(spark, sf01).first()
+    assert (row["n_train"], row["n_trees"]) == (len(y), 500)
+    assert row["train_rmse"] == pytest.approx(math.sqrt(np.mean((model.predict(x) - y) ** 2)))
+    # The gain of a split is what it takes off the squared error of the tree's own fit.
+    gains, score = dict.fromkeys(FEATURES, 0.0), np.full(len(y), model.base)
+    for tree in model.trees:
+        rest, waiting = y - score, [(0, np.arange(len(y)))]
+        while waiting:
+            node, own = waiting.pop()
+            spread = lambda r: ((rest[r] - rest[r].mean()) ** 2).sum()
+            if tree.feature[node] < 0:
+                score[own] += tree.value[node]
+                continue
+            left = x[own, tree.feature[node]] <= tree.threshold[node]
+            gains[FEATURES[tree.feature[node]]] += spread(own) - spread(own[left]) - spread(own[~left])
+            waiting += [(tree.left[node], own[left]), (tree.right[node], own[~left])]
+    got = {r["feature"]: r["importance"] for r in forecasting.feature_importance(spark, sf01).collect()}
+    assert got == pytest.approx({f: g / sum(gains.values()) for f, g in gains.items()}, abs=1e-6)
+
+
+def test_holdout_and_feature_sets(spark, sf01):
+    cutoff = T0 + dt.timedelta(days=15)
+    train = forecasting.holdout_train(spark, sf01, cutoff).first()
+    scored = forecasting.score_holdout(spark, sf01, cutoff).toPandas()
+    assert math.sqrt(np.mean((scored.actual - scored.predicted) ** 2)) == pytest.approx(train["holdout_rmse"])
+    assert len(scored) == train["n_holdout"]
+    sets = {r["model"]: r for r in forecasting.compare_feature_sets(spark, sf01, cutoff).collect()}
+    assert set(sets) == {"calendar_sensor", "calendar_sensor_lag"} and all(r["MAE"] <= r["RMSE"] for r in sets.values())
+    assert sets["calendar_sensor_lag"]["n_holdout"] == train["n_holdout"]
+    with pytest.raises(ValueError):
+        forecasting.holdout_train(spark, sf01)  # twenty days leave nothing before the default cutoff
+
+
+def test_forecast_from_a_stored_run(spark, sf001, tmp_path):
+    from meterflow.plans import io
+    for _ in range(2):
+        io.save_model(spark, sf001, str(tmp_path))
+    runs = runlog.read_runs(spark, str(tmp_path / "runs")).orderBy("logged_at").collect()
+    latest = forecasting.forecast_from_stored(spark, sf001, str(tmp_path)).toPandas()
+    assert set(latest["run"]) == {runs[-1]["run_id"]}  # neither has a validation error
+    named = forecasting.forecast_from_stored(spark, sf001, str(tmp_path), runs[0]["run_id"]).toPandas()
+    fresh = forecasting.recursive_forecast(spark, sf001).toPandas()
+    for got in (latest, named):
+        got = got.sort_values(["site", "dt"])["hourly_pow"].tolist()
+        assert got == fresh.sort_values(["site", "dt"])["hourly_pow"].tolist()
+    with pytest.raises(ValueError):
+        forecasting.forecast_from_stored(spark, sf001, str(tmp_path), "unknown")

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.operators.forecaster import BoostSettings
+from meterflow.operators.trees import BoostSettings
 from meterflow.plans import pipeline
 from meterflow.sources import results, runlog
 
@@ -42,26 +42,13 @@ def test_report_and_profile_run(spark, sf001, tmp_path):
             "iqr_outliers", "correlation", "idle"} <= set(prof["section"])
 
 
-def test_forecast_run_tuned_path(spark, sf001, tmp_path, monkeypatch):
-    from dataclasses import replace
-
-    from meterflow.plans import forecasting
-
-    small = [replace(BoostSettings(), n_estimators=3, num_leaves=8 + i) for i in range(2)]
-
-    class FakeResult:
-        def __init__(self, mae):
-            self.best_mae, self.best_round = mae, 2
-
-    # Stand-in fits for the search: the second trial scores better, then the real refit runs.
-    monkeypatch.setattr(forecasting, "_FITS", {})
-    monkeypatch.setattr(forecasting.fc, "draw_trials", lambda n, seed: small[:n])
-    monkeypatch.setattr(forecasting.fc, "fit_early_stopping",
-                        lambda train, valid, label, s, max_rounds, patience: FakeResult(1.0 / s.num_leaves))
+def test_forecast_run_tuned_path(spark, sf001, tmp_path):
     out = str(tmp_path / "tuned")
-    pdf = pipeline.forecast_run(spark, sf001, output_dir=out, trials=2).toPandas()
+    pdf = pipeline.forecast_run(spark, sf001, output_dir=out, trials=3).toPandas()
     assert len(pdf) > 0 and (pdf["may_bill"] == pdf["agg_pow"] * 180).all()
     runs = runlog.read_runs(spark, os.path.join(out, "runs")).toPandas()
-    assert sorted(runs["kind"]) == ["final", "trial", "trial"]
-    final = runs[runs["kind"] == "final"].iloc[0]
-    assert final["params"]["num_leaves"] == "9"
+    assert sorted(runs["kind"]) == ["final", "trial", "trial", "trial"]
+    final, tried = runs[runs["kind"] == "final"].iloc[0], runs[runs["kind"] == "trial"]
+    assert final["val_mae"] == tried["val_mae"].min()
+    best = tried[tried["val_mae"] == final["val_mae"]]["params"]
+    assert any(all(p[k] == v for k, v in final["params"].items()) for p in best)
