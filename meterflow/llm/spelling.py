@@ -252,8 +252,9 @@ def upper_trees(words: DataFrame) -> dict[int, tuple[int, KdTree]]:
     """Per length class the number of its first box and the tree over its boxes."""
     size = F.least(F.length("word"), F.lit(_LONG))
     held = {r["size"]: r["count"] for r in words.groupBy(size.alias("size")).count().collect()}  # at most _LONG rows
-    drawn = words.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLE).toPandas()["word"].tolist()  # bounded by SAMPLE
-    share = len(drawn) / max(1, sum(held.values()))
+    total = max(1, sum(held.values()))
+    drawn = words.select("word").where(F.pmod(F.xxhash64("word"), F.lit(total)) < SAMPLE).toPandas()["word"].tolist()  # about SAMPLE
+    share = len(drawn) / total
     sample = Words.of(drawn)
     points, classes, out, first = sample.points(), np.minimum(sample.sizes, _LONG), {}, 0
     for length in sorted(held):
