@@ -29,42 +29,47 @@ QUERY_STEP = 20
 LEVELS = 64  # a component's weight is that many times its value, rounded down
 SHARD = 4096  # rows with posting lists of their own
 GROUP, BLOCK = 16_384, 4096  # rows and queries that meet in one task
+REST = 0.3  # of the worst result's score, what non-essential terms may add; less means fewer rows to probe
 _PROBED = 8  # terms looked up before weighing up again
-_LARGEST = 1 << 28  # weights stop there, so that scores stay exact
+_TOGETHER = 256  # queries that traverse a shard at once
+_LARGEST = 1 << 23  # weights stop there, which keeps sums of hundreds of products exact
 
 
 class Shard:
-    """Posting lists of some rows, which are in ascending order of id."""
+    """Posting lists of some rows, which are in ascending order of id: per term, each row's weight."""
 
     def __init__(self, ids: np.ndarray, weights: np.ndarray) -> None:
-        self.ids, self.weights = ids, weights
-        term, row = np.nonzero(weights.T)
-        self.ends = np.searchsorted(term, np.arange(weights.shape[1] + 1))
-        self.rows, self.values = row, weights[row, term].astype(float)
-        self.lists = weights.T.astype(float)  # the same weights for looking up single rows
+        self.ids, self.lists = ids, np.ascontiguousarray(weights.T)
         self.high, self.low = np.maximum(weights.max(axis=0), 0), np.minimum(weights.min(axis=0), 0)
 
-    def search(self, query: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows that score ``least`` or more, and their scores; perhaps a few others."""
-        bounds = np.maximum(query * self.high, query * self.low).astype(float)
-        terms = np.argsort(-bounds, kind="stable")
-        left = np.append(np.cumsum(bounds[terms][::-1])[::-1], 0.0)  # what the terms from here on can add
-        if left[0] < least:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        at = int(np.searchsorted(-left, -least, side="right")) if least > 0 else len(terms)  # the essential terms
-        lists = [slice(self.ends[t], self.ends[t + 1]) for t in terms[:at].tolist()]
-        sizes = [s.stop - s.start for s in lists]
-        score = np.bincount(np.concatenate([self.rows[s] for s in lists]) if lists else np.zeros(0, np.int64),
-                            np.concatenate([self.values[s] for s in lists]) * np.repeat(query[terms[:at]], sizes) if lists else None,
-                            len(self.ids))
-        rows = np.flatnonzero(score + left[at] >= least)
-        score = score[rows]
-        for k in range(at, len(terms), _PROBED):
-            some = terms[k:k + _PROBED]
-            score = score + query[some] @ self.lists[some][:, rows]
-            good = score + left[min(k + _PROBED, len(terms))] >= least
-            rows, score = rows[good], score[good]
-        return rows, self.weights[rows] @ query  # whole numbers
+    def search(self, queries: np.ndarray, least: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of query and row, and score, of all rows that score the query's ``least`` or more.
+
+        Queries whose ``least`` is still unknown (minus infinity) get their ``keep`` best and those equal to the last.
+        """
+        size = queries.shape[1]
+        bounds = np.maximum(queries * self.high, queries * self.low)
+        terms = np.argsort(-bounds, axis=1, kind="stable")
+        # What the terms from each place on can add, highest bound first.
+        left = np.take_along_axis(bounds, terms, axis=1)[:, ::-1].cumsum(axis=1)[:, ::-1]
+        left = np.hstack([left, np.zeros((len(queries), 1))])
+        essential = np.where(least > 0, (left >= REST * least[:, None]).sum(axis=1), size).clip(0, size)
+        place = np.empty_like(terms)
+        np.put_along_axis(place, terms, np.broadcast_to(np.arange(size), terms.shape), axis=1)
+        score = (queries * (place < essential[:, None])) @ self.lists  # traverse the essential lists
+        bar = least - left[np.arange(len(queries)), essential]
+        new = np.flatnonzero(np.isinf(least))
+        if len(new):
+            bar[new] = np.partition(score[new], -keep, axis=1)[:, -keep] if keep < len(self.ids) else -np.inf
+        query, row = np.nonzero(score >= bar[:, None])
+        score = score[query, row]
+        for k in range(0, size - int(essential.min(initial=size)), _PROBED):
+            at = essential[query][:, None] + np.arange(k, k + _PROBED)
+            some = terms[query[:, None], np.minimum(at, size - 1)]
+            score = score + np.where(at < size, queries[query[:, None], some] * self.lists[some, row[:, None]], 0).sum(axis=1)
+            good = score + left[query, np.minimum(at[:, -1] + 1, size)] >= least[query]
+            query, row, score = query[good], row[good], score[good]
+        return query, row, score
 
 
 def find(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, keep: int,
@@ -72,22 +77,28 @@ def find(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.n
     """The ``keep`` best rows of each query: number of the query, id and score, ties to the smaller id."""
     order = np.argsort(ids, kind="stable")
     shards = [Shard(ids[part], rows[part]) for part in (order[k:k + shard] for k in range(0, len(order), shard))]
-    out = []
-    for number, (query, own) in enumerate(zip(queries, query_ids)):
-        best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    repeats = keep + int(np.unique(ids, return_counts=True)[1].max(initial=1))  # a query's own rows do not count
+    out = [(np.zeros(0, np.int64),) * 3]
+    for first in range(0, len(queries), _TOGETHER):
+        asked, own = queries[first:first + _TOGETHER], query_ids[first:first + _TOGETHER]
+        least, best = np.full(len(asked), -np.inf), [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         for part in shards:
-            found, score = part.search(query, best[-1] if len(best) == keep else -np.inf)
-            other = part.ids[found] != own
-            best_ids, best = np.append(best_ids, part.ids[found[other]]), np.append(best, score[other])
-            first = np.lexsort((best_ids, -best))[:keep]
-            best_ids, best = best_ids[first], best[first]
-        out.append((np.full(len(best), number), best_ids, best))
-    return tuple(np.concatenate(x) if out else np.zeros(0, np.int64) for x in (zip(*out) if out else ((), (), ())))
+            query, row, score = part.search(asked, least, repeats)
+            other = part.ids[row] != own[query]
+            best = [np.append(a, b[other]) for a, b in zip(best, (query, part.ids[row], score))]
+            by = np.lexsort((best[1], -best[2], best[0]))
+            query = best[0][by]
+            nth = np.arange(len(query)) - np.searchsorted(query, query)
+            best = [a[by[nth < keep]] for a in best]
+            full = nth == keep - 1
+            least[query[full]] = best[2][np.searchsorted(best[0], query[full]) + keep - 1]
+        out.append((best[0] + first, best[1], best[2].astype(np.int64)))
+    return tuple(np.concatenate(x) for x in zip(*out))
 
 
 def weigh(vectors: pa.ChunkedArray, size: int, levels: int) -> np.ndarray:
-    """Whole-number weights of the vectors' components."""
-    return np.clip(np.floor(matrix(vectors, size) * levels), -_LARGEST, _LARGEST).astype(np.int64)
+    """Weights of the vectors' components, whole numbers."""
+    return np.clip(np.floor(matrix(vectors, size) * levels), -_LARGEST, _LARGEST)
 
 
 def _meet(asked: pa.Table, held: pa.Table, keep: int, levels: int) -> pa.Table:
@@ -106,7 +117,7 @@ def top_scores(vectors: DataFrame, is_query: Column, keep: int = RESULTS, levels
 
     ``vectors`` needs ``vec_id`` and ``embedding``; other columns are not read.  A component counts
     as ``levels`` times its value, rounded down.  ``is_query`` chooses the queries, which are
-    searched against all rows of another vec_id.  Vectors that are null or hold a null or
+    searched against all rows of another vec_id.  Weights beyond 2 ** 23 count as that.  Vectors that are null or hold a null or
     non-finite component take no part, nor do rows without a vec_id; a shorter vector is continued
     with zeros.  Repeated rows count each as a candidate, and once as a query.  Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores go to the smaller vec_id.
