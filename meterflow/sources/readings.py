@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.functions import nan_to_null, parse_packed_time
+from meterflow.sources.csvrecords import read_csv
 
 # Declared reading columns, in the collector's order, with their types.
 READING_FIELDS: list[tuple[str, T.DataType]] = [
@@ -87,11 +88,12 @@ def read_readings(spark: SparkSession, path: str, fmt: str = "parquet",
 
     CSV is read with every column as a string bound by its header name, so the
     column order of the file does not matter, then cast by name.  Empty fields are null.
+    A large file is split between tasks, line breaks inside quotes or not.
     """
-    defaults = CSV_OPTIONS if fmt == "csv" else {}
-    df = spark.read.format(fmt).options(**defaults | (options or {})).load(path)
-    if fmt == "csv":
-        df = df.select(*[F.nullif(df[f"`{c}`"], F.lit("")).alias(EXPORT_NAMES.get(c, c)) for c in df.columns])
+    if fmt != "csv":
+        return conform_readings(spark.read.format(fmt).options(**options or {}).load(path), nan_as_null)
+    df = read_csv(spark, path, CSV_OPTIONS | (options or {}))
+    df = df.select(*[F.nullif(df[f"`{c}`"], F.lit("")).alias(EXPORT_NAMES.get(c, c)) for c in df.columns])
     return conform_readings(df, nan_as_null)
 
 
