@@ -259,6 +259,33 @@ def forecast_from_stored(spark: SparkSession, data_dir: str, models_dir: str, ru
     return out.select("site", "dt", "step", TARGET, F.lit(run).alias("run"))
 
 
+def middle(features: DataFrame):
+    """The time halfway between the first and the last feature row."""
+    first, last = features.agg(F.min("dt"), F.max("dt")).first()
+    return first + (last - first) / 2 if first else None
+
+
+def retrain_check(spark: SparkSession, data_dir: str, models_dir: str, cutoff=None, run: str | None = None) -> DataFrame:
+    """How a stored model does, week by week, on the hours from ``cutoff`` on; nothing is fitted.
+
+    ``cutoff`` is when the model's training rows ended (default: the middle of the history).  A week
+    in which repeating the value of 24 rows before beats the model calls for retraining.
+    """
+    rows = site_features(Tables(spark, data_dir))
+    cutoff = cutoff or middle(rows)
+    before = F.col("dt") < F.lit(cutoff).cast("timestamp_ntz")
+    if cutoff is None or rows.where(before).isEmpty():
+        raise ValueError("no feature rows before the cutoff")
+    run = runlog.best_stored_run(spark, f"{models_dir}/runs", run)
+    model = fc.from_model_frame(runlog.load_model(spark, f"{models_dir}/models", run), FEATURES)
+    scored = fc.predict_frame(rows.where(~before).select("site", "dt", TARGET, *FEATURES), model, FEATURES)
+    week = F.date_sub(F.to_date("dt"), F.weekday("dt"))
+    weeks = scored.groupBy("site", week.alias("week")).agg(
+        F.count(F.lit(1)).alias("n_hours"), F.avg(F.abs(F.col("predicted") - F.col(TARGET))).alias("mae"),
+        F.avg(F.abs(F.col("lag_24") - F.col(TARGET))).alias("naive_mae"))
+    return weeks.withColumn("retrain", F.col("mae") > F.col("naive_mae"))
+
+
 HORIZON_BUCKETS = [(1, 24, "1-24h"), (25, 168, "25-168h"), (169, 10**9, "169h+")]
 
 

@@ -8,21 +8,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterflow.operators import baselines, rollup
 from meterflow.operators import forecaster as fc
-from meterflow.operators import rollup
 from meterflow.operators.demand import latest_versions
-from meterflow.operators.features import FEATURES
+from meterflow.operators.features import FEATURES, TARGET, feature_table
+from meterflow.operators.recursive import recursive_forecast
 from meterflow.plans import forecasting
 from meterflow.plans.anomalies import module_scored, site_scored
-from meterflow.plans.series import module_zscore, site_features
+from meterflow.plans.series import module_hourly, module_zscore, site_features
 from meterflow.plans.sqlparts import READINGS_CTE, with_ctes
 from meterflow.session import work_dir
 from meterflow.sources import readings as rd
 from meterflow.sources import results, runlog
-from meterflow.sources.tables import Tables
+from meterflow.sources.tables import Tables, requested_hours
 
 SITE_ANOMALY_COLUMNS = ["site", "dt", "hourly_pow", "z_score", "zscore_anomaly", "iso_anomaly"]
 SERIES_ANOMALY_COLUMNS = ["module", "dt", "hourly_pow", "rolling_mean", "rolling_std", "z_score",
@@ -119,15 +120,20 @@ def read_results(spark: SparkSession, data_dir: str, path: str | None = None) ->
     return results.read_series_anomalies(spark, path)
 
 
+def store_model(spark: SparkSession, model: fc.TreeEnsemble, out: str, settings: fc.BoostSettings = forecasting.BASELINE) -> tuple[str, str]:
+    """Log a run and store its model below ``out``; returns the run's id and the model's folder."""
+    run_id = runlog.new_run_id()
+    path = runlog.save_model(fc.model_frame(spark, model, FEATURES), os.path.join(out, "models"), run_id)
+    runlog.log_runs(spark, os.path.join(out, "runs"), [{"run_id": run_id, "kind": "final", "params": settings.as_params(),
+                                                        "features": FEATURES, "val_mae": None}])
+    return run_id, path
+
+
 def save_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the fitted forecaster with its run, reload it and score all feature rows with both."""
     out = out_dir or work_dir(spark, "models")
     model = forecasting.baseline_model(spark, data_dir).ensemble
-    run_id = runlog.new_run_id()
-    path = runlog.save_model(fc.model_frame(spark, model, FEATURES), os.path.join(out, "models"), run_id)
-    runlog.log_runs(spark, os.path.join(out, "runs"), [{
-        "run_id": run_id, "kind": "final", "params": forecasting.BASELINE.as_params(),
-        "features": FEATURES, "val_mae": None}])
+    run_id, path = store_model(spark, model, out)
     loaded = fc.from_model_frame(runlog.load_model(spark, os.path.join(out, "models"), run_id), FEATURES)
     rows = fc.predict_frame(site_features(Tables(spark, data_dir)).select(*FEATURES), model, FEATURES, "fitted")
     both = fc.predict_frame(rows, loaded, FEATURES, "stored")
@@ -135,6 +141,27 @@ def save_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
                     F.count(F.lit(1)).alias("n_scored"), F.max(F.abs(F.col("fitted") - F.col("stored"))).alias("max_abs_diff"))
 
 
+def meter_forecast_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast and price every registered meter's power over its site's requested hours, with one shared model.
+
+    The run and its model are logged and stored, and the forecast becomes the current version of
+    its table below ``out_dir``.
+    """
+    out = out_dir or work_dir(spark, "meter-forecast")
+    t = Tables(spark, data_dir)
+    history = module_hourly(t).where("hourly_pow IS NOT NULL").join(t.equipment.select("module"), "module", "left_semi")
+    history = results.write_table(history, os.path.join(out, "history"), cluster_by=["module", "dt"])
+    model = fc.fit(feature_table(history, ["module"]), FEATURES, TARGET, forecasting.BASELINE).ensemble
+    store_model(spark, model, out)
+    asked = requested_hours(t.horizon).join(t.equipment.select("site", "module"), "site").select("module", "dt")
+    found = recursive_forecast(history, asked, model, ["module"])
+    energy = F.sum(TARGET).over(Window.partitionBy("module"))
+    rows = found.join(t.equipment.select("site", "module"), "module").select(
+        "site", "module", "dt", TARGET, energy.alias("agg_pow"), (energy * baselines.TARIFF_WON_PER_KWH).alias("bill_won"),
+        (energy * baselines.CARBON_KG_PER_KWH).alias("carbon_kg"))
+    return results.write_table(rows, os.path.join(out, "meter_forecast"), cluster_by=["module", "dt"])
+
+
 def run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record the cross-validated baseline run and its folds in the run log, and return the log."""
     out = out_dir or work_dir(spark, "runlog")

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.operators import rollup, zscore
+from meterflow.operators.rowforest import unusual_rows
 from meterflow.plans.series import module_hourly, site_zscore
 from meterflow.plans.sqlparts import MODULE_ZSCORE_CTE, SITE_ZSCORE_CTE, with_ctes
 from meterflow.session import work_dir
+from meterflow.sources import readings as rd
 from meterflow.sources import results
 from meterflow.sources.readings import valid_readings
 from meterflow.sources.tables import Tables
@@ -96,3 +98,12 @@ SELECT coalesce(a.module, b.module) AS module, coalesce(a.dt, b.dt) AS dt,
   b.hourly_pow AS pow_before, b.z_score AS z_before, a.hourly_pow AS pow_after, a.z_score AS z_after
 FROM a FULL JOIN b ON b.module = a.module AND b.dt = a.dt
 WHERE coalesce(a.zscore_anomaly, false) <> coalesce(b.zscore_anomaly, false)"""
+
+
+def electrical_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single readings whose electrical channels together are unusual for their meter."""
+    t = Tables(spark, data_dir)
+    rows = (rd.clean_readings(t.raw_readings).join(t.equipment.select("module"), "module", "left_semi")
+            .dropna(subset=rd.ELECTRICAL_CHANNELS).select("module", "dt", "received_at", *rd.ELECTRICAL_CHANNELS))
+    found = unusual_rows(rows, "module", rd.ELECTRICAL_CHANNELS, ["dt", "received_at"])
+    return found.select("module", "dt", "received_at", "activePower", "anomaly_score", "channel", "deviation")
