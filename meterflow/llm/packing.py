@@ -1,10 +1,11 @@
 """Packing documents into training sequences of a fixed number of tokens.
 
 1. Each document is encoded and cut at every full window; what remains is one piece.
-2. The pieces' lengths, in steps of a few tokens, give a histogram of bounded size.  From it
-   a plan is made: all combinations of up to two lengths that fill a window exactly are
-   enumerated, non-negative least squares finds how often each should repeat, and the
-   repeats are rounded down.  The rest is packed greedily, longest first, again by counts.
+2. The pieces' lengths, those of longer ones in steps of a few tokens, give a histogram of
+   bounded size.  From it a plan is made: all combinations of up to two lengths that fill a
+   window but for a few tokens are enumerated, non-negative least squares finds how often each
+   should repeat, and the repeats are rounded.  The rest is packed greedily, longest first,
+   again by counts.
    Pieces for which nothing fits are laid end to end and cut at the window's end.
 3. A piece's rank among those of its length tells its place in the plan.
 
@@ -30,7 +31,7 @@ from meterflow.session import checkpoint_root
 
 WINDOW = 4096
 END_ID = 2
-_STEP = 8  # tokens per unit of length
+_EXACT, _STEP = 128, 8  # longer pieces count as the next multiple of _STEP tokens
 _CUT = 64  # pieces are cut at multiples of this many tokens
 _FULL = 0.98  # a greedy sequence must be filled at least this far
 
@@ -67,24 +68,58 @@ def _checksum_between(before: int, after: int, size: int) -> int:
     return after ^ zlib.crc32(blank, before) ^ zlib.crc32(blank)
 
 
-def fit_repeats(ways: np.ndarray, counts: np.ndarray, rounds: int = 500) -> np.ndarray:
-    """Non-negative least squares: how often to use each way of filling a window.
+def fill_ways(counts: np.ndarray, window: int) -> np.ndarray:
+    """Combinations of two lengths that leave less than ``_STEP`` tokens of a window empty, and of one that leave little.
 
-    ``ways`` has one row (length a, number of a, length b, number of b) per way and
-    ``counts[l]`` is the number of pieces of length ``l``.  Accelerated projected gradient
-    steps minimise the squared difference between the pieces used and those there are.
+    One row (length a, number of a, length b, number of b) per way; none needs more pieces than there are.
+    """
+    present, out = np.flatnonzero(counts), [np.zeros((0, 4), np.int64)]
+    for a in present.tolist():
+        m = np.arange(1, min(window // a, int(counts[a])) + 1)
+        room, b = window - a * m, present[present < a]
+        alone = m[(room < _STEP) | (room < a) & (room <= (1 - _FULL) * window)]
+        out.append(np.stack([np.full(len(alone), a), alone, np.full(len(alone), a), np.zeros(len(alone), int)], axis=1))
+        n = room[:, None] // b
+        i, k = np.nonzero((room[:, None] - n * b < _STEP) & (n > 0) & (n <= counts[b]))
+        out.append(np.stack([np.full(len(i), a), m[i], b[k], n[i, k]], axis=1))
+    return np.concatenate(out)
+
+
+def fit_repeats(ways: np.ndarray, counts: np.ndarray, rounds: int = 60) -> np.ndarray:
+    """Non-negative least squares: how often to use each way, so that pieces used and pieces there are differ least.
+
+    An active-set method: ways that would lower the difference most, no two of them with a
+    length in common, join the set in use; then the best repeats of the set are solved for, and
+    ways that would need negative repeats leave it.  The set never has more ways than there are
+    lengths, so few ways share all the repeats.
     """
     a, m, b, n = ways.T
-    use = np.bincount(a, m, len(counts)) + np.bincount(b, n, len(counts))
-    rate = 1 / max(1.0, ((m + n) * np.maximum(use[a] * (m > 0), use[b] * (n > 0))).max())
-    x = ahead = np.zeros(len(ways))
-    speed = 1.0
+    norm, repeats, used = np.sqrt(m * m + n * n), np.zeros(len(ways)), np.zeros(len(ways), bool)
+    lengths = np.flatnonzero(counts)
+    row = np.zeros(len(counts), np.int64)
+    row[lengths] = np.arange(len(lengths))
     for _ in range(rounds):
-        off = np.bincount(a, m * ahead, len(counts)) + np.bincount(b, n * ahead, len(counts)) - counts
-        new = np.maximum(0, ahead - rate * (m * off[a] + n * off[b]))
-        faster = (1 + np.sqrt(1 + 4 * speed ** 2)) / 2
-        ahead, x, speed = new + (speed - 1) / faster * (new - x), new, faster
-    return x
+        off = counts - np.bincount(a, m * repeats, len(counts)) - np.bincount(b, n * repeats, len(counts))
+        slope = np.where(used, 0, (m * off[a] + n * off[b]) / norm)
+        best, free, busy = np.argsort(-slope)[:20 * len(lengths)], len(lengths) - np.count_nonzero(used), set()
+        for k in best[slope[best] > 0.01].tolist():
+            if free and a[k] not in busy and b[k] not in busy:
+                busy |= {a[k], b[k]}
+                used[k], free = True, free - 1
+        if not busy:
+            break
+        while True:
+            some = np.flatnonzero(used)
+            uses = np.zeros((len(lengths), len(some)))
+            np.add.at(uses, (row[a[some]], np.arange(len(some))), m[some])
+            np.add.at(uses, (row[b[some]], np.arange(len(some))), n[some])
+            found = np.linalg.solve(uses.T @ uses + 1e-6 * np.eye(len(some)), uses.T @ counts[lengths])
+            if (found > 0).all():
+                break
+            used[some[found <= 0]] = False
+        repeats = np.zeros(len(ways))
+        repeats[some] = found
+    return repeats
 
 
 @dataclass
@@ -92,16 +127,18 @@ class Plan:
     """Places for pieces by length and rank.
 
     A slot row is (length, first rank, ranks, pieces of this length per sequence, first
-    sequence, place in the sequence); ``ribbon`` rows are (length, first rank, ranks, first unit).
+    sequence, place in the sequence); ``ribbon`` rows are (length, first rank, ranks, first token).
+    ``solved`` pieces have their place from least squares.
     """
 
     slots: np.ndarray
     ribbon: np.ndarray
     ribbon_sequence: int
+    solved: int
 
 
 def plan_sequences(counts: np.ndarray, units: int) -> Plan:
-    """Places for ``counts[l]`` pieces of ``l`` units, l = 0 to ``units``, in windows of ``units``."""
+    """Places for ``counts[l]`` pieces of ``l`` tokens, l = 0 to ``units``, in windows of ``units``."""
     left, taken = counts.astype(np.int64).copy(), np.zeros(len(counts), np.int64)
     slots, sequence = [], 0
 
@@ -115,17 +152,15 @@ def plan_sequences(counts: np.ndarray, units: int) -> Plan:
             place += number
         sequence += repeats
 
-    ways = [(a, m, b, (units - a * m) // b) for a in np.flatnonzero(left).tolist() for m in range(1, units // a + 1)
-            for b in ([a] if a * m == units else range(1, min(a, units - a * m + 1)))
-            if left[b] and (units - a * m) % b == 0]
-    if ways:
-        table_ = np.array(ways)
-        repeats = np.floor(fit_repeats(table_, left)).astype(np.int64)
-        for k in np.argsort(-repeats, kind="stable"):
-            a, m, b, n = ways[k]
-            fits = min(int(repeats[k]), left[a] // m, left[b] // n if n else units * left[a])
+    ways = fill_ways(left, units)
+    if len(ways):
+        repeats = np.rint(fit_repeats(ways, left)).astype(np.int64)
+        for k in np.argsort(-repeats, kind="stable")[:np.count_nonzero(repeats)]:
+            a, m, b, n = ways[k].tolist()
+            fits = min(int(repeats[k]), int(left[a]) // m, int(left[b]) // n if n else int(left[a]))
             if fits > 0:
-                use([(a, m), (b, n)] if n else [(a, m)], int(fits))
+                use([(a, m), (b, n)] if n else [(a, m)], fits)
+    solved = int(taken.sum())
     ribbon = []
     while left.any():
         parts, room = [], units
@@ -141,14 +176,14 @@ def plan_sequences(counts: np.ndarray, units: int) -> Plan:
             left[length] = 0
     sizes = np.array([r[0] * r[2] for r in ribbon], np.int64)
     rows = np.array([(*r, at) for r, at in zip(ribbon, np.cumsum(sizes) - sizes)], np.int64).reshape(-1, 4)
-    return Plan(np.array(sorted(slots), np.int64).reshape(-1, 6), rows, sequence)
+    return Plan(np.array(sorted(slots), np.int64).reshape(-1, 6), rows, sequence, solved)
 
 
 def _place(batches: Iterator[pa.RecordBatch], plan: Plan, window: int) -> Iterator[pa.RecordBatch]:
     """Give each ranked piece its sequence and order there; cut those on the ribbon."""
     keys = lambda rows: rows[:, 0] * (1 << 48) + rows[:, 1]
     slot_keys, ribbon = keys(plan.slots), {int(r[0]): r for r in plan.ribbon}
-    units = (window - _CUT) // _STEP  # a cut moves back by less than _CUT tokens
+    units = window - _CUT  # a cut moves back by less than _CUT tokens
     for batch in batches:
         doc, start, length, check, total, unit, rank = (batch.column(k).to_numpy() for k in (0, 1, 2, 3, 4, 6, 7))
         slot = np.maximum(np.searchsorted(slot_keys, unit * (1 << 48) + rank, "right") - 1, 0)
@@ -165,7 +200,7 @@ def _place(batches: Iterator[pa.RecordBatch], plan: Plan, window: int) -> Iterat
             while done < size:
                 sequence = at // units
                 edge = (sequence + 1) * units
-                cut = size if end <= edge else min(size, done + (edge - at) * _STEP // _CUT * _CUT)
+                cut = size if end <= edge else min(size, done + (edge - at) // _CUT * _CUT)
                 if cut > done:
                     after = running[-1 if cut == size else cut // _CUT - 1]
                     part = _checksum_between(before, after, 4 * (cut - done)) if done else after
@@ -191,10 +226,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = END_ID, window: int = WI
     step = partial(_pieces, definition=tokenizer, end_id=end_id, window=window)
     pieces = (map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), step,
                           "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, running array<long>")
-              .withColumns({"unit": F.ceil(F.col("length") / _STEP), "task": F.spark_partition_id()}).checkpoint())
+              .withColumns({"unit": F.when(F.col("length") <= _EXACT, F.col("length")).otherwise(F.ceil(F.col("length") / _STEP) * _STEP), "task": F.spark_partition_id()}).checkpoint())
     # Ranks within a length: counts of earlier tasks, then the order inside the task.
     tallies = pieces.groupBy("unit", "task").agg(F.count(F.lit(1)).alias("n"))
-    counts = np.zeros(window // _STEP + 1, np.int64)
+    counts = np.zeros(window + 1, np.int64)
     for row in tallies.groupBy("unit").agg(F.sum("n").alias("n")).collect():  # one row per length
         counts[row["unit"]] = row["n"]
     earlier = Window.partitionBy("unit").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
@@ -203,7 +238,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = END_ID, window: int = WI
     ranked = (pieces.withColumn("nth", F.row_number().over(inside) - 1).join(begins, ["unit", "task"])
               .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "running", "unit",
                       (F.col("begin") + F.col("nth")).alias("rank")))
-    placed = map_batches(ranked, partial(_place, plan=plan_sequences(counts, window // _STEP), window=window),
+    placed = map_batches(ranked, partial(_place, plan=plan_sequences(counts, window), window=window),
                          "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, place long")
     before = (Window.partitionBy("sequence_id").orderBy("place")
               .rowsBetween(Window.unboundedPreceding, -1))

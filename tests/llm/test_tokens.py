@@ -54,6 +54,38 @@ def test_packing_covers_every_id_once(spark, texts):
         assert sizes.sum() / (4096 * len(sizes)) > 0.95
 
 
+def lengths_of(kind):
+    rng = np.random.default_rng(8)
+    if kind == "mixed":
+        long = np.minimum(rng.lognormal(6, 1, 3000).astype(int) + 1, 4096)
+        return np.where(long > 128, -(-long // 8) * 8, long)
+    return np.full(5000, int(kind))
+
+
+@pytest.mark.parametrize("kind", ["mixed", "1", "9", "17", "10"])
+def test_least_squares_places_most_pieces(kind):
+    counts = np.bincount(lengths_of(kind), minlength=4097)
+    plan = packing.plan_sequences(counts, 4096)
+    slots = plan.slots
+    assert np.array_equal(np.bincount(slots[:, 0], slots[:, 2], 4097) + np.bincount(plan.ribbon[:, 0], plan.ribbon[:, 2], 4097), counts)
+    assert plan.solved > 0.5 * counts.sum()
+    filled = (slots[:, 0] * slots[:, 2]).sum() / (4096 * max(1, plan.ribbon_sequence))
+    assert filled > 0.95
+
+
+def test_repeats_are_the_least_squares_ones():
+    """No way in use could change, and no other could join, to bring the histogram closer."""
+    counts = np.bincount(lengths_of("mixed"), minlength=4097)
+    ways = packing.fill_ways(counts, 4096)
+    a, m, b, n = ways.T
+    assert ((a * m + b * n <= 4096) & (a * m + b * n > np.where(n, 4088, 4013))).all()
+    repeats = packing.fit_repeats(ways, counts)
+    off = counts - np.bincount(a, m * repeats, 4097) - np.bincount(b, n * repeats, 4097)
+    slope = (m * off[a] + n * off[b]) / np.sqrt(m * m + n * n)
+    assert (repeats >= 0).all() and np.abs(slope[repeats > 0]).max() < 0.01
+    assert np.linalg.norm(off) < 0.2 * np.linalg.norm(counts)
+
+
 def test_wavelet_matrix():
     ids = np.random.default_rng(1).zipf(1.3, 3000) % 50_000
     matrix, docs, counts = token_store.from_bytes(token_store.to_bytes(ids, np.array([5, 9]), np.array([1000, 2000])))
