@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import demand
+from meterflow.operators import demand, shifts, silent
+from meterflow.operators.rollup import registered
+from meterflow.plans.series import module_hourly
 from meterflow.plans.sqlparts import MODULE_HOURLY_CTE, READINGS_CTE, with_ctes
 from meterflow.sources.readings import valid_readings
 from meterflow.sources.tables import Tables
@@ -58,3 +60,29 @@ h AS (SELECT module, date_trunc('month', dt) AS month, coalesce(sum(hourly_pow),
 SELECT e.site, h.module, CAST(h.month AS DATE) AS month, coalesce(added, 0) AS counter_kwh, kwh AS hourly_kwh,
   coalesce(added, 0) - kwh AS gap_kwh, coalesce(falls, 0) AS n_resets
 FROM h JOIN equipment e ON e.module = h.module LEFT JOIN k ON k.module = h.module AND k.month = h.month""")
+
+
+def repaired_site_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly site totals in which a silent meter counts with its usual power at that hour of the day."""
+    t = Tables(spark, data_dir)
+    return silent.repaired_total(registered(module_hourly(t), t.equipment))
+
+
+REPAIRED_SITE_TOTAL_SQL = with_ctes(MODULE_HOURLY_CTE, """
+, m AS (SELECT e.site, mh.* FROM mh JOIN equipment e ON e.module = mh.module WHERE hourly_pow IS NOT NULL),
+h AS (SELECT site, module, unnest(generate_series(min(dt), max(dt), INTERVAL 1 HOUR)) AS dt FROM m GROUP BY 1, 2),
+g AS (SELECT h.* FROM h LEFT JOIN m ON m.module = h.module AND m.dt = h.dt WHERE m.dt IS NULL),
+k AS (SELECT unnest(range(-7, 8)) AS days),
+e AS (SELECT g.site, g.module, g.dt, avg(m.hourly_pow) AS estimate
+      FROM g JOIN k ON days <> 0 JOIN m ON m.module = g.module AND m.dt = g.dt + to_hours(24 * days) GROUP BY 1, 2, 3),
+a AS (SELECT site, dt, hourly_pow, NULL AS estimate FROM m UNION ALL SELECT site, dt, NULL, estimate FROM e)
+SELECT site, dt, coalesce(sum(hourly_pow), 0) + coalesce(sum(estimate), 0) AS hourly_pow,
+  coalesce(sum(hourly_pow), 0) AS measured_pow, coalesce(sum(estimate), 0) AS estimated_pow,
+  count(hourly_pow) AS n_measured, count(estimate) AS n_estimated
+FROM a GROUP BY 1, 2""")
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which a registered meter's power moved to a lasting new level."""
+    t = Tables(spark, data_dir)
+    return shifts.level_shifts(registered(module_hourly(t), t.equipment))

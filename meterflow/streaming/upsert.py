@@ -1,104 +1,42 @@
 """Incremental upkeep of the stored hourly meter table.
 
-Each run takes the readings received since the previous run (by
-``received_at``), aggregates them to per-meter-hour sums and counts, and
-merges them into the stored table with a full outer join on
-``(module, dt)``: touched hours are replaced by the combined sums, new hours
-are added, others pass through unchanged.  Means are kept as sum and count
-so late readings merge exactly.
-
-A run writes a new table version into a new folder, then commits a small progress record
-(a one-row JSON table written by Spark, so any shared filesystem works)
-naming that version and how far input was taken.  Readers and later runs
-only trust committed records, so a run stopped before its commit is simply
-redone, and repeating a committed run is a no-op: nothing is skipped and
-nothing is counted twice.
+Each run takes the readings received since the previous run (by ``received_at``), aggregates them to
+sums and counts per meter and hour, and merges them into the months that they fall into; other months
+keep their files.  Means are kept as sum and count, so late readings merge exactly.
 """
 
 from __future__ import annotations
 
 import datetime
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from meterflow.functions import hour_start
+from meterflow.sources.partstore import add_received, read_store
 from meterflow.sources.readings import valid_readings
-from meterflow.sources.versions import new_version_id
-
-PROGRESS_SCHEMA = "version long, until string, path string"
-
-
-def _progress_dir(store: str) -> str:
-    return os.path.join(store, "_progress")
-
 
-def last_commit(spark: SparkSession, store: str) -> dict | None:
-    """The newest committed progress record, or None before the first run."""
-    try:
-        recs = spark.read.schema(PROGRESS_SCHEMA).json(_progress_dir(store))
-        row = recs.orderBy(F.col("version").desc()).first()
-    except AnalysisException:
-        return None
-    return None if row is None else row.asDict()
+HOURS_SCHEMA = "module string, dt timestamp_ntz, pow_sum double, pow_n long"
 
 
-def _commit(spark: SparkSession, store: str, version: int, until: str, path: str) -> None:
-    rec = spark.createDataFrame([(version, until, path)], PROGRESS_SCHEMA)
-    rec.coalesce(1).write.mode("append").json(_progress_dir(store))
+def _sums(readings: DataFrame) -> DataFrame:
+    return (valid_readings(readings).groupBy("module", hour_start("dt").alias("dt"))
+            .agg(F.sum("activePower").alias("pow_sum"), F.count("activePower").alias("pow_n")))
 
 
-def _version_path(store: str, version: int) -> str:
-    """A new folder for this attempt at ``version``; earlier attempts are left alone."""
-    return os.path.join(store, "versions", f"v{version}-{new_version_id()}")
+def _merged(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("module", "dt").agg(F.sum("pow_sum").alias("pow_sum"), F.sum("pow_n").alias("pow_n"))
 
 
 def merge_increment(readings: DataFrame, store: str, until: datetime.datetime | None) -> bool:
     """Merge readings received before ``until``; when None, all that are there at the start.
 
-    Progress is always the time up to which input was read, so readings that arrive after
-    an open-ended run are merged by the next one.  Returns False when nothing is left to merge.
+    Returns False when nothing is left to merge.
     """
-    spark = readings.sparkSession
-    prev = last_commit(spark, store)
-    taken = None if prev is None else prev["until"]
-    if until is None:
-        newest = readings.agg(F.max("received_at")).first()[0]
-        if newest is None:
-            return False
-        until = newest + datetime.timedelta(microseconds=1)
-    if taken is not None and datetime.datetime.fromisoformat(taken) >= until:
-        return False
-    inc = valid_readings(readings)
-    if taken is not None:
-        inc = inc.where(F.col("received_at") >= F.lit(datetime.datetime.fromisoformat(taken)))
-    inc = inc.where(F.col("received_at") < F.lit(until))
-    inc = (inc.groupBy("module", hour_start("dt").alias("dt"))
-           .agg(F.sum("activePower").alias("s_new"), F.count("activePower").alias("n_new")))
-    version = 0 if prev is None else prev["version"] + 1
-    if prev is None:
-        merged = inc.select("module", "dt", F.col("s_new").alias("pow_sum"),
-                            F.col("n_new").alias("pow_n"))
-    else:
-        old = spark.read.parquet(prev["path"])
-        merged = old.join(inc, ["module", "dt"], "full").select(
-            "module", "dt",
-            F.when(F.col("s_new").isNull(), F.col("pow_sum"))
-            .when(F.col("pow_sum").isNull(), F.col("s_new"))
-            .otherwise(F.col("pow_sum") + F.col("s_new")).alias("pow_sum"),
-            (F.coalesce(F.col("pow_n"), F.lit(0)) + F.coalesce(F.col("n_new"), F.lit(0))).alias("pow_n"))
-    path = _version_path(store, version)
-    merged.write.mode("errorifexists").parquet(path)
-    _commit(spark, store, version, until.isoformat(), path)
-    return True
+    return add_received(readings, store, until, HOURS_SCHEMA, "date_format(dt, 'yyyy-MM')", _sums, _merged)
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
-    """The stored hourly series of the last committed version."""
-    prev = last_commit(spark, store)
-    if prev is None:
-        raise FileNotFoundError(f"no committed hourly table under {store}")
-    t = spark.read.parquet(prev["path"])
-    return t.select("module", "dt", F.try_divide(F.col("pow_sum"), F.col("pow_n")).alias("hourly_pow"))
+    """The stored hourly series as of the last finished run."""
+    hours = read_store(spark, store, HOURS_SCHEMA)
+    return hours.select("module", "dt", F.try_divide(F.col("pow_sum"), F.col("pow_n")).alias("hourly_pow"))

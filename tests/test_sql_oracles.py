@@ -54,6 +54,7 @@ CASES = [
     (energy.meter_baseline_drift, energy.METER_BASELINE_DRIFT_SQL),
     (energy.peak_demand, energy.PEAK_DEMAND_SQL),
     (energy.energy_counter_check, energy.ENERGY_COUNTER_CHECK_SQL),
+    (energy.repaired_site_total, energy.REPAIRED_SITE_TOTAL_SQL),
     (review.anomaly_causes, review.ANOMALY_CAUSES_SQL),
     (review.anomaly_changes, review.ANOMALY_CHANGES_SQL),
     (io.latest_readings, io.LATEST_READINGS_SQL),
@@ -67,6 +68,7 @@ CASES = [
     (io.read_results, series.ZSCORE_BY_SERIES_SQL),
     (streams.hourly_stream_rollup, series.HOURLY_BY_SERIES_SQL),
     (streams.hourly_series_upsert, series.HOURLY_BY_SERIES_SQL),
+    (streams.stream_outages, streams.STREAM_OUTAGES_SQL),
     (streams.stream_idle_alerts, profile.IDLE_CONSUMPTION_SQL),
     (streams.stream_zscore_alerts, series.STREAM_ZSCORE_ALERTS_SQL),
 ]
