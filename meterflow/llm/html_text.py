@@ -1,9 +1,10 @@
 """Main text of web pages from a recurrent network that reads the page block by block.
 
 A page is cut into blocks: runs of text between block-level tags.  Each block is described by
-its tag path (names and the words of classes and ids, hashed), its words (hashed), its length
-and its share of link text.  A bidirectional LSTM passes over all blocks of the page, so that
-each is judged in its context, and gives the probability that it is article text.
+its tag path (names and the words of classes and ids, hashed), its words (hashed), its length,
+its share of link text and how much of the page's text shares its path.  A bidirectional LSTM
+passes over all blocks of the page, so that each is judged in its context, and gives the
+probability that it is article text.
 
 No page comes with labels.  The network learns from a bounded sample of pages whose markup
 speaks for itself, such as ``article`` or ``nav``, shown in their own layout and dressed in
@@ -47,9 +48,13 @@ _SPACE = re.compile(r"\s+")
 # Words in tag names, classes, ids and roles that tell article text from the rest of a page.
 _AROUND = frozenset("nav navigation navbar header footer aside sidebar menu form ad ads advert advertisement banner cookie "
                     "cookies notice consent comment comments reply replies share social related promo breadcrumb "
-                    "breadcrumbs login newsletter subscribe copyright pagination popup modal widget sponsored".split())
+                    "breadcrumbs login newsletter subscribe copyright pagination popup modal widget sponsored "
+                    "commentlist disqus thread respond discussion responses".split())
 _INSIDE = frozenset("article main content post entry story body text".split())
 
+# Of the first kind, words that names of an article's own container may hold as well.
+_LOOSE = "ad banner comment form header notice related share sidebar social widget".split()
+
 _SLOTS = 4096
 _WIDTH, _HIDDEN_UNITS = 12, 16
 
@@ -101,21 +106,32 @@ def page_blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
     return out
 
 
+def _places(blocks: list) -> np.ndarray:
+    """A number for each block that it shares with blocks of the same path, links apart from other text."""
+    seen: dict = {}
+    return np.array([seen.setdefault((path, links > 0.5), len(seen)) for path, _, links in blocks])
+
+
 @lru_cache(1 << 16)
 def _slot(word: str, kind: int) -> int:
     return zlib.crc32(word.encode("utf-8", "replace"), kind) % _SLOTS
 
 
 def describe(blocks: list[tuple[tuple[str, ...], str, float]], cache: dict) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashed path and words of each block, repeated words once, and its plain numbers."""
-    slots, plain = [], np.empty((len(blocks), 3), np.float32)
+    """Hashed path and words of each block, repeated words once, and its plain numbers.
+
+    The elements around every text are left out, so that a telling name weighs more.
+    """
+    slots, plain = [], np.empty((len(blocks), 4), np.float32)
+    letters, place = np.array([len(text) for _, text, _ in blocks]), _places(blocks)
+    shares = (np.bincount(place, letters) / letters.sum())[place]
     for k, (path, text, links) in enumerate(blocks):
         if path not in cache:
             if len(cache) > 50_000:
                 cache.clear()
-            cache[path] = [_slot(w, 1) for w in path]
+            cache[path] = [_slot(w, 1) for w in sorted(set(path) - {"html", "body"})]
         slots.append(np.array(cache[path] + sorted({_SLOTS + _slot(w, 2) for w in set(text.lower().split(" "))})))
-        plain[k] = np.log1p(len(text)) / 5, links, 1
+        plain[k] = np.log1p(len(text)) / 5, links, shares[k], 1
     return slots, plain
 
 
@@ -125,7 +141,7 @@ class Labeller:
     def __init__(self, seed: int = 3):
         rng = np.random.default_rng(seed)
         make = lambda *shape: (rng.normal(size=shape) / np.sqrt(shape[0])).astype(np.float32)
-        h, d = _HIDDEN_UNITS, 2 * _WIDTH + 3
+        h, d = _HIDDEN_UNITS, 2 * _WIDTH + 4
         self.words = rng.normal(scale=0.1, size=(2 * _SLOTS, _WIDTH)).astype(np.float32)
         self.gates = [make(d + h + 1, 4 * h) for _ in range(2)]
         for g in self.gates:
@@ -216,29 +232,44 @@ def plain_label(path: tuple[str, ...]) -> float | None:
 
 
 def _dressed(blocks: list, other: list, rng: np.random.Generator) -> tuple[list, list[float]]:
-    """The article text of a page in another common layout, with text of another page around it."""
+    """The article text of a page in another common layout, with text of another page around it.
+
+    The article stands in a named or unnamed container or a table cell, whose names may also hold words
+    that mostly mean something else.  Comments may follow it or stand inside its container.
+    """
     pick = lambda words: str(rng.choice(sorted(words)))
+    inside = _INSIDE - {"body"}
     shell = ("html", "body", "div")[:int(rng.integers(2, 4))]
-    article = shell + (("article",), ("main",), ("div", pick(_INSIDE - {"body"})), ("section", pick(_INSIDE - {"body"})))[rng.integers(4)]
-    around = lambda: (article if rng.random() < 0.5 else shell) + ("div", "section", "ul", "form")[rng.integers(4):][:1] + (pick(_AROUND),)
+    cell = ("table", "tr", "td")
+    article = shell + (("article",), ("main",), ("div", pick(inside)), ("section", pick(inside)), ("div",), cell,
+                       ("table", "tbody", *cell[1:]))[rng.integers(7)]
+    if rng.random() < 0.25:
+        article += tuple(pick(_LOOSE) for _ in range(int(rng.integers(1, 3))))
     extra = [(text, links) for _, text, links in other] or [("...", 0.0)]
+    menu = [(text, links) for path, text, links in other if plain_label(path) == 0.0] or extra
     out, gold = [], []
 
-    def surround() -> None:
+    def surround(within: bool) -> None:
         for _ in range(int(rng.integers(0, 3))):
-            path, inner = around(), ("p", "li", "span")[rng.integers(3)]
-            for k in rng.integers(len(extra), size=int(rng.integers(1, 6))):
-                out.append((path + (inner,), *extra[k]))
+            holder = ("div", "section", "ul", "ol", "form", "aside")[rng.integers(6)]
+            path, texts = (article if within else shell) + (holder, pick(_AROUND)), extra
+            if not within and rng.random() < 0.5:  # a menu without a telling name, perhaps beside the article
+                path, texts = article if rng.random() < 0.5 else shell + ("div",), menu
+            path += (("p",), ("li",), ("div", "p"), ())[rng.integers(4)]
+            for k in rng.integers(len(texts), size=int(rng.integers(1, 6))):
+                out.append((path, *texts[k]))
                 gold.append(0.0)
 
-    surround()
+    surround(False)
+    bare = rng.random() < 0.2  # lines of text without paragraphs
     for path, text, links in blocks:
         if plain_label(path) == 1.0:
-            out.append((article + path[-1:], text, links))
+            out.append((article if bare else article + path[-1:], text, links))
             gold.append(1.0)
-            if rng.random() < 0.1:
-                surround()
-    surround()
+            if rng.random() < 0.05:
+                surround(True)
+    surround(True)
+    surround(False)
     return out, gold
 
 
@@ -258,7 +289,7 @@ def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), pa.array(blocks, kind)], names=["page_id", "blocks"])
 
 
-def fit(found: list[list], rounds: int = 6, at_once: int = 25, seed: int = 11) -> Labeller:
+def fit(found: list[list], rounds: int = 8, at_once: int = 25, seed: int = 11) -> Labeller:
     """Train a labeller on the blocks of pages with telling markup, as they are and in other layouts."""
     rng, model, steps, cache = np.random.default_rng(seed), Labeller(), {}, {}
     found = [b for b in found if b]
@@ -275,6 +306,17 @@ def fit(found: list[list], rounds: int = 6, at_once: int = 25, seed: int = 11) -
     return model
 
 
+def article_blocks(blocks: list, chance: np.ndarray) -> np.ndarray:
+    """Whether each block is article text, from its own log-odds and twice the mean of its like.
+
+    The network is least sure where one container ends and the next begins; blocks with the same path,
+    links apart from other text, then decide.
+    """
+    odds = np.log(np.clip(chance, 1e-6, 1 - 1e-6) / np.clip(1 - chance, 1e-6, 1))
+    place = _places(blocks)
+    return odds + 2 * (np.bincount(place, odds) / np.bincount(place))[place] >= 0
+
+
 def _extract(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     cache: dict = {}
     for batch in batches:
@@ -286,7 +328,7 @@ def _extract(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatc
             for j in range(0, len(order), 100):
                 some = order[j:j + 100]
                 for i, chance in zip(some, model.value.score([describe(blocks[i], cache) for i in some])):
-                    texts[i] = " ".join(b[1] for b, c in zip(blocks[i], chance) if c >= 0.5)
+                    texts[i] = " ".join(b[1] for b, kept in zip(blocks[i], article_blocks(blocks[i], chance)) if kept)
             yield pa.record_batch([part.column(0), part.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 

@@ -177,6 +177,22 @@ def test_article_text(spark):
     assert html_text.extract_text(table.where("false")).count() == 0
 
 
+def test_articles_in_other_layouts():
+    """Learned from one layout, the network keeps the article and drops comments in others; both use the same words."""
+    model = html_text.fit([html_text.page_blocks(page(i)) for i in range(200)])
+    article = [speech("aa", 30, k) for k in range(900, 905)]
+    body = "".join(f"<p>{p}</p>" for p in article)
+    said = "".join(f"<div><p>{speech('aa', 12, k)}</p></div>" for k in range(910, 913))
+    menu, foot = "<ul><li><a href='/x'>Home</a></ul>", "<footer>&copy; us</footer>"
+    for html in (f"<table><tr><td>{menu}</td><td>{body}</td></tr></table>", f"<div>{menu}</div><div><div>{body}</div></div>",
+                 f"<nav>{menu}</nav><article class='comment form'>{body}</article>",
+                 f"<nav>{menu}</nav><article>{body}<div id='disqus_thread'>{said}</div></article>",
+                 f"<nav>{menu}</nav><main>{body}</main><div class='comments'>{said}</div>"):
+        blocks = html_text.page_blocks(f"<html><body>{html}{foot}</body></html>")
+        kept = html_text.article_blocks(blocks, model.score([html_text.describe(blocks, {})])[0])
+        assert [b[1] for b, k in zip(blocks, kept) if k] == article, html[:60]
+
+
 def test_only_hidden_elements_are_hidden():
     text = lambda page: [b[1] for b in html_text.page_blocks(page)]
     assert text("<p>one <svg class='a>b'/>two</p><p>three</p>") == ["one two", "three"]
@@ -203,7 +219,24 @@ def test_long_texts_are_learned_from(spark):
     assert all(r["selected"] == (r["doc_id"] % 2 == 0) for r in quality.grade_documents(docs, labels).collect())
 
 
-def test_network_slopes():
+def test_network_slopes_equal_differences():
+    """The steepest slopes of every group of weights equal the change of the likelihood for a small step."""
+    blocks = html_text.page_blocks(page(1))
+    shown, gold = [html_text.describe(blocks, {})], np.array([html_text.plain_label(b[0]) for b in blocks], np.float32)
+    fresh, steps = html_text.Labeller, {}
+    fresh().score(shown, [gold], steps)
+    for name, of in {"out": lambda m: m.out, "a": lambda m: m.gates[0], "b": lambda m: m.gates[1], "w": lambda m: m.words}.items():
+        for at in np.argsort(steps[name], axis=None)[-4:]:
+            likely = []
+            for step in (0.02, -0.02):
+                model = fresh()
+                of(model).reshape(-1)[at] += step
+                likely.append(np.log(np.abs(1 - gold - model.score(shown)[0])).mean())
+            slope = np.sqrt(steps[name].reshape(-1)[at])
+            assert abs(abs(likely[0] - likely[1]) / 0.04 - slope) < 0.03 * slope + 2e-4
+
+
+def test_network_learns():
     """The labeller's learning step lowers its error."""
     blocks = html_text.page_blocks(page(1))
     shown = [html_text.describe(blocks, {})]
