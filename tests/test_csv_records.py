@@ -33,3 +33,16 @@ def test_split_files_give_the_same_rows(spark, tmp_path, end):
                 assert csvrecords.csv_records(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 8
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_rows_are_parsed_once_and_kept(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text('a,b\n1,"x\ny"\n2,z\n')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "9")  # the quoted text crosses blocks
+        got = csvrecords.read_csv(spark, str(path), CSV_OPTIONS)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    path.unlink()
+    assert rows_of(got) == rows_of(got) == [("1", "x\ny"), ("2", "z")]
