@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from meterflow.operators.iforest import average_path, grow_forest, key_seed, path_lengths
 from meterflow.operators.quantiles import exact_quantiles, join_spread
-from meterflow.session import checkpoint_root, ship_package, spread_by_key
+from meterflow.session import checkpoint_root, ship_package, spread_by_key, stored
 
 POOL = 25_600  # rows of a series from which its trees are grown: as many as they use without sharing
 BLOCK = 100_000  # rows of a series in one task
@@ -39,8 +39,9 @@ def score_rows(rows: DataFrame, key: str, features: Sequence[str], order: Sequen
     spark, features = rows.sparkSession, list(features)
     checkpoint_root(spark)
     ship_package(spark)
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_m")).where(F.col("_m") >= min_rows).checkpoint()
-    marked = join_spread(rows.withColumn("_mark", F.xxhash64(F.lit(seed), *order, *features)), sizes, [key])
+    # Spark knows the size of stored tables: one row per series is broadcast, and the readings stay where they are.
+    sizes = stored(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_m")).where(F.col("_m") >= min_rows), "series-sizes")
+    marked = rows.withColumn("_mark", F.xxhash64(F.lit(seed), *order, *features)).join(sizes, key)
 
     def grow(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         x = pdf.sort_values(["_mark", *features])[features].to_numpy(dtype=float)
@@ -84,9 +85,9 @@ def unusual_rows(rows: DataFrame, key: str, features: Sequence[str], order: Sequ
     ``channel`` lies most sample standard deviations from the series' mean (ties: the first by
     name) and ``deviation`` is that number, negative below the mean.
     """
-    scored = score_rows(rows, key, features, order, min_rows=min_rows, **forest).checkpoint()
-    cut = exact_quantiles(scored, [key], "anomaly_score", {"_cut": 1 - contamination}).select(key, "_cut")
-    flagged = join_spread(scored, cut, [key]).where(F.col("anomaly_score") > F.col("_cut")).drop("_cut")
+    scored = stored(score_rows(rows, key, features, order, min_rows=min_rows, **forest), "scored-rows")
+    cut = stored(exact_quantiles(scored, [key], "anomaly_score", {"_cut": 1 - contamination}).select(key, "_cut"), "series-cuts")
+    flagged = scored.join(cut, key).where(F.col("anomaly_score") > F.col("_cut")).drop("_cut")
     usual = scored.groupBy(key).agg(*[
         F.when(F.min(c) < F.max(c), F.struct(F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"))).alias(f"_{c}") for c in features])
     off = lambda c: (F.col(c) - F.col(f"_{c}.mean")) / F.col(f"_{c}.std")

@@ -43,6 +43,12 @@ def test_unusual_readings_over_many_tasks(spark, monkeypatch):
         assert part["deviation"].tolist() == pytest.approx([off.loc[k, c] for k, c in part["channel"].items()])
 
 
+def test_readings_are_moved_once_to_be_scored(spark, capsys):
+    rows = spark.createDataFrame([("M1", k, float(k)) for k in range(20)], "module string, at long, a double")
+    rowforest.score_rows(rows, "module", ["a"], ["at"]).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_forecast_per_meter(spark, sf001, tmp_path):
     got = io.meter_forecast_run(spark, sf001, str(tmp_path)).toPandas()
     t = Tables(spark, sf001)
