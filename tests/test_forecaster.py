@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -261,3 +262,14 @@ def test_forecast_from_a_stored_run(spark, sf001, tmp_path):
         assert got == fresh.sort_values(["site", "dt"])["hourly_pow"].tolist()
     with pytest.raises(ValueError):
         forecasting.forecast_from_stored(spark, sf001, str(tmp_path), "unknown")
+
+
+def test_boosting_keeps_little_beside_its_rows():
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(200_000, 9)), rng.normal(size=200_000)
+    held, marks = np.zeros(len(y), bool), np.arange(len(y))
+    tracemalloc.start()
+    trees.boost(x, y, held, marks, BoostSettings(n_estimators=2))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 * len(y)
