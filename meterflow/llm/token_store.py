@@ -35,6 +35,7 @@ END_ID = 0
 #: A shard is closed once it holds this many ids; a document is never split.
 SHARD_TOKENS = 4 << 20
 _BLOCK = 512  # bits between stored counts of ones
+_SPAN = 1 << 16  # ids reordered at a time, few enough for a processor's cache
 
 
 class WaveletMatrix:
@@ -50,10 +51,16 @@ class WaveletMatrix:
         order = ids.astype(np.uint16 if depth <= 16 else np.uint32)
         planes, zeros = [], []
         for bit in reversed(range(depth)):
-            ones = (order & order.dtype.type(1 << bit)).astype(bool)
-            planes.append(np.packbits(ones))
-            order = np.concatenate([order[np.flatnonzero(~ones)], order[np.flatnonzero(ones)]])
-            zeros.append(len(ones) - int(np.count_nonzero(ones)))
+            bits, low, high = [], [], []
+            for at in range(0, max(1, len(order)), _SPAN):
+                part = order[at:at + _SPAN]
+                ones = (part & order.dtype.type(1 << bit)).astype(bool)
+                bits.append(np.packbits(ones))
+                low.append(part.take(np.flatnonzero(~ones)))
+                high.append(part.take(np.flatnonzero(ones)))
+            planes.append(np.concatenate(bits))
+            zeros.append(sum(map(len, low)))
+            order = np.concatenate(low + high)
         return cls(len(ids), planes, zeros)
 
     def decode(self) -> np.ndarray:

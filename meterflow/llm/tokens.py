@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ _UNEVEN = ("[\\t\\r\\f\\v\\x00\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{20
            "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]|[ \\n][ \\n]|^[ \\n]|[ \\n]$")
 # A cut between a letter and a mark that starts no contraction.
 _LETTER_MARK = r"([A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}])([.,!?;:|*$%&#])"
-_LETTERS = re.compile("[\n ]?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
+_LETTERS = re.compile("\x00?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -42,59 +43,79 @@ class WordEncoder:
 
     def __init__(self, definition: str, max_words: int = MAX_WORDS):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
         self.lower = self.tokenizer.normalizer is not None  # lower-cases and drops white space
         self.max_words = max_words
-        latin = [chr(c) for c in range(0x21, 0x100)] + ([] if self.lower else [" ", "\n"])
-        self.alphabet = {ord(c): "".join(s for s, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c))
-                         for c in latin if c.isalpha() or c in " \n"}
+        # Plain words need no normalizing or splitting: their letters go to the merge model, one word a line.
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.merger.pre_tokenizer = CharDelimiterSplit("\n")
+        spell = lambda c: "".join(s for s, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c))
+        self.alphabet = {c: spell(chr(c)) for c in range(0x21, 0x100) if chr(c).isalpha()}
+        self.blank = "" if self.lower else spell(" ")
+        vocab, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix or ""
+        self.widths = np.zeros(max(vocab.values()) + 1, np.int64)  # letters in each token
+        for token, i in vocab.items():
+            self.widths[i] = len(token.removesuffix(suffix))
         self._reset()
 
     def _reset(self) -> None:
         self.size = 0
-        self.index: tuple[dict[str, int], ...] = ({}, {}, {})  # by what stands before a word
+        self.index: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)  # ends[i]: where word i's ids end in ids
 
-    def _word_ids(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word; plain words go straight to the merge model."""
-        out: list = [None] * len(words)
-        rest = []
-        for k, w in enumerate(words):
-            if _LETTERS.fullmatch(w) and w[0] != "\n":
-                w = (w.lower() if self.lower else w).translate(self.alphabet)
-                out[k] = [t.id for t in self.model.tokenize(w)]
-            else:
-                rest.append(k)
-        found = self.tokenizer.encode_batch([words[k] for k in rest], add_special_tokens=False)
-        for k, e in zip(rest, found):
-            out[k] = e.ids
-        return out
-
-    def _places(self, kind: int, words: list[str]) -> list[int]:
-        """The number of each word after nothing, a blank or a line end (kind 0, 1, 2)."""
-        index = self.index[kind]
-        places = list(map(index.get, words))
-        new = [w for w, p in zip(words, places) if p is None]
-        if not new:
-            return places
-        found = self._word_ids([("", " ", "\n")[kind] + w for w in new])
-        n, used = self.size, int(self.ends[self.size - 1]) if self.size else 0
-        ends = used + np.cumsum([len(x) for x in found])
-        flat = np.fromiter((i for x in found for i in x), np.uint32, int(ends[-1]) - used)
-        if ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(flat)), np.uint32)])
-        self.size += len(new)
-        if self.size > len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros(max(len(self.ends), len(new)), np.int64)])
-        self.ids[used:ends[-1]] = flat
-        self.ends[n:self.size] = ends
-        index.update(zip(new, range(n, self.size)))
-        fresh = iter(range(n, self.size))
-        return [next(fresh) if p is None else p for p in places]
+    def _plain_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of Latin letters, one word after another, and each word's number of ids."""
+        if self.lower:
+            words = [w.lower() for w in words]
+        words = [w if w.isascii() else w.translate(self.alphabet) for w in words]
+        words = [w[1:] if w[0] == "\x00" else self.blank + w for w in words]
+        found = self.merger.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, np.uint32)
+        ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum([len(w) for w in words])) + 1
+        return ids, np.diff(ends, prepend=0)
+
+    def _other_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for any words, from the whole tokenizer."""
+        if not self.lower:
+            words = [w[1:] if w[0] == "\x00" else " " + w for w in words]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found])
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        plain, other = [], []
+        for w in words:
+            (plain if _LETTERS.fullmatch(w) else other).append(w)
+        for group, encode in ((plain, self._plain_ids), (other, self._other_ids)):
+            if not group:
+                continue
+            flat, counts = encode(group)
+            n, used = self.size, int(self.ends[self.size - 1]) if self.size else 0
+            self.size, end = n + len(group), used + len(flat)
+            if end > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(flat)), np.uint32)])
+            if self.size > len(self.ends):
+                self.ends = np.concatenate([self.ends, np.zeros(max(len(self.ends), len(group)), np.int64)])
+            self.ids[used:end] = flat
+            self.ends[n:self.size] = used + np.cumsum(counts)
+            self.index.update(zip(group, range(n, self.size)))
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """The number of each of these different words."""
+        places = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            if self.size + len(new) > self.max_words and self.size:
+                self._reset()
+                return self._places(words)
+            fresh = [words[k] for k in new.tolist()]
+            self._learn(fresh)
+            places[new] = [self.index[w] for w in fresh]
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after another, and each text's number of ids.
@@ -120,34 +141,20 @@ class WordEncoder:
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         if self.lower:  # the copy is for ascii_lower, which misreads slices
             texts = pc.ascii_lower(pa.concat_arrays([texts, pa.array([], texts.type)]))
-        # \x00 marks a cut inside a word; texts that hold one are uneven.
-        texts = pc.replace_substring_regex(texts, _LETTER_MARK, "\\1\x00\\2")
-        lines = pc.split_pattern(texts, "\n")
-        words = pc.split_pattern(lines.flatten(), " ")
-        parts = pc.split_pattern(words.flatten(), "\x00")
-        line_at, word_at, part_at = (x.offsets.to_numpy() for x in (lines, words, parts))
-        coded = parts.flatten().dictionary_encode()
-        kind = np.zeros(len(coded), np.int64)  # what stands before it: 0 nothing, 1 a blank, 2 a line end
-        if not self.lower:
-            kind[part_at[:-1]] = 1
-            kind[part_at[word_at[:-1]]] = 2
-            kind[part_at[word_at[line_at[:-1]]]] = 0
-        names = coded.dictionary.to_numpy(zero_copy_only=False)
-        code = coded.indices.to_numpy() + len(names) * kind
-        place = np.zeros(3 * len(names), np.int64)
-        place[code] = 1
-        if self.size + np.count_nonzero(place) > self.max_words:
-            self._reset()
-        for k, part in enumerate(np.split(place, 3)):
-            there = np.flatnonzero(part)
-            part[there] = self._places(k, names[there].tolist())
-        word = place[code]
+            texts = pc.replace_substring(texts, "\n", " ")
+            texts = pc.replace_substring_regex(texts, _LETTER_MARK, r"\1 \2")
+        else:  # \x00, which no even text holds, leads a word that no blank stands before; a line end is a word
+            texts = pc.replace_substring(texts, "\n", " \x00\n \x00")
+            texts = pc.replace_substring_regex(texts, _LETTER_MARK, "\\1 \x00\\2")
+            texts = pc.binary_join_element_wise(pa.scalar("\x00", texts.type), texts, pa.scalar("", texts.type))
+        words = pc.split_pattern(texts, " ")
+        coded = words.flatten().dictionary_encode()
+        word = self._places(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
         starts = np.where(word > 0, self.ends[word - 1], 0)
         sizes = self.ends[word] - starts
         before = np.cumsum(sizes) - sizes
-        flat = self.ids[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
-        total = np.append(before, len(flat))
-        return flat, np.diff(total[part_at[word_at[line_at]]])
+        flat = self.ids.take(np.repeat(starts - before, sizes) + np.arange(int(sizes.sum())))
+        return flat, np.diff(np.append(before, len(flat))[words.offsets.to_numpy()])
 
 
 _ENCODERS: dict[int, WordEncoder] = {}

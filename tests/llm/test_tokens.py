@@ -1,5 +1,6 @@
 """Tokenizing, packing, token files and totals; all texts are made up for the tests."""
 
+import sys
 import zlib
 
 import numpy as np
@@ -23,6 +24,23 @@ def test_ids_equal_the_tokenizers(name):
         assert [x.tolist() for x in np.split(flat, np.cumsum(counts)[:-1])] == [whole(t) for t in texts]
 
 
+@pytest.mark.parametrize("name", [tokens.BYTE_BPE, tokens.WORD_BPE])
+def test_new_words_are_encoded_together(name):
+    """Not one by one, which took most of the time; words are random letters, some accented."""
+    letters = np.random.default_rng(3).choice(list("aeinorstlkEÄéßøÿ"), (3000, 7))
+    words = ["".join(w[:1 + i % 7]) for i, w in enumerate(letters)]
+    texts = [" ".join(words[:1500]) + ".", "\n".join(words[1000:2000]), ", ".join(words[2000:])]
+    encoder, calls = tokens.WordEncoder(tokens.tokenizer_json(name)), []
+    sys.setprofile(lambda frame, event, call: event == "c_call" and calls.append(call.__name__))
+    try:
+        flat, counts = encoder.encode(pa.array(texts))
+    finally:
+        sys.setprofile(None)
+    assert 0 < sum("tokenize" in c or "encode" in c for c in calls) < 20
+    for got, text in zip(np.split(flat, np.cumsum(counts)), texts):
+        assert got.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def documents(spark, texts, first=0):
     return spark.createDataFrame([(first + i, t, "clash", 1) for i, t in enumerate(texts)], "doc_id long, text string, unit string, start int")
 
